@@ -117,7 +117,7 @@ def _release(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
     """Account for every row of a response table by the stored gold summary."""
-    summary = gold.read_gold_table(spark, _store(args), "gold_summary")
+    summary = gold.read_gold_table(spark, _store(args), "summary")
     evidence = release.reconcile(read_table(spark, args.responses), summary, _store(args))
     return _require_all(evidence, "reconciled", "silver and gold disagree")
 

@@ -20,7 +20,7 @@ NULL_WORDS = ("", "nan", "none", "null")
 
 def tidy(text: ColumnOrName) -> Column:
     """One space for each run of white space, and none at the ends. Null stays null."""
-    return F.trim(F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " "))
+    return F.trim(F.regexp_replace(text, r"\s+", " "))
 
 
 def strip(text: ColumnOrName) -> Column:

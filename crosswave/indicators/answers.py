@@ -24,6 +24,7 @@ from crosswave.operators.rollups import leading_shares
 from crosswave.operators.shares import totals, with_group_values, with_percent, with_total
 from crosswave.operators.similarity import spelling_groups
 from crosswave.questionnaire import BASE, COUNT, EDITION, NOT_INFORMED, RULE_SET_ANSWERS
+from crosswave.storage import materialise
 
 COLUMN = "column_name"
 
@@ -107,7 +108,7 @@ def _distances(items: DataFrame) -> DataFrame:
 def drift(people: DataFrame, columns: Sequence[str], threshold: float = 0.5) -> DataFrame:
     """Whether each comma-list column still holds what it held a year before, and which column it resembles."""
     typed = tally_answers(people, _by_name(columns)).withColumnRenamed(QUESTION, COLUMN)
-    distances = _distances(count_items(typed, [EDITION, COLUMN], folded_items(ANSWER), "item"))
+    distances = _distances(materialise(count_items(typed, [EDITION, COLUMN], folded_items(ANSWER), "item")))
     earlier = F.col(f"earlier_{COLUMN}")
     closest = distances.groupBy(EDITION, COLUMN).agg(
         F.max(F.when(earlier == F.col(COLUMN), F.col("distance"))).alias("own_distance"),

@@ -40,15 +40,15 @@ class Series(NamedTuple):
 
 
 SERIES = (
-    Series(2, "gold_profile", ("funcao_atuacao_amigavel",), 3),
-    Series(3, "gold_pay", ("nivel_amigavel", "faixa_salarial_amigavel"), 3),
-    Series(4, "gold_diversity", ("genero_amigavel",), 6),
-    Series(5, "gold_work_model", ("modelo_trabalho_amigavel",), 6),
-    Series(6, "gold_technologies", ("tipo_tecnologia", "tecnologia"), 3, within="tipo_tecnologia"),
-    Series(7, "gold_ai", ("categoria",), 6, where=("tipo_indicador", AI_PRIORITY_TYPE)),
-    Series(7, "gold_ai", ("tipo_indicador", "categoria"), 6, fallback=True),
-    Series(8, "gold_profile", ("regiao_amigavel",), 3),
-    Series(9, "gold_ai_barriers", ("motivo",), 3),
+    Series(2, "profile", ("funcao_atuacao_amigavel",), 3),
+    Series(3, "pay", ("nivel_amigavel", "faixa_salarial_amigavel"), 3),
+    Series(4, "diversity", ("genero_amigavel",), 6),
+    Series(5, "work_model", ("modelo_trabalho_amigavel",), 6),
+    Series(6, "technologies", ("tipo_tecnologia", "tecnologia"), 3, within="tipo_tecnologia"),
+    Series(7, "ai", ("categoria",), 6, where=("tipo_indicador", AI_PRIORITY_TYPE)),
+    Series(7, "ai", ("tipo_indicador", "categoria"), 6, fallback=True),
+    Series(8, "profile", ("regiao_amigavel",), 3),
+    Series(9, "ai_barriers", ("motivo",), 3),
 )
 
 # The charts that are drawn as rings, whose slices share 100% among them.
@@ -85,7 +85,7 @@ def _points(table: DataFrame, series: Series) -> DataFrame:
 
 
 def _edition_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return _readable(tables["gold_summary"]).groupBy(EDITION).agg(F.sum(COUNT).alias(VALUE))
+    return _readable(tables["summary"]).groupBy(EDITION).agg(F.sum(COUNT).alias(VALUE))
 
 
 def chart_series(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -25,7 +25,7 @@ from crosswave.operators.naming import UNIFIED_NAME, unified_names
 from crosswave.operators.profiling import flag_columns
 from crosswave.operators.wide import CELL, POSITION, RawEditions, pack_rows
 from crosswave.questionnaire import EDITION, RAW_EDITION
-from crosswave.runtime import cached, collect_small, concurrently, small_table
+from crosswave.runtime import cached, collect_small, small_table, together
 from crosswave.sinks.records import checked_run_id, write_metrics
 from crosswave.storage import Store
 
@@ -59,19 +59,18 @@ def consolidate(raw: RawEditions, sheet: DataFrame, store: Store, run_id: str |
     doubled, and unless the stacked rows add up to those of the editions.
     """
     spark, run_id = sheet.sparkSession, checked_run_id(run_id)
-    lookups = {
-        "the crosswalk": _question_columns(sheet, raw.headers),
-        "the coverage problems": coverage_problems(sheet, raw.headers).select(RAW_EDITION, "column_name", "problem"),
-        "the flag columns": flag_columns(raw.tables).where("verdict = 'numeric_flag'").select(RAW_EDITION, "ordinal"),
-        "the row count": pack_rows(raw.tables).groupBy().count(),
-    }
-    found = concurrently(spark, lambda what: sorted(collect_small(lookups[what], what)), lookups)
-    entries, problems, flags, [(rows_in,)] = found.values()
-    layout = _layout(entries, set(map(tuple, flags)))
-    refusals = [f"{year}: header {header!r} is {problem}" for year, header, problem in problems]
+    entries, problems, columns, rows_in = together(
+        spark,
+        lambda: sorted(collect_small(_question_columns(sheet, raw.headers), "the crosswalk")),
+        lambda: collect_small(coverage_problems(sheet, raw.headers), "the coverage problems"),
+        lambda: collect_small(flag_columns(raw.tables), "the raw columns"),
+        lambda: pack_rows(raw.tables).count(),
+    )
+    layout = _layout(entries, {(row[RAW_EDITION], row.ordinal) for row in columns if row.verdict == "numeric_flag"})
+    refusals = sorted(f"{row[RAW_EDITION]}: header {row.column_name!r} is {row.problem}" for row in problems)
 
     with cached(merge_copies_across_files(layout.clean(raw.tables))) as packed:
-        table = layout.unpack(packed)
+        table = layout.unpack(packed).drop(COPIES)
         stacked, rows_out = packed.agg(F.coalesce(F.sum(COPIES), F.lit(0)), F.count("*")).first()
         if stacked != rows_in:
             refusals.append(f"{stacked} rows were stacked, but the editions have {rows_in}")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from crosswave.errors import GateError
 from crosswave.indicators.gold import summary_of_counts
 from crosswave.operators.quality import evaluate_checks, gold_checks, has_columns, release_checks
+from crosswave.operators.question_columns import with_analysis_names
 from crosswave.operators.respondents import count_respondents, key_accounts
-from crosswave.questionnaire import COUNT, EDITION
-from crosswave.runtime import cached, concurrently
-from crosswave.sinks.catalog import register_table
+from crosswave.questionnaire import COUNT, DRIFTED_COLUMNS, EDITION
+from crosswave.runtime import cached, together
+from crosswave.sinks.catalog import save_sheet, save_table
 from crosswave.sinks.files import write_csv, write_parquet, write_sheet
 from crosswave.sources.tables import read_table
 from crosswave.storage import Store
@@ -36,11 +37,15 @@ def _record(outcome: DataFrame, store: Store, name: str, verdict: str) -> tuple[
 def publish_selection(
     spark: SparkSession, table: str, store: Store, columns: Sequence[str] = tuple(PUBLISHED_COLUMNS)
 ) -> DataFrame:
-    """Write those of ``columns`` that a catalog table has as CSV, every row unchanged. Returns them as stored."""
-    responses = read_table(spark, table)
+    """Write those of ``columns`` that a catalog table has as CSV, every row unchanged. Returns them as stored.
+
+    If the table has corrected technology answers they go along, so that no reader corrects them again.
+    """
+    responses = with_analysis_names(read_table(spark, table))
     present = responses.columns
-    selection = responses.select(*[name for name in columns if name in present])
-    _, passed = _record(evaluate_checks(selection.limit(0), [has_columns(selection)]), store, "selection", "publishable")
+    selection = responses.select(*[name for name in (*columns, *DRIFTED_COLUMNS) if name in present])
+    outcome = evaluate_checks(selection.limit(0), [has_columns(selection)])
+    _, passed = _record(outcome, store, "selection", "publishable")
     if not passed:
         raise GateError("the selection was not published", [f"{table} has none of the selected columns"])
     return write_csv(selection, store.path("published", "selection"))
@@ -62,7 +67,8 @@ def release_gold(
     Returns the checks per edition. A refused candidate leaves the previous release in place.
     """
     with cached(candidate):
-        outcome, passed = _record(gold_checks(candidate, dimensions, count_respondents(responses)), store, name, "passed")
+        checks = gold_checks(candidate, dimensions, count_respondents(responses))
+        outcome, passed = _record(checks, store, name, "passed")
         if passed:
             write_sheet(candidate, store.path("published", name), [EDITION, *dimensions])
     return outcome
@@ -70,22 +76,13 @@ def release_gold(
 
 def register_responses(responses: DataFrame, store: Store) -> tuple[str, str]:
     """Store and register responses, partitioned by edition, and their gold summary. Returns both table names."""
-    spark = responses.sparkSession
-
-    def silver() -> str:
-        folder = store.path("silver", "responses")
-        write_parquet(responses, folder, EDITION)
-        table = {"location": folder, "schema": responses.schema, "description": "All responses, by edition."}
-        return register_table(spark, store, "silver_responses", **table, partition_by=EDITION)
-
-    def summary() -> str:
-        folder = store.path("gold", "gold_summary")
-        stored = write_sheet(summary_of_counts(count_respondents(responses)), folder, [EDITION])
-        table = {"location": folder, "schema": stored.schema, "description": "Respondents per edition."}
-        return register_table(spark, store, "gold_summary", **table, file_format="csv")
-
-    names = concurrently(spark, lambda step: step(), [silver, summary])
-    return names[silver], names[summary]
+    summary = summary_of_counts(count_respondents(responses))
+    together(
+        responses.sparkSession,
+        lambda: save_table(responses, store, "silver", "responses", "All responses.", partition_by=EDITION),
+        lambda: save_sheet(summary, store, "gold", "summary", "Respondents per edition.", [EDITION]),
+    )
+    return store.table("silver_responses"), store.table("gold_summary")
 
 
 def reconcile(responses: DataFrame, summary: DataFrame, store: Store) -> DataFrame:

@@ -12,13 +12,16 @@ from crosswave.operators.columns import stack
 from crosswave.operators.duplicates import first_per_key
 from crosswave.operators.respondents import KEY, keyed, unkeyed
 from crosswave.questionnaire import EDITION, OPEN_EDITION, RESPONSE_ID, ROW_NO, SENT_AT
-from crosswave.runtime import cached, collect_small, small_table
+from crosswave.runtime import broadcast_if_small, collect_small, small_table
 from crosswave.sinks.files import replace_partitions
 from crosswave.sinks.snapshots import COMMIT, SnapshotTable
 from crosswave.storage import require_path
 
 ACTION = "action"
+
+# Stored with each row: the version that delivered it, and the commit that held the row it replaced, if any.
 CHANGED_IN = "changed_in"
+REPLACES = "replaces"
 
 # A table of more folders than this is rewritten whole by its next change, which keeps its files few.
 MAX_PARTS = 200
@@ -73,25 +76,26 @@ def upsert(
     version = table.version
     if table.exists:
         stored = table.read_parts(version.parts).select(*KEY, COMMIT, F.col(ROW_NO).alias("stored_row_no"))
-        matched = people.join(stored, KEY, "left").where(
-            F.isnull(COMMIT) | replaces(F.col(ROW_NO), F.col("stored_row_no"))
-        )
+        wins = F.isnull(COMMIT) | replaces(F.col(ROW_NO), F.col("stored_row_no"))
+        changed = people.join(stored, KEY, "left").where(wins).select(*people.columns, F.col(COMMIT).alias(REPLACES))
     else:
-        matched = people.withColumn(COMMIT, F.lit(None).cast("string"))
-
-    with cached(matched.select(*people.columns, COMMIT)) as changed:
-        origins = collect_small(changed.groupBy(COMMIT, EDITION).count(), "the table's folders")
-        losses = {(commit, year): rows for commit, year, rows in origins if commit is not None}
-        updated = sum(losses.values())
-        changes = Changes(sum(rows for _, _, rows in origins) - updated, updated, rejected)
-
-        action = F.when(F.isnull(COMMIT), "inserted").otherwise("updated")
-        rows = changed.withColumns({ACTION: action, CHANGED_IN: F.lit(version.number + 1)})
-        rewritten = version.parts if len(version.parts) > MAX_PARTS else frozenset(losses)
-        if rewritten:
-            replaced = changed.where(F.isnotnull(COMMIT)).select(KEY)
-            rows = stack([rows, table.read_parts(rewritten).join(replaced, KEY, "left_anti")])
-        table.commit(rows.drop(COMMIT), version.parts - rewritten, **asdict(changes))
+        changed = people.withColumn(REPLACES, F.lit(None).cast("string"))
+    changed = changed.withColumn(CHANGED_IN, F.lit(version.number + 1))
+    parts = table.stage(changed)
+
+    staged = table.read_parts(parts, changed.schema)
+    origins = collect_small(staged.groupBy(REPLACES, EDITION).count(), "the table's folders")
+    losses = {(commit, year): rows for commit, year, rows in origins if commit is not None}
+    updated = sum(losses.values())
+    changes = Changes(sum(rows for _, _, rows in origins) - updated, updated, rejected)
+
+    rewritten = version.parts if len(version.parts) > MAX_PARTS else frozenset(losses)
+    if rewritten:
+        replaced = staged.where(F.isnotnull(REPLACES)).select(KEY)
+        survivors = table.read_parts(rewritten).join(broadcast_if_small(replaced, updated), KEY, "left_anti")
+        parts |= table.stage(survivors.drop(COMMIT))
+    schema = stack([changed, table.read()]).schema if table.exists else changed.schema
+    table.commit(schema, parts | (version.parts - rewritten), **asdict(changes))
     return changes
 
 
@@ -103,5 +107,9 @@ def merge_delivery(table: SnapshotTable, delivery: DataFrame) -> Changes:
 
 def with_last_action(table: SnapshotTable) -> DataFrame:
     """The respondents, with whether the last change inserted, updated or kept each."""
-    action = F.when(F.col(CHANGED_IN) == table.version.number, F.col(ACTION)).otherwise("kept")
-    return table.read().withColumn(ACTION, action).drop(CHANGED_IN)
+    action = (
+        F.when(F.col(CHANGED_IN) != table.version.number, "kept")
+        .when(F.isnull(REPLACES), "inserted")
+        .otherwise("updated")
+    )
+    return table.read().withColumn(ACTION, action).drop(CHANGED_IN, REPLACES)

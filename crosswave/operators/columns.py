@@ -1,14 +1,13 @@
 """Shaping the columns of a table: requiring, adding, ordering, renaming by position and stacking."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswave.errors import InputError
-from crosswave.functions.expressions import quoted
 
 
 def absent_columns(frame: DataFrame, names: Iterable[str]) -> list[str]:
@@ -30,11 +29,9 @@ def ensure_columns(frame: DataFrame, names: Iterable[str], data_type: str = "str
     return frame.withColumns(dict.fromkeys(absent, F.lit(None).cast(data_type))) if absent else frame
 
 
-def order_columns(frame: DataFrame, leading: Sequence[str]) -> DataFrame:
-    """Put those of ``leading`` that exist first, and the other columns behind them by name."""
-    present = frame.columns
-    ordered = [name for name in leading if name in present] + sorted(set(present) - set(leading))
-    return frame.selectExpr(*map(quoted, ordered))
+def leading_first(names: Collection[str], leading: Sequence[str]) -> list[str]:
+    """Column names in reading order: those of ``leading`` that are among them, and then the others sorted."""
+    return [name for name in leading if name in names] + sorted(set(names) - set(leading))
 
 
 def cell_name(ordinal: int) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crosswave.functions.cells import read_flag
 from crosswave.functions.expressions import text_array
 from crosswave.functions.text import fold, folded_items
-from crosswave.operators.counting import tally
+from crosswave.operators.counting import count_items, tally
 from crosswave.operators.crosswalk import CODE, LINE
 from crosswave.operators.ranking import PLACE
 from crosswave.operators.raw_answers import Questions, Tables, asked_table, options_of
@@ -28,15 +28,20 @@ def count_marked_people(marks: DataFrame, size: int) -> DataFrame:
 
     A distinct count would shuffle a row per person and mark. Here each person's marks are first combined
     into a few 64-bit words, so the shuffle carries one short row per person, however many rows they have.
+    The words are tallied byte by byte, and only the distinct bytes are opened into marks again.
     """
     words = [
         f"bit_or(if({MARK} div {WORD_BITS} = {word}, shiftleft(1L, {MARK} % {WORD_BITS}), 0L))"
         for word in range(size // WORD_BITS + 1)
     ]
     people = marks.groupBy(KEY).agg(F.expr(f"array({', '.join(words)})").alias("words"))
-    candidates = people.select(EDITION, "words", F.explode(F.sequence(F.lit(0), F.lit(size))).alias(MARK))
-    is_set = f"bit_get(words[int({MARK} div {WORD_BITS})], {MARK} % {WORD_BITS}) = 1"
-    return tally(candidates.where(is_set), EDITION, MARK)
+    pieces = (
+        people.select(EDITION, F.posexplode("words").alias("at", "word"))
+        .withColumn("shift", F.explode(F.lit(list(range(0, WORD_BITS, 8)))))
+        .selectExpr(EDITION, f"at * {WORD_BITS} + shift as first_mark", "shiftright(word, shift) & 255 as bits")
+    )
+    set_bits = F.expr("transform(filter(sequence(0, 7), bit -> bit_get(bits, bit) = 1), bit -> first_mark + bit)")
+    return count_items(tally(pieces.where("bits != 0"), EDITION, "first_mark", "bits"), [EDITION], set_bits, MARK)
 
 
 def option_shares(tables: Tables, questions: Questions) -> DataFrame:

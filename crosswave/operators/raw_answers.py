@@ -42,16 +42,24 @@ def flag_readings(tables: Tables, questions: Questions) -> DataFrame:
     """Per edition and option: how many of its cells read as 1, as 0, are blank, or can't be read."""
     options = options_of(questions)
     rows = pack_questions(tables, cells=[option.ordinals for option in options])
-    spellings = tally(rows.select(EDITION, each_cell()), EDITION, POSITION, CELL)
-    read = spellings.withColumns({"flag": read_flag(CELL), "filled": is_filled(CELL)})
-    counts = read.groupBy(EDITION, POSITION).agg(
-        count_where(F.col("flag") == 1).alias("ones"),
-        count_where(F.col("flag") == 0).alias("zeros"),
-        count_where(~F.col("filled")).alias("blanks"),
-        count_where(F.col("filled") & F.isnull("flag")).alias("unreadable"),
+    spellings = tally(rows.select(EDITION, each_cell()).where(F.isnotnull(CELL)), EDITION, POSITION, CELL)
+    counts = (
+        spellings.withColumn("flag", read_flag(CELL))
+        .groupBy(EDITION, POSITION)
+        .agg(
+            count_where(F.col("flag") == 1).alias("ones"),
+            count_where(F.col("flag") == 0).alias("zeros"),
+            count_where(F.isnull("flag") & is_filled(CELL)).alias("unreadable"),
+        )
+    )
+    blanks = F.col(COUNT) - F.col("ones") - F.col("zeros") - F.col("unreadable")
+    return (
+        asked_table(rows.sparkSession, options, tables)
+        .join(counts, [EDITION, POSITION], "left")
+        .join(tally(rows, EDITION), EDITION, "left")
+        .fillna(0)
+        .select(EDITION, CODE, "ones", "zeros", blanks.alias("blanks"), "unreadable")
     )
-    asked = asked_table(rows.sparkSession, options, tables).join(counts, [EDITION, POSITION], "left")
-    return asked.select(EDITION, CODE, "ones", "zeros", "blanks", "unreadable").fillna(0)
 
 
 def ages_and_times(tables: Tables, questions: Questions) -> DataFrame:

@@ -17,6 +17,8 @@ def with_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str]) ->
 
     There is no broadcast hint: Spark broadcasts ``values`` if it measures small, and otherwise shuffles.
     """
+    if not by:
+        return rows.withColumns({name: values.select(name).scalar() for name in values.columns})
     aliases = {name: f"_group_{name}" for name in by}
     same_group = [F.equal_null(name, alias) for name, alias in aliases.items()]
     return rows.join(values.withColumnsRenamed(aliases), same_group, "left").drop(*aliases.values())

@@ -79,7 +79,8 @@ judged AS (
            CASE WHEN bool_or(header_text = wanted) THEN 'exact' WHEN count(ordinal) = 1 THEN 'normalised'
                 WHEN count(ordinal) > 1 THEN 'ambiguous' ELSE 'unresolved' END AS status,
            coalesce(min(ordinal) FILTER (header_text = wanted), if(count(ordinal) = 1, min(ordinal), NULL)) AS ordinal
-    FROM wanted LEFT JOIN (SELECT *, {_normal("header_text")} AS normal FROM edition_headers) USING (survey_year, normal)
+    FROM wanted
+    LEFT JOIN (SELECT *, {_normal("header_text")} AS normal FROM edition_headers) USING (survey_year, normal)
     GROUP BY 1, 2, 3
 )
 SELECT judged.*, header_text FROM judged LEFT JOIN edition_headers USING (survey_year, ordinal)

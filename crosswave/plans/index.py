@@ -5,7 +5,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosswave.plans import answers, crosstabs, crosswalk, editions, gold, models, published, responses, streams, uploads
+from crosswave.plans import (
+    answers,
+    crosstabs,
+    crosswalk,
+    editions,
+    gold,
+    models,
+    published,
+    responses,
+    streams,
+    uploads,
+)
 
 MODULES = (uploads, crosswalk, editions, responses, answers, gold, published, crosstabs, models, streams)
 

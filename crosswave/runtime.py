@@ -1,8 +1,9 @@
 """Helpers for the edges of a job: size-checked collects, small tables, caching and concurrent actions."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_COLLECTED_ROWS = 50_000
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 200_000
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -55,8 +56,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
-    """Run one independent Spark action per item side by side, so none waits for another's last task."""
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions side by side, so that none waits for another's last task."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
-        return {item: future.result() for item, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]
+
+
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]) -> dict[Item, Result]:
+    """The result of one Spark action for each item, with the actions run ``together``."""
+    return dict(zip(items, together(spark, *[partial(action, item) for item in items])))

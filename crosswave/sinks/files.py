@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from crosswave.functions.expressions import ColumnOrName, quoted
+from crosswave.functions.expressions import ColumnOrName
 from crosswave.sources.csv_files import DIALECT, read_csv
 
 # By default Spark trims cells and cuts times to milliseconds when it writes CSV.
@@ -29,7 +29,7 @@ def write_parquet(table: DataFrame, path: str, partition_by: str | None = None)
     partitioned = partition_by in table.columns
     (writer.partitionBy(partition_by) if partitioned else writer).parquet(path)
     stored = table.sparkSession.read.schema(table.schema).parquet(path)
-    return stored.selectExpr(*map(quoted, table.columns)) if partitioned else stored
+    return stored.to(table.schema.toNullable()) if partitioned else stored
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:

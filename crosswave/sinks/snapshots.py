@@ -58,11 +58,11 @@ class SnapshotTable:
         """Whether any version has been committed."""
         return self.version.schema is not None
 
-    def read_parts(self, parts: Iterable[Part]) -> DataFrame:
-        """The rows of some of the table's folders, with the ``commit`` that wrote them."""
-        if not self.exists:
+    def read_parts(self, parts: Iterable[Part], schema: StructType | None = None) -> DataFrame:
+        """The rows of some folders, with the ``commit`` that wrote them. Staged folders need their ``schema``."""
+        if schema is None and not self.exists:
             raise InputError(f"no table has been stored in {self._data}")
-        schema = StructType([*self.version.schema, StructField(COMMIT, StringType())])
+        schema = StructType([*(schema or self.version.schema), StructField(COMMIT, StringType())])
         paths = [join_path(self._data, f"{COMMIT}={commit}", f"{EDITION}={year}") for commit, year in sorted(parts)]
         return self._spark.read.schema(schema).option("basePath", self._data).parquet(*paths).select(*schema.names)
 
@@ -70,16 +70,21 @@ class SnapshotTable:
         """The whole table."""
         return self.read_parts(self.version.parts).drop(COMMIT)
 
-    def commit(self, rows: DataFrame, keep: Iterable[Part] = (), **notes: object) -> None:
-        """Make the table consist of ``rows``, none without an edition, and of the existing folders in ``keep``."""
-        number = self.version.number + 1
-        commit = f"v{number}-{uuid.uuid4().hex}"
+    def stage(self, rows: DataFrame) -> frozenset[Part]:
+        """Write rows, none without an edition, to new folders that no reader sees yet."""
+        commit = f"v{self.version.number + 1}-{uuid.uuid4().hex}"
         folder = join_path(self._data, f"{COMMIT}={commit}")
         rows.write.partitionBy(EDITION).parquet(folder)
-
         names = list_names(self._spark, folder)
-        written = {(commit, int(name.split("=")[1])) for name in names if name.startswith(f"{EDITION}=")}
-        parts = frozenset(keep) | written
-        stored = {"number": number, "schema": rows.schema.jsonValue(), "parts": sorted(parts), "notes": notes}
+        return frozenset((commit, int(name.split("=")[1])) for name in names if name.startswith(f"{EDITION}="))
+
+    def commit(self, schema: StructType, parts: frozenset[Part], **notes: object) -> None:
+        """Make the table consist of ``parts``, in one step."""
+        number = self.version.number + 1
+        stored = {"number": number, "schema": schema.jsonValue(), "parts": sorted(parts), "notes": notes}
         commit_text(self._spark, join_path(self._versions, f"{number:010d}.json"), json.dumps(stored))
-        self.version = Version(number, rows.schema, parts, notes)
+        self.version = Version(number, schema, parts, notes)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the table consist of ``rows``, in one step."""
+        self.commit(rows.schema, self.stage(rows))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crosswave.functions import csv_text
 from crosswave.operators.columns import cell_name
 from crosswave.questionnaire import RAW_FILE
 
@@ -30,9 +31,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The header of one file as it was written. Spark's own column names would alter repeated and empty ones."""
-    record = csv_reader(spark, strict=False).option("header", "false").csv(literal_path(path)).first()
-    return [text or "" for text in record or ()]
+    """The header of one file as it was written. Spark's own column names would alter repeated and empty ones.
+
+    The width isn't known yet, so the file is read as one column. A wider record then comes back unparsed.
+    """
+    reader = csv_reader(spark, strict=False).options(header="false", columnNameOfCorruptRecord="unparsed")
+    records = reader.csv(literal_path(path), schema="only_cell string, unparsed string").limit(1)
+    record = records.select(F.coalesce(csv_text.cells("unparsed"), F.array("only_cell"))).first()
+    return [text or "" for text in record[0]] if record else []
 
 
 def cell_schema(width: int) -> str:

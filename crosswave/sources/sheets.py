@@ -36,7 +36,8 @@ def read_sheet(spark: SparkSession, path: str, required: tuple[str, ...]) -> Dat
             raise InputError(f"{path} is a workbook or an archive; export it as CSV")
         raise InputError(f"no encoding and separator gives {path} the columns {', '.join(required)}")
     positions = {name: header.cells.index(name) for name in header.cells if name and name != LINE}
-    return lines.where(F.col(LINE) > 0).select(LINE, *[F.get("cells", at).alias(name) for name, at in positions.items()])
+    columns = [F.get("cells", at).alias(name) for name, at in positions.items()]
+    return lines.where(F.col(LINE) > 0).select(LINE, *columns)
 
 
 def _is_csv(path: str) -> bool:

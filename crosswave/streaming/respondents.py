@@ -57,7 +57,7 @@ def maintain_shares(
         spark = batch.sparkSession
         answers = SnapshotTable(spark, store.path("live", "gender_and_level_answers"))
         upsert(answers, first_responses(batch), lt)
-        shares_table(spark, store).commit(diversity(answers.read(), rules))
+        shares_table(spark, store).replace(diversity(answers.read(), rules))
 
     narrow = responses.where(F.col(EDITION) == edition).select(*KEY, ROW_NO, "nivel", "genero")
     return start(narrow.writeStream.foreachBatch(refresh), store, "gender_by_level", interval)

@@ -35,6 +35,6 @@ def count_submissions(responses: DataFrame, store: Store, interval: str | None =
 
     def publish(counts: DataFrame, _batch_id: int) -> None:
         so_far = F.sum("submissions").over(Window.partitionBy(EDITION).orderBy("send_date"))
-        daily_table(counts.sparkSession, store).commit(counts.withColumn("running_total", so_far))
+        daily_table(counts.sparkSession, store).replace(counts.withColumn("running_total", so_far))
 
     return start(days.writeStream.outputMode("complete").foreachBatch(publish), store, "daily_submissions", interval)
