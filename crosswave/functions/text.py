@@ -6,7 +6,7 @@ White space is space, tab, LF, VT, FF and CR. A no-break space is ordinary text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crosswave.functions.expressions import ColumnOrName
+from crosswave.functions.expressions import ColumnOrName, as_column
 from crosswave.questionnaire import NOT_INFORMED
 
 # Lower-case letters with accents, and the plain letter that each is read as.
@@ -18,9 +18,18 @@ NON_ANSWERS = ("", "nao informado")
 NULL_WORDS = ("", "nan", "none", "null")
 
 
+def _is_words_of(characters: str, text: Column) -> Column:
+    """Whether the text is runs of ``characters`` between single spaces.
+
+    Most texts are, and recognising them costs less than half of rewriting them.
+    """
+    return F.regexp_like(text, F.lit(rf"\A{characters}++(?: {characters}++)*+\z"))
+
+
 def tidy(text: ColumnOrName) -> Column:
     """One space for each run of white space, and none at the ends. Null stays null."""
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
+    text = as_column(text)
+    return F.when(_is_words_of(r"\S", text), text).otherwise(F.trim(F.regexp_replace(text, r"\s+", " ")))
 
 
 def strip(text: ColumnOrName) -> Column:
@@ -55,7 +64,9 @@ def is_filled(text: ColumnOrName) -> Column:
 
 def fold(text: ColumnOrName) -> Column:
     """The comparison key of a text: tidy, lower case, without accents. Null folds to the empty text."""
-    return F.translate(F.lower(tidy_or_empty(text)), ACCENTED_LETTERS, PLAIN_LETTERS)
+    text = as_column(text)
+    without_accents = F.translate(F.lower(tidy_or_empty(text)), ACCENTED_LETTERS, PLAIN_LETTERS)
+    return F.when(_is_words_of("[!-~]", text), F.lower(text)).otherwise(without_accents)
 
 
 def is_answer(text: ColumnOrName) -> Column:

@@ -70,14 +70,16 @@ def upsert(
 ) -> Changes:
     """Add new respondents, and replace a stored one whole where ``replaces(new row_no, stored row_no)``.
 
-    Only the keys of the stored table are read to decide. Folders that lose a row are rewritten and all others
-    are kept, so new respondents never rewrite anything. The counts are committed with the new version.
+    Only the keys of the stored table are read to decide, and a small delivery filters them where they lie.
+    Folders that lose a row are rewritten and all others are kept, so new respondents never rewrite anything.
+    The counts are committed with the new version.
     """
     version = table.version
     if table.exists:
         stored = table.read_parts(version.parts).select(*KEY, COMMIT, F.col(ROW_NO).alias("stored_row_no"))
         wins = F.isnull(COMMIT) | replaces(F.col(ROW_NO), F.col("stored_row_no"))
-        changed = people.join(stored, KEY, "left").where(wins).select(*people.columns, F.col(COMMIT).alias(REPLACES))
+        known = stored.join(people.select(KEY), KEY, "left_semi")
+        changed = people.join(known, KEY, "left").where(wins).select(*people.columns, F.col(COMMIT).alias(REPLACES))
     else:
         changed = people.withColumn(REPLACES, F.lit(None).cast("string"))
     changed = changed.withColumn(CHANGED_IN, F.lit(version.number + 1))

@@ -1,31 +1,33 @@
 """Connected components by alternating star contractions (Kiveris et al., SoCC 2014).
 
 The number of passes grows with the logarithm of a component's size, not with the length of its chains. Each
-step is a minimum and a join, so a node with very many neighbours is never gathered in one task.
+step is a minimum and a salted join, so a node with very many neighbours is never gathered in one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crosswave.operators.skew import with_group_summary
 from crosswave.storage import materialise
 
 HIGH, LOW = "high", "low"
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(HIGH).agg(F.min(LOW).alias("smallest"))
+def _arc(node: str, neighbour: str) -> Column:
+    return F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
-    smallest = _smallest_neighbours(edges).withColumnRenamed(HIGH, LOW)
-    return edges.join(smallest, LOW, "left").select(HIGH, F.coalesce("smallest", LOW).alias(LOW))
+    arcs = edges.select(F.inline(F.array(_arc(HIGH, LOW), _arc(LOW, HIGH))))
+    around = with_group_summary(arcs, "node", "neighbour", smallest=F.min(F.least("node", "neighbour")))
+    return around.where(F.col("neighbour") > F.col("node")).select("neighbour", "smallest").toDF(HIGH, LOW)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col(LOW) == F.col("smallest"), F.col(HIGH)).otherwise(F.col(LOW))
-    return edges.join(_smallest_neighbours(edges), HIGH).select(moved.alias(HIGH), F.col("smallest").alias(LOW))
+    return with_group_summary(edges, HIGH, LOW, smallest=F.min(LOW)).select(moved, "smallest").toDF(HIGH, LOW)
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crosswave.functions.text import words
 from crosswave.operators.components import connected_components
 from crosswave.operators.crosswalk import CODE, LINE, by_edition, sheet_editions
+from crosswave.operators.skew import with_group_summary
 from crosswave.questionnaire import RAW_EDITION
 from crosswave.storage import materialise
 
@@ -40,12 +41,14 @@ def spelling_groups(names: DataFrame, min_length: int = 5) -> DataFrame:
     numbered = materialise(names.withColumn("id", F.monotonically_increasing_id()))
     components = connected_components(one_edit_links(numbered, min_length)).withColumnRenamed("node", "id")
     members = numbered.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    groups = members.groupBy("component").agg(
-        F.min_by("name", F.struct(-F.col("mentions"), "name")).alias("group_name"),
-        F.count("*").alias("group_size"),
-        F.sum("mentions").alias("group_mentions"),
-    )
-    return members.join(groups, "component").drop("id", "component")
+    return with_group_summary(
+        members,
+        "component",
+        "id",
+        group_name=F.min_by("name", F.struct(-F.col("mentions"), "name")),
+        group_size=F.count("*"),
+        group_mentions=F.sum("mentions"),
+    ).drop("id", "component")
 
 
 def _rare_words(labels: DataFrame, threshold: float) -> DataFrame:

@@ -7,20 +7,20 @@ from pyspark.sql.types import StructType
 from crosswave.sources.csv_files import literal_path
 from crosswave.storage import Store, is_folder, require_path
 
-# A backlog is worked off in batches of at most this size, so that a failure repeats little.
-MAX_BATCH_BYTES = 32 * 1024**3
-
 
 def arriving_files(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files of a folder, or a single one, as a stream with a declared schema."""
+    """The Parquet files of a folder, or a single one, as a stream with a declared schema.
+
+    By default a batch takes all files that have arrived, so a backlog is merged into the state only once.
+    """
     require_path(spark, path, "stream input")
     if not is_folder(spark, path):
         # A stream's source must be a folder or a pattern, so a single file becomes a pattern of one.
         folder, slash, name = path.rpartition("/")
         path = f"{literal_path(folder)}{slash}{{{literal_path(name)}}}"
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crosswave.functions.cells import utc_date
 from crosswave.functions.text import is_filled
-from crosswave.questionnaire import EDITION, RESPONSE_ID, ROW_NO, SENT_AT
+from crosswave.operators.counting import count_where
+from crosswave.questionnaire import COUNT, EDITION, RESPONSE_ID, ROW_NO, SENT_AT
 from crosswave.sinks.snapshots import SnapshotTable
 from crosswave.storage import Store
 from crosswave.streaming.runner import start
@@ -17,24 +18,37 @@ def daily_table(spark: SparkSession, store: Store) -> SnapshotTable:
     return SnapshotTable(spark, store.path("live", "daily_submissions"))
 
 
+def _receipt_blocks(responses: DataFrame) -> DataFrame:
+    """The distinct submissions of each day per block of 64 receipt numbers, each number being one bit.
+
+    Setting a bit twice changes nothing, so a redelivered row counts once. Unlike ``dropDuplicates``, this
+    combines copies before the shuffle and keeps one state entry for up to 64 submissions.
+    """
+    dated = responses.where(F.isnotnull(EDITION) & F.isnotnull(SENT_AT))
+    return dated.groupBy(
+        F.shiftright(ROW_NO, 6).alias("block"),
+        EDITION,
+        utc_date(SENT_AT).alias("send_date"),
+        is_filled(RESPONSE_ID).alias("has_id"),
+    ).agg(F.expr(f"bit_count(bit_or(shiftleft(1L, int({ROW_NO} & 63))))").alias(COUNT))
+
+
+def _daily_counts(blocks: DataFrame) -> DataFrame:
+    days = blocks.groupBy(EDITION, "send_date").agg(
+        F.sum(COUNT).alias("submissions"), count_where(~F.col("has_id")).alias("without_id")
+    )
+    return days.withColumn("running_total", F.sum("submissions").over(Window.partitionBy(EDITION).orderBy("send_date")))
+
+
 def count_submissions(responses: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Publish each UTC day's submissions, those without an id, and the running total after each batch.
 
-    A redelivered row counts once and a late row counts on its own day, however late either comes. So there
-    is no watermark, and the state store keeps one receipt number per submission; run it on RocksDB. Each
-    batch replaces the small table whole, so a replayed one counts nothing twice.
+    A late row counts on its own day however late it comes, so there is no watermark. Each batch replaces the
+    small table whole, so a replayed one counts nothing twice.
     """
-    submissions = (
-        responses.where(F.isnotnull(EDITION) & F.isnotnull(SENT_AT))
-        .select(ROW_NO, EDITION, utc_date(SENT_AT).alias("send_date"), is_filled(RESPONSE_ID).alias("has_id"))
-        .dropDuplicates([ROW_NO])
-    )
-    days = submissions.groupBy(EDITION, "send_date").agg(
-        F.count("*").alias("submissions"), F.count_if(~F.col("has_id")).alias("without_id")
-    )
 
-    def publish(counts: DataFrame, _batch_id: int) -> None:
-        so_far = F.sum("submissions").over(Window.partitionBy(EDITION).orderBy("send_date"))
-        daily_table(counts.sparkSession, store).replace(counts.withColumn("running_total", so_far))
+    def publish(blocks: DataFrame, _batch_id: int) -> None:
+        daily_table(blocks.sparkSession, store).replace(_daily_counts(blocks))
 
-    return start(days.writeStream.outputMode("complete").foreachBatch(publish), store, "daily_submissions", interval)
+    writer = _receipt_blocks(responses).writeStream.outputMode("complete").foreachBatch(publish)
+    return start(writer, store, "daily_submissions", interval)

@@ -14,6 +14,7 @@ from crosswave.operators.ranking import commonest, number_rows
 from crosswave.operators.respondents import correct_technologies, first_responses, unkeyed
 from crosswave.operators.rollups import filtered_rollups
 from crosswave.operators.shares import composition, with_total
+from crosswave.operators.skew import with_group_summary
 from crosswave.runtime import collect_small, small_table
 from tests.support import bag, rows
 
@@ -98,6 +99,13 @@ def test_rows_are_numbered_across_many_ranges(spark, many_partitions):
     assert rows(numbered) == bag(expected)
 
 
+def test_a_huge_group_meets_its_summary_in_many_tasks(spark, many_partitions):
+    members = spark.range(3000).withColumn("grp", F.greatest("id", F.lit(1999)))
+    joined = with_group_summary(members, "grp", "id", size=F.count("*"))
+    assert rows(joined, "size") == bag([(2000,)] * 2000 + [(1,)] * 1000)
+    assert max(rows(joined, F.spark_partition_id()).values()) < 1000
+
+
 def test_digests_tell_apart_rows_that_join_to_the_same_text(spark):
     different = [["a\x1f", "b"], ["a", "\x1fb"], ["a", "b"], ["ab", ""], ["", "ab"], ["a ", "b"], ["\x1f", None]]
     table = small_table(spark, [(cells,) for cells in [*different, ["ab", None], ["\x1f", ""]]], "cells array<string>")
