@@ -13,6 +13,15 @@ def percent(part: ColumnOrName, base: ColumnOrName, decimals: int | None = None,
     return F.coalesce(share if decimals is None else F.round(share, decimals), F.lit(empty))
 
 
+def wilson_interval(part: ColumnOrName, base: ColumnOrName, z: float = 1.959964) -> tuple[Column, Column]:
+    """The ends of a share's confidence interval in percent, by default at 95%. An empty base gives 0 to 100."""
+    part, base = as_column(part).cast("double"), as_column(base)
+    centre = part + z**2 / 2
+    reach = z * F.sqrt(F.coalesce(F.try_divide(part * (base - part), base), F.lit(0.0)) + z**2 / 4)
+    low, high = ((centre + side * reach) * 100 / (base + z**2) for side in (-1, 1))
+    return F.greatest(low, F.lit(0.0)), F.least(high, F.lit(100.0))
+
+
 def read_count(value: ColumnOrName) -> Column:
     """A stored count of any type as a whole number; 0 if it is missing or unreadable."""
     number = as_column(value).cast("string").try_cast("decimal(38,6)")

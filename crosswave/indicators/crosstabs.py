@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosswave.functions.expressions import choose, once, text_array
-from crosswave.functions.numbers import percent
+from crosswave.functions.numbers import percent, wilson_interval
 from crosswave.functions.rules import CategoryLists, RuleBook
 from crosswave.functions.text import is_answer
 from crosswave.indicators.dimensions import category, job_function
@@ -119,29 +119,35 @@ def executive_kpis(people: DataFrame, rules: RuleBook, open_edition: int = OPEN_
     return with_percent(kpis).withColumn("partial", F.col(EDITION) == open_edition)
 
 
-def share_change(
+def listed_shares(
     people: DataFrame,
     rules: RuleBook,
     lists: CategoryLists,
     rule_sets: Sequence[str] = ("nivel", "genero", "regiao", "salario"),
 ) -> DataFrame:
-    """Each listed category's share beside its share in the edition before.
+    """How each edition divides into the listed categories of each rule set, all from one pass."""
+    cells = count_labels(people, {name: category(rules, name).as_array() for name in rule_sets})
+    listed = choose(QUESTION, {name: text_array(lists[name]) for name in rule_sets})
+    return composition(cells, [EDITION, QUESTION], {CATEGORY: listed}).withColumnRenamed(QUESTION, "rule_set")
+
+
+def with_change(shares: DataFrame) -> DataFrame:
+    """Put beside each listed share its value in the edition before.
 
     Shares, unlike volumes, let the open edition be read beside the closed ones.
     """
-    cells = count_labels(people, {name: category(rules, name).as_array() for name in rule_sets})
-    listed = choose(QUESTION, {name: text_array(lists[name]) for name in rule_sets})
-    shares = composition(cells, [EDITION, QUESTION], {CATEGORY: listed})
-    previous = F.lag(PERCENT).over(Window.partitionBy(QUESTION, CATEGORY).orderBy(EDITION))
-    return (
-        shares.withColumn("previous_percent", previous)
-        .withColumns(
-            {"change_points": F.col(PERCENT) - F.col("previous_percent"), "small_base": F.col(BASE) < SMALL_BASE}
-        )
-        .withColumnRenamed(QUESTION, "rule_set")
+    previous = F.lag(PERCENT).over(Window.partitionBy("rule_set", CATEGORY).orderBy(EDITION))
+    return shares.withColumn("previous_percent", previous).withColumns(
+        {"change_points": F.col(PERCENT) - F.col("previous_percent"), "small_base": F.col(BASE) < SMALL_BASE}
     )
 
 
+def with_intervals(shares: DataFrame) -> DataFrame:
+    """Add to each share the range that chance allows for its base. It says nothing about who chose to answer."""
+    low, high = wilson_interval(COUNT, BASE)
+    return shares.withColumns({"low_percent": low, "high_percent": high})
+
+
 def sectors_by_level(people: DataFrame, rules: RuleBook, levels: Sequence[str], limit: int = 8) -> DataFrame:
     """The largest pairs of sector and function among one edition's people of each of ``levels``.
 

@@ -3,12 +3,16 @@
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from crosswave.functions.numbers import percent
 from crosswave.functions.rules import CategoryLists, RuleBook
+from crosswave.indicators.dimensions import category
 from crosswave.models.contingency import listed_counts
-from crosswave.questionnaire import COUNT, EDITION, OPEN_EDITION
+from crosswave.operators.counting import CATEGORY, count_by
+from crosswave.operators.shares import grid_total, with_percent
+from crosswave.questionnaire import BASE, COUNT, EDITION, OPEN_EDITION
 from crosswave.runtime import small_table
 
 
@@ -49,3 +53,23 @@ def rake(
     rows = [(*cell[1:], weight, cell[COUNT] * weight) for cell, weight in zip(cells, weights)]
     labels = "".join(f"{name} string, " for name in margins)
     return small_table(people.sparkSession, rows, f"{labels}respondents bigint, weight double, weighted double")
+
+
+def weighted_composition(
+    people: DataFrame, weights: DataFrame, rules: RuleBook, lists: CategoryLists, rule_set: str
+) -> DataFrame:
+    """How the people who have raking ``weights`` divide into a rule set's listed categories, plain and weighted.
+
+    The difference between the two is the part of a change that comes only from who answered.
+    """
+    margins = weights.columns[: weights.columns.index("respondents")]
+    cells = count_by(people, categoria=category(rules, rule_set), **{name: category(rules, name) for name in margins})
+    sums = (
+        cells.join(weights, margins)
+        .where(F.col(CATEGORY).isin(lists[rule_set]))
+        .groupBy(EDITION, CATEGORY)
+        .agg(F.sum(COUNT).alias(COUNT), F.sum(F.col(COUNT) * F.col("weight")).alias("weighted"))
+    )
+    weighted_percent = percent("weighted", F.sum("weighted").over(Window.partitionBy(EDITION)))
+    shares = with_percent(sums.withColumn(BASE, grid_total(EDITION)))
+    return shares.withColumn("weighted_percent", weighted_percent).drop("weighted")

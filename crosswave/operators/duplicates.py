@@ -29,7 +29,7 @@ def cells_digest(cells: ColumnOrName) -> Column:
     """
     joined = F.concat(F.lit(UNIT_SEPARATOR), F.array_join(cells, UNIT_SEPARATOR, ""))
     escaped = F.to_json(F.transform(cells, lambda cell: F.coalesce(cell, F.lit(""))))
-    ambiguous = F.contains(F.array_join(cells, ""), F.lit(UNIT_SEPARATOR))
+    ambiguous = F.contains(F.concat_ws("", cells), F.lit(UNIT_SEPARATOR))
     return F.unhex(F.sha2(F.when(ambiguous, escaped).otherwise(joined), 256))
 
 

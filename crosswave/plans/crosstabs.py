@@ -54,7 +54,13 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def share_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the shares of levels, genders, regions and salary bands moved from one edition to the next."""
     data = Dataset(spark, data_dir)
-    return crosstabs.share_change(data.people, data.rules, data.lists)
+    return crosstabs.with_change(crosstabs.listed_shares(data.people, data.rules, data.lists))
+
+
+def share_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shares of levels, genders, regions and salary bands with their 95% confidence intervals."""
+    data = Dataset(spark, data_dir)
+    return crosstabs.with_intervals(crosstabs.listed_shares(data.people, data.rules, data.lists))
 
 
 def technology_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

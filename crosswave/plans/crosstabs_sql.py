@@ -120,6 +120,19 @@ SELECT ano_pesquisa, rule_set, categoria, quantidade, base, percentual,
 FROM ({_SHARES})
 """
 
+SHARE_INTERVALS = f"""
+WITH {PEOPLE},
+terms AS (
+    SELECT *, 1.959964::DOUBLE AS z, nullif(base, 0)::DOUBLE AS n, quantidade / n AS p,
+           (p + z * z / (2 * n)) / (1 + z * z / n) AS centre,
+           z * sqrt(p * (1 - p) / n + z * z / (4 * n * n)) / (1 + z * z / n) AS reach
+    FROM ({_SHARES})
+)
+SELECT ano_pesquisa, rule_set, categoria, quantidade, base, percentual,
+       greatest(100 * (centre - reach), 0) AS low_percent, least(100 * (centre + reach), 100) AS high_percent
+FROM terms
+"""
+
 TECHNOLOGY_PAIRS = f"""
 WITH {PEOPLE}, {TECHNOLOGY_ITEMS},
 named AS (

@@ -1,13 +1,14 @@
 """Estimates from sketches, and statistical models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crosswave.indicators import estimates
 from crosswave.models.pay_gap import high_pay_model
-from crosswave.models.raking import rake
+from crosswave.models.raking import rake, weighted_composition
 from crosswave.models.segments import tool_segments
 from crosswave.models.seniority import estimate_levels, held_out_accuracy
-from crosswave.questionnaire import DATA_LAKE, DATA_WAREHOUSE
+from crosswave.questionnaire import DATA_LAKE, DATA_WAREHOUSE, EDITION, OPEN_EDITION
 from crosswave.sources.dataset import Dataset
 
 
@@ -34,6 +35,14 @@ def rake_open_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     return rake(data.people, data.rules, data.lists)
 
 
+def weighted_salary_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open edition's salary bands as answered, and as if its people were those of the last closed one."""
+    data = Dataset(spark, data_dir)
+    weights = rake(data.people, data.rules, data.lists)
+    people = data.people.where(F.col(EDITION) == OPEN_EDITION)
+    return weighted_composition(people, weights, data.rules, data.lists, "salario")
+
+
 def pay_gap_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log odds of high pay by gender, level and region."""
     data = Dataset(spark, data_dir)

@@ -16,6 +16,7 @@ from crosswave.sources.dataset import Dataset
 from tests.support import bag, rows, run_sql
 
 LEVEL, GENDER, REGION = category("nivel"), category("genero"), category("regiao")
+BAND = category("salario", "faixa_salarial")
 
 
 def people(data_dir, columns):
@@ -62,7 +63,7 @@ def test_age_quartiles_hold_nearly_the_right_positions(spark, data_dir):
 
 def test_raking_equals_raking_every_person(spark, data_dir, lists):
     margins = ("regiao", "genero", "nivel")
-    everyone = people(data_dir, f"ano_pesquisa, {REGION}, {GENDER}, {LEVEL}")
+    everyone = people(data_dir, f"ano_pesquisa, {REGION}, {GENDER}, {LEVEL}, {BAND}")
     kept = [row for row in everyone if all(value in lists[name] for name, value in zip(margins, row[1:]))]
     model, current = (np.array([row[1:] for row in kept if row[0] == year]) for year in (2024, 2025))
     weights = np.ones(len(current))
@@ -72,16 +73,24 @@ def test_raking_equals_raking_every_person(spark, data_dir, lists):
             if weights[members].sum():
                 weights[members] *= (model[:, axis] == value).mean() * len(current) / weights[members].sum()
 
-    cells = list(map(tuple, current.tolist()))
+    cells = list(map(tuple, current[:, :3].tolist()))
     result = models.rake_open_edition(spark, data_dir).collect()
     assert {row[:3]: row.respondents for row in result} == Counter(cells)
     assert {row[:3]: row.weight for row in result} == pytest.approx(dict(zip(cells, weights)))
     assert all(row.weighted == pytest.approx(row.weight * row.respondents) for row in result)
 
+    bands = {band: current[:, 3] == band for band in lists["salario"] if band in current[:, 3]}
+    listed = np.isin(current[:, 3], lists["salario"])
+    shares = {row.categoria: row[2:] for row in models.weighted_salary_shares(spark, data_dir).collect()}
+    assert shares.keys() == bands.keys()
+    for band, members in bands.items():
+        plain, weighted = members.sum() / listed.sum(), weights[members].sum() / weights[listed].sum()
+        assert shares[band] == pytest.approx((members.sum(), listed.sum(), 100 * plain, 100 * weighted))
+
 
 def test_the_pay_model_is_at_the_optimum_of_the_loss_over_all_people(spark, data_dir, lists):
     factors = ("genero", "nivel", "regiao", "salario")
-    everyone = people(data_dir, f"{GENDER}, {LEVEL}, {REGION}, {category('salario', 'faixa_salarial')}")
+    everyone = people(data_dir, f"{GENDER}, {LEVEL}, {REGION}, {BAND}")
     kept = [row for row in everyone if all(value in lists[name] for name, value in zip(factors, row))]
     result = models.pay_gap_model(spark, data_dir).collect()
     features = [{"intercept", *[f"{name}={value}" for name, value in zip(factors, row)]} for row in kept]
