@@ -18,7 +18,7 @@ from crosswave.sinks.files import write_parquet
 from crosswave.sinks.snapshots import SnapshotTable
 from crosswave.sources.sheets import read_crosswalk, read_lists, read_rules
 from crosswave.sources.tables import read_table
-from crosswave.storage import Store
+from crosswave.storage import Store, require_path
 from crosswave.streaming import bronze as bronze_stream
 from crosswave.streaming import respondents as respondent_stream
 from crosswave.streaming import submissions as submission_stream
@@ -133,6 +133,7 @@ def _merge(spark: SparkSession, args: Arguments) -> dict:
 
 
 def _arriving_responses(spark: SparkSession, args: Arguments) -> DataFrame:
+    require_path(spark, args.inbox, "inbox")
     return arriving_files(spark, args.inbox, spark.read.parquet(args.inbox).schema)
 
 

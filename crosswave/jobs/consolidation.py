@@ -20,12 +20,12 @@ from crosswave.operators.crosswalk import (
     sheet_editions,
     split_entries,
 )
-from crosswave.operators.harmonise import COPIES, FLAG, KINDS, Layout, Target, kind_of, merge_copies_across_files
+from crosswave.operators.harmonise import FLAG, KINDS, Layout, Target, distinct_across_files, kind_of
 from crosswave.operators.naming import UNIFIED_NAME, unified_names
 from crosswave.operators.profiling import flag_columns
-from crosswave.operators.wide import CELL, POSITION, RawEditions, pack_rows
+from crosswave.operators.wide import CELL, POSITION, RawEditions, row_counts
 from crosswave.questionnaire import EDITION, RAW_EDITION
-from crosswave.runtime import cached, collect_small, small_table, together
+from crosswave.runtime import collect_small, small_table, together
 from crosswave.sinks.records import checked_run_id, write_metrics
 from crosswave.storage import Store
 
@@ -59,29 +59,29 @@ def consolidate(raw: RawEditions, sheet: DataFrame, store: Store, run_id: str |
     doubled, and unless the stacked rows add up to those of the editions.
     """
     spark, run_id = sheet.sparkSession, checked_run_id(run_id)
-    entries, problems, columns, rows_in = together(
+    entries, problems, columns, sizes = together(
         spark,
         lambda: sorted(collect_small(_question_columns(sheet, raw.headers), "the crosswalk")),
         lambda: collect_small(coverage_problems(sheet, raw.headers), "the coverage problems"),
         lambda: collect_small(flag_columns(raw.tables), "the raw columns"),
-        lambda: pack_rows(raw.tables).count(),
+        lambda: row_counts(raw.tables),
     )
     layout = _layout(entries, {(row[RAW_EDITION], row.ordinal) for row in columns if row.verdict == "numeric_flag"})
     refusals = sorted(f"{row[RAW_EDITION]}: header {row.column_name!r} is {row.problem}" for row in problems)
 
-    with cached(merge_copies_across_files(layout.clean(raw.tables))) as packed:
-        table = layout.unpack(packed).drop(COPIES)
-        stacked, rows_out = packed.agg(F.coalesce(F.sum(COPIES), F.lit(0)), F.count("*")).first()
-        if stacked != rows_in:
-            refusals.append(f"{stacked} rows were stacked, but the editions have {rows_in}")
-        if not refusals:
-            dictionary = data_dictionary(spark, entries, UNIFIED_NAME, sheet_editions(sheet))
-            description = "Every question of every edition, one row per distinct response."
-            table = publish(table, store, "consolidated", description, {"dictionary": (dictionary, [QUESTION_CODE])})
+    stacked, rows_in = layout.clean(raw.tables), sum(sizes.values())
+    if (rows_stacked := stacked.count()) != rows_in:
+        refusals.append(f"{rows_stacked} rows were stacked, but the editions have {rows_in}")
+    table = layout.unpack(distinct_across_files(stacked))
+    if refusals:
+        write_metrics(spark, store, "consolidation", run_id, published=False, refusals=refusals)
+        return Harmonised(table, layout, rows_in, refusals=refusals)
 
-    outcome = {"published": not refusals, "refusals": refusals, "rows_in": rows_in, "rows_out": rows_out}
-    write_metrics(spark, store, "consolidation", run_id, **outcome)
-    return Harmonised(table, layout, rows_in, rows_out, refusals)
+    dictionary = data_dictionary(spark, entries, UNIFIED_NAME, sheet_editions(sheet))
+    stored = publish(table, dictionary, store, "consolidated", "Every question of every edition, by response.")
+    rows_out = stored.count()
+    write_metrics(spark, store, "consolidation", run_id, published=True, rows_in=rows_in, rows_out=rows_out)
+    return Harmonised(stored, layout, rows_in, rows_out)
 
 
 def question_overview(consolidated: Harmonised, editions: Sequence[int]) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crosswave.operators.profiling import copy_groups, without_copies
-from crosswave.operators.raw_answers import Questions, Tables, codebook, long_table
+from crosswave.operators.raw_answers import codebook, long_table
+from crosswave.operators.wide import Questions, Tables
 from crosswave.questionnaire import EDITION
 from crosswave.runtime import concurrently
 from crosswave.sinks.files import write_parquet

@@ -11,11 +11,11 @@ from crosswave.operators.quality import evaluate_checks, gold_checks, has_column
 from crosswave.operators.question_columns import with_analysis_names
 from crosswave.operators.respondents import count_respondents, key_accounts
 from crosswave.questionnaire import COUNT, DRIFTED_COLUMNS, EDITION
-from crosswave.runtime import cached, together
+from crosswave.runtime import together
 from crosswave.sinks.catalog import save_sheet, save_table
 from crosswave.sinks.files import write_csv, write_parquet, write_sheet
 from crosswave.sources.tables import read_table
-from crosswave.storage import Store
+from crosswave.storage import Store, materialise
 
 # The columns of the response table that analysts receive, in the order of the published file.
 PUBLISHED_COLUMNS = """
@@ -60,17 +60,17 @@ def release_responses(responses: DataFrame, store: Store) -> DataFrame:
 
 
 def release_gold(
-    candidate: DataFrame, name: str, dimensions: Sequence[str], responses: DataFrame, store: Store
+    candidate: DataFrame, name: str, dimensions: Sequence[str], respondents: DataFrame, store: Store
 ) -> DataFrame:
-    """Publish a gold table of single answers if every edition reconciles with the responses.
+    """Publish a gold table of single answers if every edition reconciles with its count of ``respondents``.
 
-    Returns the checks per edition. A refused candidate leaves the previous release in place.
+    Returns the checks per edition. The candidate is stored first, so that the rows which are released are the
+    rows which were checked. A refused one leaves the previous release in place.
     """
-    with cached(candidate):
-        checks = gold_checks(candidate, dimensions, count_respondents(responses))
-        outcome, passed = _record(checks, store, name, "passed")
-        if passed:
-            write_sheet(candidate, store.path("published", name), [EDITION, *dimensions])
+    candidate = materialise(candidate)
+    outcome, passed = _record(gold_checks(candidate, dimensions, respondents), store, name, "passed")
+    if passed:
+        write_sheet(candidate, store.path("published", name), [EDITION, *dimensions])
     return outcome
 
 

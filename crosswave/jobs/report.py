@@ -1,6 +1,7 @@
 """From one CSV export of responses to the tables of the nine published indicators."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,12 @@ from crosswave.errors import InputError
 from crosswave.functions.numbers import edition_label
 from crosswave.functions.rules import CategoryLists, RuleBook
 from crosswave.indicators import published
-from crosswave.jobs.gold import INDICATOR_ANSWERS, indicator_columns
+from crosswave.jobs.gold import indicator_columns, stored_respondents
 from crosswave.operators.columns import stack
 from crosswave.operators.counting import CATEGORY, tally
 from crosswave.operators.ranking import PLACE
-from crosswave.operators.respondents import first_responses
 from crosswave.questionnaire import COUNT, EDITION, OPEN_EDITION, PERCENT
-from crosswave.runtime import cached, concurrently
+from crosswave.runtime import concurrently
 from crosswave.sinks.files import write_sheet
 from crosswave.sinks.records import checked_run_id, write_metrics
 from crosswave.sources.export import read_export
@@ -56,17 +56,15 @@ def run_report(
     run_id = checked_run_id(run_id)
     marks = {"edition_label": edition_label(EDITION), "partial": F.col(EDITION) == OPEN_EDITION}
 
-    def publish(name: str) -> DataFrame:
+    def publish(people: DataFrame, name: str) -> DataFrame:
         table = INDICATORS[name](people, rules, lists)
         labels = table.columns[: table.columns.index(COUNT)]
         order = [column for column in (EDITION, "tipo", PLACE) if column in labels] if PLACE in labels else labels
         return write_sheet(table.withColumns(marks), store.path("report", name), order)
 
-    responses = indicator_columns(read_export(spark, export))
-    with cached(first_responses(responses).select(EDITION, *INDICATOR_ANSWERS)) as people:
-        respondents = people.count()
-        tables = concurrently(spark, publish, dict.fromkeys(only or INDICATORS))
-    summary = {"export": export, "unique_responses": respondents, "partial_edition": OPEN_EDITION}
+    with stored_respondents(indicator_columns(read_export(spark, export))) as people:
+        tables = concurrently(spark, partial(publish, people), dict.fromkeys(only or INDICATORS))
+        summary = {"export": export, "unique_responses": people.count(), "partial_edition": OPEN_EDITION}
     write_metrics(spark, store, "report", run_id, **summary, tables=list(tables))
     return tables
 

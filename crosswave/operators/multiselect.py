@@ -9,10 +9,10 @@ from crosswave.functions.text import fold, folded_items
 from crosswave.operators.counting import count_items, tally
 from crosswave.operators.crosswalk import CODE, LINE
 from crosswave.operators.ranking import PLACE
-from crosswave.operators.raw_answers import Questions, Tables, asked_table, options_of
+from crosswave.operators.raw_answers import asked_table, options_of
 from crosswave.operators.respondents import KEY, keyed
 from crosswave.operators.shares import with_percent
-from crosswave.operators.wide import CELL, POSITION, Question, each_cell, pack_questions
+from crosswave.operators.wide import CELL, POSITION, Question, Questions, Tables, each_cell, pack_questions
 from crosswave.questionnaire import BASE, COUNT, EDITION
 
 MARK = "mark"

@@ -3,8 +3,6 @@
 As in the CSV files that they came from, null and the empty text are the same value here.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,19 +14,19 @@ from crosswave.operators.columns import cell_name, cell_ordinals
 from crosswave.operators.counting import count_where, tally
 from crosswave.operators.duplicates import cells_digest, first_per_key
 from crosswave.operators.ranking import PLACE
-from crosswave.operators.wide import CELL, CELLS, POSITION, RawEditions, cell_array, each_cell, pack_rows
+from crosswave.operators.wide import CELL, CELLS, POSITION, RawEditions, Tables, cell_array, each_cell, pack_rows
 from crosswave.questionnaire import RAW_EDITION, RAW_FILE
 from crosswave.runtime import small_table
 
 
-def _for_every_column(tables: Mapping[int, DataFrame], counts: DataFrame) -> DataFrame:
+def _for_every_column(tables: Tables, counts: DataFrame) -> DataFrame:
     """Counts per array position as counts per ``ordinal``, with zeros for the columns of an empty edition."""
     positions = [(year, *pair) for year, table in tables.items() for pair in enumerate(cell_ordinals(table))]
     columns = small_table(counts.sparkSession, positions, f"{RAW_EDITION} int, {POSITION} int, ordinal int")
     return columns.join(counts, [RAW_EDITION, POSITION], "left").drop(POSITION).fillna(0)
 
 
-def empty_cells(tables: Mapping[int, DataFrame]) -> DataFrame:
+def empty_cells(tables: Tables) -> DataFrame:
     """Per edition and column: its ``rows``, and as ``null_count`` those in which it is null or empty."""
     cells = pack_rows(tables).select(RAW_EDITION, each_cell())
     rows = F.count("*")
@@ -52,11 +50,11 @@ def null_ranking(raw: RawEditions, highlighted: int = 10) -> DataFrame:
     return ranked.withColumn("top_ten", F.col(PLACE) <= highlighted)
 
 
-def _digests(tables: Mapping[int, DataFrame], *extra: Column) -> DataFrame:
+def _digests(tables: Tables, *extra: Column) -> DataFrame:
     return pack_rows(tables).select(RAW_EDITION, RAW_FILE, cells_digest(CELLS).alias("digest"), *extra)
 
 
-def edition_sizes(tables: Mapping[int, DataFrame]) -> DataFrame:
+def edition_sizes(tables: Tables) -> DataFrame:
     """Per edition: rows, columns, files, rows that repeat another, and empty cells and columns."""
     emptiness = (
         empty_cells(tables)
@@ -81,7 +79,7 @@ def edition_sizes(tables: Mapping[int, DataFrame]) -> DataFrame:
     )
 
 
-def flag_columns(tables: Mapping[int, DataFrame]) -> DataFrame:
+def flag_columns(tables: Tables) -> DataFrame:
     """Judge from all of its cells whether each column is empty, a numeric or a spelled flag, or other."""
     spellings = tally(
         pack_rows(tables).select(RAW_EDITION, each_cell()).where(F.isnotnull(CELL)), RAW_EDITION, POSITION, CELL
@@ -109,7 +107,7 @@ def flag_columns(tables: Mapping[int, DataFrame]) -> DataFrame:
     )
 
 
-def copy_groups(tables: Mapping[int, DataFrame]) -> DataFrame:
+def copy_groups(tables: Tables) -> DataFrame:
     """The groups of rows of one edition that are equal in every cell. Only digests are shuffled."""
     rows = _digests(tables, empty_as_null(F.get(CELLS, 0)).alias("response_id"))
     group = ["digest", RAW_EDITION, "response_id"]

@@ -1,6 +1,6 @@
 """Answers read straight from the raw editions through the crosswalk, before any row is removed."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +13,10 @@ from crosswave.operators.counting import ANSWER, count_where, tally
 from crosswave.operators.crosswalk import CODE, LINE
 from crosswave.operators.ranking import PLACE, number_rows
 from crosswave.operators.shares import with_total
-from crosswave.operators.wide import CELL, CELLS, POSITION, Question, each_cell, pack_questions
+from crosswave.operators.wide import CELL, CELLS, POSITION, Question, Questions, Tables, each_cell, pack_questions
 from crosswave.questionnaire import AGE, BASE, COUNT, EDITION, RESPONSE_ID, SENT_AT, SOURCE_FILE
 from crosswave.runtime import small_table
 
-Tables = Mapping[int, DataFrame]
-Questions = Mapping[str, Question]
-
 
 def options_of(questions: Questions) -> list[Question]:
     """The questions that are options of a multi-select question."""

@@ -51,7 +51,7 @@ def first_responses(responses: DataFrame, prefer: Sequence[ColumnOrName] = ()) -
 
     A table without receipt numbers is ordered by the content of its rows, so every run keeps the same row.
     """
-    tie_break = ROW_NO if ROW_NO in responses.columns else row_digest(responses.schema)
+    tie_break = F.asc_nulls_last(ROW_NO) if ROW_NO in responses.columns else row_digest(responses.schema)
     return first_per_key(keyed(responses), KEY, [*prefer, tie_break])
 
 

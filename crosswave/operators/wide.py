@@ -20,12 +20,15 @@ CELLS = "cells"
 CELL = "cell"
 POSITION = "position"
 
+# The raw table of each edition, by year.
+Tables = Mapping[int, DataFrame]
+
 
 @dataclass(frozen=True)
 class RawEditions:
     """The raw table of each edition (``source_file``, ``c000`` onward) and the headers of their columns."""
 
-    tables: Mapping[int, DataFrame]
+    tables: Tables
     headers: DataFrame
 
 
@@ -50,7 +53,10 @@ class Question:
         return self.code.partition(".")[0]
 
 
-def locate_questions(sheet: DataFrame, headers: DataFrame) -> dict[str, Question]:
+Questions = Mapping[str, Question]
+
+
+def locate_questions(sheet: DataFrame, headers: DataFrame) -> Questions:
     """The questions of a crosswalk that have a column in some edition, by code and in sheet order."""
     located = exact_columns(by_edition(sheet), headers).where(F.isnotnull("ordinal"))
     entries = located.select(LINE, RAW_EDITION, CODE, is_flag_code(CODE), "ordinal", "label")
@@ -62,6 +68,12 @@ def locate_questions(sheet: DataFrame, headers: DataFrame) -> dict[str, Question
     return questions
 
 
+def row_counts(tables: Tables) -> dict[int, int]:
+    """The rows of each edition, from one job."""
+    years = stack(table.select(F.lit(year).alias(EDITION)) for year, table in tables.items())
+    return dict.fromkeys(tables, 0) | dict(collect_small(years.groupBy(EDITION).count(), "the editions"))
+
+
 def cell_array(table: DataFrame, ordinals: Iterable[int | None] | None = None) -> Column:
     """The cells at ``ordinals``, by default all, as an array. A position that the table lacks gives null."""
     present = cell_ordinals(table)
@@ -70,7 +82,7 @@ def cell_array(table: DataFrame, ordinals: Iterable[int | None] | None = None) -
     return F.expr(f"cast(array({', '.join(names)}) as array<string>)")
 
 
-def pack_rows(tables: Mapping[int, DataFrame]) -> DataFrame:
+def pack_rows(tables: Tables) -> DataFrame:
     """All rows of all editions, each with its edition, its file and all of its ``cells``."""
     return stack(
         table.select(F.lit(year).alias(RAW_EDITION), RAW_FILE, cell_array(table).alias(CELLS))
@@ -78,7 +90,7 @@ def pack_rows(tables: Mapping[int, DataFrame]) -> DataFrame:
     )
 
 
-def pack_questions(tables: Mapping[int, DataFrame], **groups: Sequence[Mapping[int, int]]) -> DataFrame:
+def pack_questions(tables: Tables, **groups: Sequence[Mapping[int, int]]) -> DataFrame:
     """All rows of all editions with their edition, file and raw id, and one array per keyword.
 
     A group lists its questions, each as the ordinal of its column per edition. A question has the same

@@ -1,8 +1,7 @@
-"""Helpers for the edges of a job: size-checked collects, small tables, caching and concurrent actions."""
+"""Helpers for the edges of a job: size-checked collects, small tables and concurrent actions."""
 
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -46,16 +45,6 @@ def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if rows <= MAX_BROADCAST_ROWS else frame
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` for the actions inside the block. Lineage stays, so lost blocks are recomputed."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that none waits for another's last task."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

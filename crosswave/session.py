@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -24,7 +24,11 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings, overridden by ``settings``."""
-    conf = SparkConf().setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    builder = SparkSession.builder.config(conf=conf).appName("crosswave")
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session with ``settings``, then those of ``spark-submit`` and the cluster, then the recommended ones."""
+    chosen = [*(settings or {}).items(), *([("spark.master", master)] if master else [])]
+    # A configuration sees the submitted settings only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
+    for name, value in RECOMMENDED_SETTINGS.items():
+        conf.setIfMissing(name, value)
+    return SparkSession.builder.config(conf=conf).appName("crosswave").getOrCreate()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosswave.functions.rules import CategoryLists, RuleBook
 from crosswave.operators.respondents import first_responses
-from crosswave.operators.wide import Question, RawEditions, locate_questions
+from crosswave.operators.wide import Questions, RawEditions, Tables, locate_questions
 from crosswave.questionnaire import EDITIONS
 from crosswave.runtime import concurrently
 from crosswave.sources.manifest import MANIFEST_SCHEMA
@@ -52,7 +52,7 @@ class Dataset:
         return read_lists(self.spark, self.path("category_lists"))
 
     @cached_property
-    def editions(self) -> dict[int, DataFrame]:
+    def editions(self) -> Tables:
         """The raw table of each edition."""
         return concurrently(self.spark, lambda year: self.read(f"edition_{year}"), EDITIONS)
 
@@ -77,7 +77,7 @@ class Dataset:
         return self.read("crosswalk_draft")
 
     @cached_property
-    def questions(self) -> dict[str, Question]:
+    def questions(self) -> Questions:
         """Where the crosswalk finds each question in the raw editions."""
         return locate_questions(self.crosswalk, self.headers)
 

@@ -8,7 +8,7 @@ from crosswave.functions.text import tidy_or_empty
 from crosswave.operators.columns import require_columns
 from crosswave.operators.respondents import correct_technologies, first_responses
 from crosswave.questionnaire import AGE, EDITION, RESPONSE_ID, ROW_NO, SENT_AT, TECHNOLOGY_ANSWERS, TOOL_FLAGS
-from crosswave.sources.csv_files import read_csv
+from crosswave.sources.csv_files import csv_reader
 from crosswave.storage import require_path
 
 # How the columns that aren't text are read. A time with a zone or a fraction is left to Spark's own parser.
@@ -25,9 +25,11 @@ def read_export(spark: SparkSession, location: str) -> DataFrame:
     """All rows of an export at a local path or a URI.
 
     Types are declared, not inferred: inference would read the export twice and turn numeric ids into numbers.
+    The parts of a folder must all have the same header.
     """
     require_path(spark, location, "export")
-    rows = require_columns(read_csv(spark, location, strict=False), [EDITION, RESPONSE_ID], f"the export {location}")
+    rows = csv_reader(spark, strict=False).option("enforceSchema", "false").csv(location)
+    require_columns(rows, [EDITION, RESPONSE_ID], f"the export {location}")
     present = rows.columns
     return rows.withColumns({name: read(name) for name, read in COLUMN_READERS.items() if name in present})
 

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,9 +115,20 @@ def scratch_store(spark: SparkSession) -> Store:
     return Store(root, name)
 
 
-def materialise(frame: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``frame`` to the shared folder, where it outlives any executor."""
+@contextmanager
+def temporary_store(spark: SparkSession) -> Iterator[Store]:
+    """A new scratch store that goes at the end of the block."""
+    store = scratch_store(spark)
+    try:
+        yield store
+    finally:
+        file_system, path = _resolve(spark, store.root)
+        file_system.delete(path, True)
+
+
+def materialise(frame: DataFrame, scratch: Store | None = None) -> DataFrame:
+    """Cut lineage by writing ``frame`` to a scratch store, by default a new one, where it outlives any executor."""
     spark = frame.sparkSession
-    path = scratch_store(spark).path("rows")
+    path = (scratch or scratch_store(spark)).path(uuid.uuid4().hex)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

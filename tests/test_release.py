@@ -6,6 +6,7 @@ import pytest
 
 from crosswave.errors import GateError
 from crosswave.jobs import release
+from crosswave.operators.respondents import count_respondents
 from crosswave.runtime import small_table
 from tests.support import bag, read_sheet_file, rows
 
@@ -30,12 +31,12 @@ def test_a_blocking_rule_keeps_the_table_back_and_all_rules_are_recorded(spark,
 
 
 def test_a_refused_gold_table_leaves_the_previous_release(spark, store):
-    responses = small_table(spark, SOUND, RESPONSES)
+    respondents = count_respondents(small_table(spark, SOUND, RESPONSES))
     sound = [(year, "Pleno", 1, 1, 100.0) for year in (2023, 2024, 2025)]
-    release.release_gold(small_table(spark, sound, GOLD), "levels", ["nivel"], responses, store)
+    release.release_gold(small_table(spark, sound, GOLD), "levels", ["nivel"], respondents, store)
 
     faulty = small_table(spark, [(2023, "Não informado", 2, 1, 200.0), sound[1]], GOLD)
-    assert rows(release.release_gold(faulty, "levels", ["nivel"], responses, store)) == bag(
+    assert rows(release.release_gold(faulty, "levels", ["nivel"], respondents, store)) == bag(
         [(2023, 1, 1, 1, 2, 1, 2, False), (2024, 1, 0, 0, 1, 1, 0, True), (2025, 0, 0, 0, 0, 1, 0, False)]
     )
     assert [line["nivel"] for line in read_sheet_file(store.path("published", "levels"))] == ["Pleno"] * 3

@@ -20,7 +20,7 @@ from crosswave.sources.manifest import read_manifest
 from crosswave.sources.sheets import read_crosswalk, read_lists, read_rules
 from crosswave.sources.tables import read_table
 from crosswave.sources.uploads import read_edition_folder
-from crosswave.storage import materialise, shared_folder
+from crosswave.storage import exists, materialise, shared_folder, temporary_store
 from tests.support import bag, read_sheet_file, rows, table_rows, write_csv_file
 
 HARD_TEXTS = [" padded\t", 'a "b", c', '""', '"', "ends\\", "\\N", "a\nb", "a\r\nb", "\r"]
@@ -72,6 +72,13 @@ def test_a_missing_or_keyless_export_stops_with_a_reason(spark, tmp_path):
         read_export(spark, write_csv_file(tmp_path / "export.csv", [["genero"], ["x"]]))
 
 
+def test_parts_of_an_export_with_other_headers_are_not_misread(spark, tmp_path):
+    write_csv_file(tmp_path / "1.csv", [["ano_pesquisa", "id_resposta"], [2024, 1]])
+    write_csv_file(tmp_path / "2.csv", [["id_resposta", "ano_pesquisa"], [2, 2024]])
+    with pytest.raises(Exception, match="FAILED_READ_FILE|header does not conform"):
+        read_export(spark, str(tmp_path)).collect()
+
+
 def test_a_manifest_has_one_row_per_entry(spark, tmp_path):
     entry = {"survey_year": 2024, "edition": "e", "version": 2, "file": {"name": "a.csv", "rows": 5, "sha256": "00"}}
     (tmp_path / "manifest.json").write_text(json.dumps({"sender": "x", "datasets": [entry]}, indent=2))
@@ -163,6 +170,14 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialise(spark.range(3)).inputFiles())
 
 
+def test_a_temporary_store_takes_only_its_own_folder_with_it(spark):
+    lasting = materialise(spark.range(3))
+    with temporary_store(spark) as scratch:
+        assert materialise(spark.range(2), scratch).count() == 2
+    assert not exists(spark, scratch.root)
+    assert lasting.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
