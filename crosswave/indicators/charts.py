@@ -7,7 +7,7 @@ unreadable count is 0.
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswave.functions.numbers import read_count
@@ -91,11 +91,12 @@ def _edition_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
 def chart_series(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Chart 1, the respondents of every edition, and the other eight charts for the newest edition."""
     sizes = _edition_sizes(tables)
-    first = sizes.select(
+    oldest_first = sizes.agg(F.array_sort(F.collect_list(F.struct(EDITION, VALUE))).alias("editions"))
+    first = oldest_first.select(F.posexplode("editions").alias("at", "size")).select(
         F.lit(1).alias("chart"),
-        F.col(EDITION).cast("string").alias("label"),
-        F.row_number().over(Window.orderBy(EDITION)).alias(PLACE),
-        VALUE,
+        F.col("size")[EDITION].cast("string").alias("label"),
+        (F.col("at") + 1).alias(PLACE),
+        F.col("size")[VALUE].alias(VALUE),
     )
 
     points = stack(_points(tables[series.table], series) for series in SERIES)

@@ -4,7 +4,7 @@ Each states its own denominator in ``base``: the valid answers to the question,
 respondents. Percentages are left unrounded for whoever draws them.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswave.functions.expressions import choose, relabel, text_array
@@ -53,17 +53,22 @@ STAGE_TITLES = {
 
 def respondent_kpis(respondents: DataFrame, open_edition: int = OPEN_EDITION) -> DataFrame:
     """Indicator 1, from one count per edition. The open edition is labelled partial and never ranked by volume."""
-    series = Window.partitionBy()
     edition = F.col(EDITION)
     closed_size = F.when(edition != open_edition, F.struct(F.col(COUNT), -edition))
-    return respondents.select(
+    series = respondents.agg(
+        F.collect_list(F.struct(EDITION, COUNT)).alias("editions"),
+        F.sum(COUNT).alias("series_total"),
+        F.max(EDITION).alias("newest"),
+        F.max_by(EDITION, closed_size).alias("largest_closed"),
+    )
+    return series.select("*", F.inline("editions")).select(
         EDITION,
         edition_label(EDITION, open_edition).alias("edition_label"),
         COUNT,
         dotted_thousands(COUNT).alias("quantidade_text"),
-        F.sum(COUNT).over(series).alias("series_total"),
-        (edition == F.max(EDITION).over(series)).alias("is_newest"),
-        F.equal_null(edition, F.max_by(EDITION, closed_size).over(series)).alias("is_largest_closed"),
+        "series_total",
+        F.equal_null(EDITION, "newest").alias("is_newest"),
+        F.equal_null(EDITION, "largest_closed").alias("is_largest_closed"),
     )
 
 

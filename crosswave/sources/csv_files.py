@@ -1,14 +1,15 @@
 """CSV as the forms export it: UTF-8, commas, and quoted cells that may span lines and double their quotes."""
 
 import re
+from collections import Counter
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from crosswave.functions import csv_text
 from crosswave.operators.columns import cell_name
-from crosswave.questionnaire import RAW_FILE
 
 # Spark escapes with a backslash by default, which would misread both doubled quotes and backslashes.
 DIALECT = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
@@ -46,7 +47,13 @@ def cell_schema(width: int) -> str:
     return ", ".join(f"{cell_name(ordinal)} string" for ordinal in range(width))
 
 
-def read_by_position(spark: SparkSession, path: str, width: int, strict: bool = True) -> DataFrame:
-    """One wide answers file as a raw table: its name, and its cells from ``c000`` onward."""
-    cells = read_csv(spark, literal_path(path), cell_schema(max(width, 1)), strict)
-    return cells.select(F.lit(path.rsplit("/", 1)[-1]).alias(RAW_FILE), "*")
+def read_by_position(reader: DataFrameReader, path: str, header: Sequence[str], *provenance: Column) -> DataFrame:
+    """Wide files under ``header`` as the ``provenance`` columns and then text from ``c000`` onward.
+
+    The columns are first read under their headers wherever those are usable as names, since Spark logs
+    every file whose header differs from its schema in full.
+    """
+    uses = Counter(text.lower() for text in header)
+    names = [text if text and uses[text.lower()] == 1 else cell_name(at) for at, text in enumerate(header)]
+    records = reader.csv(path, StructType([StructField(name, StringType()) for name in names])).select(*provenance, "*")
+    return records.toDF(*records.columns[: len(provenance)], *map(cell_name, range(len(header))))

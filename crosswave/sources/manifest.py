@@ -17,10 +17,13 @@ MANIFEST_SCHEMA = (
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """One row per entry of a JSON manifest, or of all manifests in a folder."""
+    """One row per entry of a JSON manifest, or of all manifests in a folder.
+
+    A document that is unreadable or lists nothing gives one row of nulls, so that it can't go unnoticed.
+    """
     require_path(spark, path, "manifest")
-    documents = spark.read.schema(DOCUMENT_SCHEMA).options(multiLine="true", mode="FAILFAST").json(path)
-    return documents.select(F.inline("datasets")).select(
+    documents = spark.read.schema(DOCUMENT_SCHEMA).option("multiLine", "true").json(path)
+    return documents.select(F.inline_outer("datasets")).select(
         F.col("file.name").alias("file_name"),
         RAW_EDITION,
         "edition",

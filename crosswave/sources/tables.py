@@ -12,5 +12,5 @@ def read_table(spark: SparkSession, name_or_path: str) -> DataFrame:
         require_path(spark, name_or_path, "table")
         return spark.read.parquet(name_or_path)
     if not spark.catalog.tableExists(name_or_path):
-        raise InputError(f"the catalog has no table {name_or_path}; for a relative path, write ./{name_or_path}")
+        raise InputError(f"the catalog has no table {name_or_path}; without a metastore, give a path with a slash")
     return spark.table(name_or_path)

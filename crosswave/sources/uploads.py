@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from crosswave.errors import GateError
 from crosswave.operators.uploads import FILE_BYTES, OBJECT_KEY, edition_files
 from crosswave.operators.wide import RawEditions
-from crosswave.questionnaire import EDITIONS, RAW_EDITION
+from crosswave.questionnaire import EDITIONS, RAW_EDITION, RAW_FILE
 from crosswave.runtime import collect_small, concurrently, small_table
-from crosswave.sources.csv_files import read_by_position, read_header
+from crosswave.sources.csv_files import csv_reader, literal_path, read_by_position, read_header
 from crosswave.storage import require_path
 
 HEADERS_SCHEMA = f"{RAW_EDITION} int, ordinal int, header_text string"
@@ -44,5 +44,9 @@ def read_edition_folder(spark: SparkSession, folder: str, editions: Sequence[int
 
     paths = {year: path for year, _, path in sorted(rows)}
     headers = concurrently(spark, lambda year: read_header(spark, paths[year]), paths)
-    tables = {year: read_by_position(spark, path, len(headers[year]), strict=False) for year, path in paths.items()}
-    return RawEditions(tables, headers_table(spark, headers))
+
+    def read_edition(year: int) -> DataFrame:
+        file_name = F.lit(paths[year].rsplit("/", 1)[-1]).alias(RAW_FILE)
+        return read_by_position(csv_reader(spark, strict=False), literal_path(paths[year]), headers[year], file_name)
+
+    return RawEditions({year: read_edition(year) for year in paths}, headers_table(spark, headers))

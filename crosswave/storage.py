@@ -21,6 +21,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and its absolute path."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or a folder is there."""
     file_system, path = _resolve(spark, location)

@@ -1,6 +1,7 @@
 """Sources, sinks and scratch space."""
 
 import json
+import os
 from datetime import datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +11,7 @@ import pytest
 from crosswave.errors import GateError, InputError
 from crosswave.operators.crosswalk import SHEET_COLUMNS
 from crosswave.runtime import small_table
-from crosswave.sinks.catalog import register_table
+from crosswave.sinks.catalog import register_table, save_table
 from crosswave.sinks.files import write_csv, write_parquet, write_sheet
 from crosswave.sinks.records import checked_run_id, write_metrics
 from crosswave.sinks.snapshots import SnapshotTable
@@ -20,7 +21,7 @@ from crosswave.sources.manifest import read_manifest
 from crosswave.sources.sheets import read_crosswalk, read_lists, read_rules
 from crosswave.sources.tables import read_table
 from crosswave.sources.uploads import read_edition_folder
-from crosswave.storage import exists, materialise, shared_folder, temporary_store
+from crosswave.storage import Store, exists, materialise, shared_folder, temporary_store
 from tests.support import bag, read_sheet_file, rows, table_rows, write_csv_file
 
 HARD_TEXTS = [" padded\t", 'a "b", c', '""', '"', "ends\\", "\\N", "a\nb", "a\r\nb", "\r"]
@@ -117,6 +118,9 @@ def test_a_folder_must_hold_one_file_per_edition(spark, tmp_path):
     assert rows(raw.tables[2023]) == bag([("Answers 2023-2024.CSV", "1", None), ("Answers 2023-2024.CSV", "2", "x")])
     assert rows(raw.headers) == bag([(2023, 0, "id"), (2023, 1, "a.b")])
 
+    write_csv_file(tmp_path / "2025-2026.csv", [[], []])
+    assert read_edition_folder(spark, str(tmp_path), [2025]).tables[2025].isEmpty()
+
     write_csv_file(tmp_path / "old" / "2023-2024.csv", [["id"]])
     with pytest.raises(GateError) as refusal:
         read_edition_folder(spark, str(tmp_path), [2023, 2024])
@@ -135,6 +139,12 @@ def test_registering_again_updates_schema_and_partitions(spark, store):
     assert spark.catalog.getTable(name).description == "it's \\ second"
 
 
+def test_a_relative_location_is_registered_where_its_files_are(spark, tmp_path, store):
+    relative = Store(os.path.relpath(tmp_path / "our output"), store.database)
+    save_table(small_table(spark, [(2023, "a")], YEARS), relative, "layer", "t", "", partition_by="ano_pesquisa")
+    assert rows(spark.table(store.table("layer_t"))) == bag([("a", 2023)])
+
+
 def test_a_managed_table_is_never_replaced(spark, store):
     details = {"location": store.path("t"), "schema": spark.range(1).schema, "description": ""}
     register_table(spark, store, "external", **details)
