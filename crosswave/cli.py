@@ -22,7 +22,7 @@ from crosswave.storage import Store, require_path
 from crosswave.streaming import bronze as bronze_stream
 from crosswave.streaming import respondents as respondent_stream
 from crosswave.streaming import submissions as submission_stream
-from crosswave.streaming.runner import arriving_files
+from crosswave.streaming.runner import arriving_files, await_all
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | dict | None]
@@ -146,7 +146,7 @@ def _stream_bronze(spark: SparkSession, args: Arguments) -> None:
 def _stream_respondents(spark: SparkSession, args: Arguments) -> None:
     """Keep one row per respondent current while responses arrive."""
     responses = _arriving_responses(spark, args)
-    respondent_stream.maintain_respondents(responses, _store(args), args.interval).awaitTermination()
+    await_all(respondent_stream.maintain_respondents(responses, _store(args), args.interval))
 
 
 def _stream_shares(spark: SparkSession, args: Arguments) -> None:

@@ -8,7 +8,7 @@ from crosswave.questionnaire import EDITION, OPEN_EDITION, RESPONSE_ID, ROW_NO,
 from crosswave.sources.dataset import Dataset
 from crosswave.storage import scratch_store
 from crosswave.streaming import bronze, respondents, submissions
-from crosswave.streaming.runner import arriving_files
+from crosswave.streaming.runner import arriving_files, await_all
 
 
 def _arriving_responses(data: Dataset) -> DataFrame:
@@ -27,7 +27,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_respondent_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the responses into the respondent table, and give each respondent's main answers."""
     data, store = Dataset(spark, data_dir), scratch_store(spark)
-    respondents.maintain_respondents(_arriving_responses(data), store).awaitTermination()
+    await_all(respondents.maintain_respondents(_arriving_responses(data), store))
     people = respondents.respondent_table(spark, store).read()
     return people.select(EDITION, RESPONSE_ID, ROW_NO, SENT_AT, *PROFILE_ANSWERS)
 

@@ -16,8 +16,8 @@ RECOMMENDED_SETTINGS = {
     ),
     # A job runs many plans over hundreds of columns; the default of 100 compiled classes thrashes.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The JVM never compiles a method above 8,000 bytes, which fused code over some fifty columns exceeds.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Fused code over all of a response's columns is one method, too large for the JVM to compile well.
+    "spark.sql.codegen.maxFields": "30",
     # Recording the Python call site of every expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -16,7 +16,6 @@ from crosswave.indicators.gold import diversity
 from crosswave.jobs.updates import upsert
 from crosswave.operators.respondents import KEY, first_responses, unkeyed
 from crosswave.questionnaire import EDITION, OPEN_EDITION, ROW_NO
-from crosswave.sinks.files import write_parquet
 from crosswave.sinks.snapshots import SnapshotTable
 from crosswave.storage import Store
 from crosswave.streaming.runner import start
@@ -32,16 +31,21 @@ def shares_table(spark: SparkSession, store: Store) -> SnapshotTable:
     return SnapshotTable(spark, store.path("live", "gender_by_level"))
 
 
-def absorb_batch(batch: DataFrame, batch_id: int, store: Store) -> None:
-    """Upsert a batch into the respondent table, and put its rows without a valid key in quarantine."""
-    quarantined = write_parquet(unkeyed(batch), store.path("live", "quarantine", f"batch={batch_id}"))
-    upsert(respondent_table(batch.sparkSession, store), first_responses(batch), lt, quarantined.count())
+def maintain_respondents(responses: DataFrame, store: Store, interval: str | None = None) -> list[StreamingQuery]:
+    """Upsert each batch into the respondent table, and append rows without a valid key to a quarantine.
 
+    These are two streams because each then filters as it scans. One stream with two outputs would build
+    every row of a batch twice.
+    """
+
+    def absorb(batch: DataFrame, _batch_id: int) -> None:
+        upsert(respondent_table(batch.sparkSession, store), first_responses(batch), lt)
 
-def maintain_respondents(responses: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Keep the respondent table current from a stream of responses."""
-    writer = responses.writeStream.foreachBatch(lambda batch, batch_id: absorb_batch(batch, batch_id, store))
-    return start(writer, store, "respondents", interval)
+    quarantine = unkeyed(responses).writeStream.format("parquet").option("path", store.path("live", "quarantine"))
+    return [
+        start(responses.writeStream.foreachBatch(absorb), store, "respondents", interval),
+        start(quarantine, store, "quarantine", interval),
+    ]
 
 
 def maintain_shares(

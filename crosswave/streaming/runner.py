@@ -1,5 +1,7 @@
 """Reading arriving files as a stream, and starting a stream that remembers its progress."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -31,3 +33,14 @@ def start(writer: DataStreamWriter, store: Store, name: str, interval: str | Non
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", store.path("progress", name)).trigger(**trigger).start()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    running = queries
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()

@@ -8,7 +8,7 @@ import pytest
 from crosswave.plans import streams_sql
 from crosswave.sources.dataset import Dataset
 from crosswave.streaming import bronze, respondents, submissions
-from crosswave.streaming.runner import arriving_files
+from crosswave.streaming.runner import arriving_files, await_all
 from tests.support import assert_matches_sql, bag, rows, table_rows
 
 
@@ -20,22 +20,23 @@ def inbox(tmp_path):
 
 def forget_last_commit(store):
     """Leave the progress as if the stream had died after writing its last batch but before recording that."""
-    [commits] = Path(store.path("progress")).glob("*/commits")
-    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
+    for commits in Path(store.path("progress")).glob("*/commits"):
+        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
 
 
 def deliver_with_a_crash(pieces, inbox, store, start):
     """Deliver the first piece, crash, and then deliver the others to a restarted stream."""
     pq.write_table(pieces[0], inbox / "0.parquet")
-    start().awaitTermination()
+    await_all(start())
     forget_last_commit(store)
     for number, piece in enumerate(pieces[1:], 1):
         pq.write_table(piece, inbox / f"{number}.parquet")
-    query = start()
-    query.awaitTermination()
-    assert [progress.batchId for progress in query.recentProgress] == list(range(len(pieces)))
+    queries = start()
+    await_all(queries)
+    for query in queries:
+        assert [progress.batchId for progress in query.recentProgress] == list(range(len(pieces)))
 
 
 def latest_first(data_dir):
@@ -52,7 +53,7 @@ def test_bronze_holds_every_record_exactly_once(spark, awkward_dir, inbox, store
     table = pq.read_table(f"{awkward_dir}/edition_2025.parquet")
     records = arriving_files(spark, str(inbox), bronze.record_schema(table.num_columns - 1), files_per_batch=1)
     pieces = [table.slice(60), table.slice(0, 30), table.slice(30, 30)]
-    deliver_with_a_crash(pieces, inbox, store, lambda: bronze.ingest(records, store, run_id="run"))
+    deliver_with_a_crash(pieces, inbox, store, lambda: [bronze.ingest(records, store, run_id="run")])
 
     ingested = bronze.read_ingested(spark, store)
     expected = [(*record.values(), 2025, "run") for record in table_rows(awkward_dir, "edition_2025")]
@@ -79,7 +80,7 @@ def test_the_respondent_table_takes_late_first_rows_and_quarantines_bad_keys(spa
 
 def test_shares_are_published_after_each_batch(spark, awkward_dir, inbox, store, rules):
     responses, pieces = responses_in(spark, inbox, awkward_dir), latest_first(awkward_dir)
-    deliver_with_a_crash(pieces, inbox, store, lambda: respondents.maintain_shares(responses, rules, store))
+    deliver_with_a_crash(pieces, inbox, store, lambda: [respondents.maintain_shares(responses, rules, store)])
 
     shares = respondents.shares_table(spark, store)
     assert shares.version.number == len(pieces) + 1
@@ -88,5 +89,5 @@ def test_shares_are_published_after_each_batch(spark, awkward_dir, inbox, store,
 
 def test_daily_counts_take_each_submission_once(spark, awkward_dir, inbox, store):
     responses, pieces = responses_in(spark, inbox, awkward_dir), latest_first(awkward_dir)
-    deliver_with_a_crash(pieces, inbox, store, lambda: submissions.count_submissions(responses, store))
+    deliver_with_a_crash(pieces, inbox, store, lambda: [submissions.count_submissions(responses, store)])
     assert_matches_sql(submissions.daily_table(spark, store).read(), streams_sql.STREAM_DAILY_SUBMISSIONS, awkward_dir)
