@@ -63,16 +63,21 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write a small UTF-8 file, replacing its content if it exists."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file, replacing its content if it exists."""
     file_system, path = _resolve(spark, location)
     stream = file_system.create(path, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small UTF-8 file, replacing its content if it exists."""
+    write_bytes(spark, location, text.encode())
+
+
 def commit_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file that appears whole or not at all, and never replaces another."""
     folder, name = location.rsplit("/", 1)
