@@ -1,0 +1,47 @@
+"""Files in formats of our own, written and read by tasks on any file system that Arrow knows."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from crosswave.errors import InputError
+from crosswave.storage import list_names, qualified
+
+BUFFER_BYTES = 1 << 20
+
+
+def new_folder(spark: SparkSession, folder: str) -> str:
+    """The full URI of an output folder. One that holds anything is refused, so nothing is ever overwritten."""
+    if list_names(spark, folder):
+        raise InputError(f"the output folder is not empty: {folder}")
+    return qualified(spark, folder)
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    scheme, path = uri.split(":", 1)
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe=':/@')}")
+
+
+@contextmanager
+def create_file(uri: str) -> Iterator[pa.NativeFile]:
+    """A file that appears only when it is complete. A repeated task replaces it with the same content."""
+    file_system, path = _locate(uri)
+    folder, name = path.rsplit("/", 1)
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES) as stream:
+        yield stream
+    file_system.move(draft, path)
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """A file for reading from any position."""
+    file_system, path = _locate(uri)
+    return file_system.open_input_file(path)
