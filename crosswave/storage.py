@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +53,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def new_folder(spark: SparkSession, folder: str) -> str:
+    """The full URI of an output folder. One that holds anything is refused, so nothing is ever overwritten."""
+    if list_names(spark, folder):
+        raise InputError(f"the output folder is not empty: {folder}")
+    return qualified(spark, folder)
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted names of the files and folders that match a glob pattern."""
+    file_system, path = _resolve(spark, pattern)
+    return sorted(status.getPath().getName() for status in file_system.globStatus(path) or [])
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _resolve(spark, location)
@@ -78,6 +91,17 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
     write_bytes(spark, location, text.encode())
 
 
+def join_files(spark: SparkSession, sources: Iterable[str], location: str, beginning: bytes = b"") -> None:
+    """Write a file from ``beginning`` and the bytes of other files, streamed one after the other."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, True)) as target:
+        target.write(bytearray(beginning))
+        for source in sources:
+            source_system, source_path = _resolve(spark, source)
+            with closing(source_system.open(source_path)) as stream:
+                stream.transferTo(target)
+
+
 def commit_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file that appears whole or not at all, and never replaces another."""
     folder, name = location.rsplit("/", 1)
