@@ -25,8 +25,7 @@ ENCODED_AT_ONCE_BYTES = 1 << 17
 
 # The bytes that begin a character which is certainly not white space: visible ASCII, and the lead bytes of UTF-8
 # other than those of the Unicode spaces.
-VISIBLE = np.zeros(256, bool)
-VISIBLE[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
+VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
 
 
 def read_tokenizer(spark: SparkSession, location: str | None = None) -> str:
@@ -56,6 +55,15 @@ def _keeps_words_apart(settings: dict) -> bool:
     )
 
 
+def _word_initials(settings: dict) -> np.ndarray:
+    """For each byte, whether a text may be cut before the space or line feed in front of it."""
+    initials = np.zeros(256, bool)
+    initials[VISIBLE_BYTES] = _keeps_words_apart(settings)
+    # An added token ends the text before it, whose white space then stays in one piece.
+    initials[[token["content"].encode()[0] for token in settings.get("added_tokens", [])]] = False
+    return initials
+
+
 class Encoder:
     """A tokenizer with a bounded memory of the words that it has encoded."""
 
@@ -65,7 +73,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _keeps_words_apart(json.loads(definition))
+        self._initials = _word_initials(json.loads(definition))
         self._forget()
 
     def _forget(self) -> None:
@@ -86,9 +94,8 @@ class Encoder:
         """The unsigned 32-bit ids of each text, followed by ``end_id``."""
         data, bounds = joined_bytes(texts)
         begins = np.zeros(len(data) + 1, bool)
-        if self._by_words:
-            begins[:-2] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & VISIBLE[data[1:]]
-            begins[bounds[1:] - 1] = False
+        begins[:-2] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & self._initials.take(data[1:])
+        begins[bounds[1:] - 1] = False
         begins[bounds] = True
         cuts = np.flatnonzero(begins)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
