@@ -16,8 +16,9 @@ class _Site:
 
     def __init__(self, random: Random, vocabulary: list[str]):
         self.random, self.vocabulary = random, vocabulary
-        self.naming = random.choice(["tags", "tags", "classes", "classes", "none"])
+        self.naming = random.choice(["tags", "classes", "none"])
         self.paragraph_tag = "div" if self.chance(0.15) else "p"
+        self.in_table = self.chance(0.3 if self.naming == "none" else 0.08)
         self.main_blocks = []
 
     def chance(self, probability: float) -> bool:
@@ -36,7 +37,7 @@ class _Site:
         return "".join(make() for make in makers if self.chance(probability))
 
     def part(self, tag: str, name: str, inside: str, always_named: bool = False) -> str:
-        if not always_named and (self.naming == "none" or self.chance(0.08)):
+        if not always_named and (self.naming == "none" or self.chance(0.04)):
             return f"<div>{inside}</div>"
         if self.naming == "tags" and tag not in ("div", "section") and self.chance(0.7):
             return f"<{tag}>{inside}</{tag}>"
@@ -116,10 +117,13 @@ class _Site:
         def row() -> str:
             return f"<tr>{self.several(lambda: self.main('td', self.words(1, 4)), 2, 3)}</tr>"
 
+        def item() -> str:
+            return self.main("li", self.words(1, 20), 0.3 * self.chance(0.2))
+
         makers = [
             lambda: self.main("h2", self.words(1, 8)) + self.paragraph(),
             lambda: f"<section>{self.main('h2', self.words(1, 8))}{self.several(self.paragraph, 1, 3)}</section>",
-            lambda: f"<ul>{self.several(lambda: self.main('li', self.words(1, 20), 0.3 * self.chance(0.2)), 2, 4)}</ul>",
+            lambda: f"<ul>{self.several(item, 2, 4)}</ul>",
             lambda: f"<blockquote>{self.paragraph()}</blockquote>",
             lambda: f"<figure><img>{self.main('figcaption', self.words(2, 14))}</figure>",
             lambda: f"<table>{self.several(row, 1, 2)}</table>",
@@ -136,28 +140,39 @@ class _Site:
             top += self.part("header", "entry-header", title) if self.chance(0.2) else title
         body = self.paragraph() + self.several(self.passage, 0, self.random.choice([0, 3, 9]))
         body = self.part("div", "entry-content", body) if self.chance(0.3) else body
-        return self.part("article", "post", top + body + self.some_of(0.15, self.insert))
+        return top + body + self.some_of(0.15, self.insert)
+
+    def main_column(self, headline: str, amount: float) -> str:
+        article = self.some_of(0.95, lambda: self.part("article", "post", self.article(headline)))
+        column = self.some_of(amount / 3, self.menu) + article + self.some_of(amount, self.teasers, self.comments)
+        return self.part("main", "content", column) if self.chance(0.6) else column
+
+    def bare_page(self) -> str:
+        """Text without an article element or a headline."""
+        text = self.main("span", self.prose()) if self.chance(0.3) else self.several(self.paragraph, 1, 4)
+        return self.some_of(0.3, self.menu) + text + self.some_of(0.3, lambda: f"<footer>{self.remark()}</footer>")
+
+    def frame(self, top: str, columns: list[str], bottom: str) -> str:
+        """The parts of a page in a layout table, or in some boxes."""
+        if self.in_table:
+            rows = ("".join(f"<td>{cell}</td>" for cell in row) for row in ([top], columns, [bottom]))
+            return f"<table><tr>{'<tr>'.join(rows)}</table>"
+        inner = self.random.choices(["{}", "<div>{}</div>", '<div class="has-sidebar">{}</div>'], [2, 2, 1])[0]
+        outer = self.random.choices(["{}", "<div>{}</div>", "<form><input>{}</form>"], [12, 6, 1])[0]
+        return outer.format(top + inner.format("".join(columns)) + bottom)
 
     def page(self) -> str:
-        headline = self.words(1, 12)
-        title = self.random.choice([headline, f"{headline} | {self.words(1, 2)}", self.words(0, 4)])
         if self.chance(0.06):
-            bare = self.main("span", self.prose()) if self.chance(0.3) else self.several(self.paragraph, 1, 4)
-            return self.some_of(0.3, self.menu) + bare + self.some_of(0.3, lambda: f"<footer>{self.remark()}</footer>")
-        amount = self.random.choice([0.1, 0.5, 0.5, 0.8])
-        middle = self.some_of(0.95, lambda: self.article(headline))
-        middle = self.some_of(amount / 3, self.menu) + middle + self.some_of(amount, self.teasers, self.comments)
-        middle = self.part("main", "content", middle) if self.chance(0.6) else middle
-        columns = [self.some_of(amount / 3, self.sidebar), middle, self.some_of(amount, self.sidebar)]
-        if self.chance(0.1):
-            middle = f"<table><tr>{''.join(f'<td>{column}</td>' for column in columns)}</tr></table>"
-        else:
-            frame = self.random.choice(["{}", "{}", "<div>{}</div>", "<div>{}</div>", '<div class="has-sidebar">{}</div>'])
-            middle = frame.format("".join(columns))
+            return self.bare_page()
+        headline, amount = self.words(1, 12), self.random.choice([0.1, 0.5, 0.5, 0.8])
+        title = self.random.choice([headline, f"{headline} | {self.words(1, 2)}", self.words(0, 4)])
+        unwrapped = self.chance(0.5 if self.in_table else 0.1 * (self.naming != "none"))
+        middle = self.article(headline) if unwrapped else self.main_column(headline, amount)
+        columns = [self.some_of(amount / 3, self.sidebar, self.menu), middle, self.some_of(amount, self.sidebar)]
         top = self.some_of(amount / 2, self.notice) + self.some_of(amount, self.header, self.menu, self.advert)
-        body = top + middle + self.some_of(amount / 3, self.advert, self.form, self.notice) + self.some_of(0.8, self.footer)
-        frame = self.random.choices(["{}", "<div>{}</div>", "<form><input>{}</form>"], [6, 3, 0.5])[0]
-        return f"<title>{title}</title>{frame.format(body)}"
+        bottom = self.some_of(amount / 3, self.advert, self.form, self.notice) + self.some_of(0.8, self.footer)
+        bottom = self.remark() if self.in_table and self.chance(0.4) else bottom
+        return f"<title>{title}</title>{self.frame(top, columns, bottom)}"
 
 
 def layout_examples(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:

@@ -118,7 +118,7 @@ class Outline(HTMLParser):
         self._open = [_Open("", 0, False, False)]
         self._places = defaultdict(list)
         self._pieces, self._link_chars, self._after_break = [], 0, False
-        self.feed(html.removeprefix("﻿"))
+        self.feed(html.removeprefix("\ufeff"))
         if self.rawdata.startswith("<") and len(self.rawdata) > 1:
             # The page ends inside a tag or a comment.
             self.rawdata = ""
@@ -138,8 +138,8 @@ class Outline(HTMLParser):
         if self._pieces:
             text = tidy("".join(self._pieces))
             if text and not text.isspace():
-                node = self._add(Kind.TEXT, Hint.NONE, len(text), min(self._link_chars, len(text)), text[-1] in ".!?。")
-                self.blocks[node] = text
+                link_chars = min(self._link_chars, len(text))
+                self.blocks[self._add(Kind.TEXT, Hint.NONE, len(text), link_chars, text[-1] in ".!?。")] = text
             self._pieces, self._link_chars = [], 0
         self._after_break = False
 

@@ -7,15 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswave.llm.batches import as_strings, chunks, ship_package
+from crosswave.llm.batches import as_strings, chunks
 from crosswave.llm.extraction.layouts import layout_examples
 from crosswave.llm.extraction.model import BLOCK_SEPARATOR, content_marginals, fit_weights
 from crosswave.llm.extraction.outline import Hint, Kind, Outline
 from crosswave.llm.frames import collect_sample
+from crosswave.tasks import ship_package
 
 SAMPLE_PAGES = 100
 SAMPLE_PAGE_BYTES = 256 << 10
-LAYOUT_PAGES = 600
+LAYOUT_PAGES = 800
 BATCH_BYTES = 1 << 20
 
 
@@ -75,6 +76,7 @@ def with_main_text(pages: DataFrame, model: np.ndarray) -> DataFrame:
     @F.arrow_udf("string")
     def main_text(html: pa.Array) -> pa.Array:
         batches = chunks([pa.record_batch({"html": html})], "html", BATCH_BYTES)
-        return pa.array([text for batch in batches for text in main_texts(model, as_strings(batch["html"]))], pa.string())
+        texts = [text for batch in batches for text in main_texts(model, as_strings(batch["html"]))]
+        return pa.array(texts, pa.string())
 
     return pages.withColumn("text", main_text(F.col("html").cast("string")))
