@@ -6,7 +6,6 @@ the two vectors. Tasks therefore return a link count and a class leader per vect
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +92,7 @@ def _not_met_before(vectors: np.ndarray, pairs: np.ndarray, hasher: Hasher, tabl
     return pairs
 
 
-def _compare_tile(hasher: Hasher, min_cosine: float, tile: pa.Table) -> pa.Table:
+def _compare_tile(tile: pa.Table, hasher: Hasher, min_cosine: float) -> pa.Table:
     """The links within one part of a shard, or between two of its parts."""
     table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
     nodes, copies, parts = (tile[name].to_numpy() for name in ("node", "copies", "part"))
@@ -111,7 +110,9 @@ def _compare_tile(hasher: Hasher, min_cosine: float, tile: pa.Table) -> pa.Table
     return pa.table({"node": nodes, "leader": classes.leaders(), "links": links}).filter(links > 0)
 
 
-def _links(nodes: DataFrame, hasher: Hasher, min_cosine: float, shards: int, capacity: int, scratch: Store):
+def _links(
+    nodes: DataFrame, hasher: Hasher, min_cosine: float, shards: int, capacity: int, scratch: Store
+) -> DataFrame:
     """Per tile and linked node: the ``leader`` of its class there, and its ``links`` to vectors first met there."""
     vectors = nodes.select("node", F.col(GROUP_ROWS).alias("copies"), "embedding", F.size("embedding").alias("length"))
     schema = ", ".join(f"{name} {kind}" for name, kind in [*vectors.dtypes, ("cells", "array<long>")])
@@ -123,8 +124,8 @@ def _links(nodes: DataFrame, hasher: Hasher, min_cosine: float, shards: int, cap
     tiles = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tiles = tiles.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
     groups = tiles.drop("parts", "other").groupBy(*shard, "low", "high")
-    compare = partial(_compare_tile, hasher, min_cosine)
-    return store(groups.applyInArrow(lambda tile: compare(tile), "node long, leader long, links long"), scratch)
+    found = "node long, leader long, links long"
+    return store(groups.applyInArrow(lambda tile: _compare_tile(tile, hasher, min_cosine), found), scratch)
 
 
 def embedding_classes(
@@ -148,7 +149,8 @@ def embedding_classes(
     usable = rows.where(F.col("digest").isNotNull())
     with temporary_store(embeddings.sparkSession) as scratch:
         nodes = store(summarise(usable, "digest", "embedding", node=F.min("vec_id")), scratch)
-        count, shortest, longest = nodes.agg(F.count("*"), F.min(F.size("embedding")), F.max(F.size("embedding"))).first()
+        length = F.size("embedding")
+        count, shortest, longest = nodes.agg(F.count("*"), F.min(length), F.max(length)).first()
         lengths = shortest or 1, longest or 1
         capacity = max(1, min(part_vectors, PART_COMPONENTS // lengths[1]))
         shards = 4 * count // capacity + 1

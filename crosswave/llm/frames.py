@@ -50,8 +50,8 @@ def identified(rows: DataFrame, id_column: str = "doc_id", content: str = "text"
     named = rows.where(F.col(id_column).isNotNull())
     if named.groupBy(id_column).count().where("count > 1").isEmpty():
         return named
-    place = spare_name(rows, "place")
-    return top_per_group(named, [id_column], [F.asc_nulls_last(content), F.to_json(F.struct("*"))], 1, place).drop(place)
+    place, order = spare_name(rows, "place"), [F.asc_nulls_last(content), F.to_json(F.struct("*"))]
+    return top_per_group(named, [id_column], order, 1, place).drop(place)
 
 
 def document_texts(docs: DataFrame) -> DataFrame:

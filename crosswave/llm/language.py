@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosswave.llm.batches import Batches, as_strings, chunks, map_batches, run_starts, ship_package
+from crosswave.llm.batches import Batches, as_strings, chunks, map_batches, run_starts
 from crosswave.llm.frames import spare_name
 from crosswave.runtime import collect_small
+from crosswave.tasks import ship_package
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"

@@ -153,7 +153,8 @@ def _distinct_segments(texts: DataFrame, candidates: DataFrame, anchoring: _Anch
     content = F.substring("text", start + 1, windows + anchoring.length - 1).alias("content")
     segments = wanted.withColumn("segment", F.explode("segments")).select("doc_id", "segment", content)
     anchor = F.xxhash64(F.substring("content", offset + 1, anchoring.anchor_bytes))
-    return _in_first_document(segments, "content").select("doc_id", start.alias("start"), "content", anchor.alias("anchor"))
+    distinct = _in_first_document(segments, "content")
+    return distinct.select("doc_id", start.alias("start"), "content", anchor.alias("anchor"))
 
 
 def _sharded(segments: DataFrame, length: int, crowded_bytes: int, scratch: Store) -> DataFrame:

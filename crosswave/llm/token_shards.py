@@ -27,11 +27,20 @@ from tokenizers import Tokenizer
 from crosswave.errors import InputError
 from crosswave.llm.batches import CHUNK_BYTES, Batches, chunks, map_batches, records
 from crosswave.llm.feistel import Permutation
-from crosswave.llm.files import create_file, new_folder, open_file
 from crosswave.llm.frames import document_texts, store, write_table
 from crosswave.llm.tokenising import encoder, read_tokenizer
 from crosswave.runtime import broadcast_if_small
-from crosswave.storage import Store, commit_text, join_path, qualified, read_text, require_path, temporary_store
+from crosswave.storage import (
+    Store,
+    commit_text,
+    join_path,
+    new_folder,
+    qualified,
+    read_text,
+    require_path,
+    temporary_store,
+)
+from crosswave.tasks import create_file, open_file
 
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 8192

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from crosswave.errors import InputError
 from crosswave.llm.batches import CHUNK_BYTES, Batches, map_batches, records
-from crosswave.llm.files import create_file, new_folder, open_file
 from crosswave.llm.frames import GROUP_ROWS, attach, collect_sample, identified, store, summarise, write_table
-from crosswave.storage import Store, join_path, qualified, require_path, temporary_store
+from crosswave.storage import Store, join_path, new_folder, qualified, require_path, temporary_store
+from crosswave.tasks import create_file, open_file
 
 # The frame that holds a dictionary: its magic number, then the dictionary's size.
 DICTIONARY_MAGIC = 0x184D2A5D
