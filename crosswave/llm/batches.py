@@ -51,7 +51,7 @@ def as_bytes(texts: pa.Array) -> pa.Array:
 
 def as_strings(texts: pa.Array) -> list[str]:
     """Texts as Python strings, with nulls empty and malformed bytes replaced."""
-    return [text.decode(errors="replace") for text in as_bytes(texts).to_pylist()]
+    return [text.decode(errors="replace") for text in as_bytes(texts).to_numpy(zero_copy_only=False)]
 
 
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

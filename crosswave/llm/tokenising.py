@@ -1,16 +1,19 @@
 """Token ids of whole documents from a ``tokenizers`` file.
 
-A byte-level BPE tokenizer never merges across the white space before a word. Texts are cut there, and each worker
-encodes a distinct word only once, which gives the same ids several times faster. Any other tokenizer gets whole texts.
+A byte-level BPE tokenizer never merges across the white space before a word, or the comma or full stop after it. Texts
+are cut there, and each worker encodes a distinct word only once, which gives the same ids several times faster. Any
+other tokenizer gets whole texts.
 """
 
 import json
 import os
+import re
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -20,12 +23,14 @@ from crosswave.storage import read_text, require_path
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENIZER_BYTES = 64 << 20
-REMEMBERED_BYTES = 32 << 20
+REMEMBERED_BYTES = 48 << 20
 ENCODED_AT_ONCE_BYTES = 1 << 17
+JOINED_WORDS = 128
 
 # The bytes that begin a character which is certainly not white space: visible ASCII, and the lead bytes of UTF-8
 # other than those of the Unicode spaces.
 VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
+IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
 
 def read_tokenizer(spark: SparkSession, location: str | None = None) -> str:
@@ -49,19 +54,14 @@ def _keeps_words_apart(settings: dict) -> bool:
         and splitter.get("use_regex", True)
         and not (splitter.get("add_prefix_space") or settings.get("normalizer") or settings["model"].get("dropout"))
         and not any(
-            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+            token["lstrip"] or token["rstrip"] or re.search(r"[\s,.]", token["content"])
             for token in settings.get("added_tokens", [])
         )
     )
 
 
-def _word_initials(settings: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut before the space or line feed in front of it."""
-    initials = np.zeros(256, bool)
-    initials[VISIBLE_BYTES] = _keeps_words_apart(settings)
-    # An added token ends the text before it, whose white space then stays in one piece.
-    initials[[token["content"].encode()[0] for token in settings.get("added_tokens", [])]] = False
-    return initials
+def _slices(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
 
 
 class Encoder:
@@ -73,34 +73,71 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._initials = _word_initials(json.loads(definition))
+        settings, vocabulary = json.loads(definition), self._tokenizer.get_vocab()
+        self._by_words = _keeps_words_apart(settings)
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        # An added token ends the text before it, whose white space then stays in one piece.
+        added_initials = [token["content"].encode()[0] for token in settings.get("added_tokens", [])]
+        self._begins_word = np.isin(np.arange(256), np.setdiff1d(VISIBLE_BYTES, added_initials))
         self._forget()
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
 
+    def _safe_cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each position in some texts, whether the bytes around it show that no token spans it."""
+        safe = np.zeros(len(data) + 1, bool)
+        gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+        safe[gaps], safe[marks] = self._begins_word[data[gaps + 1]], IS_ALPHANUMERIC[data[marks - 1]]
+        safe[bounds[1:] - 1] = False
+        return safe
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        lists = [self._ids[:0]]
+        for chunk in chunks([pa.record_batch({"text": texts})], "text", ENCODED_AT_ONCE_BYTES):
+            encodings = self._tokenizer.encode_batch_fast(as_strings(chunk["text"]), add_special_tokens=False)
+            lists.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
+        return pa.concat_arrays(lists)
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        """The same for words, which take half the time when they are joined, and parted by their tokens' lengths."""
+        data, bounds = joined_bytes(words)
+        breaks = ~self._safe_cuts(data, bounds)[bounds]
+        breaks[::JOINED_WORDS] = breaks[-1] = True
+        ids = self._encode_each(_slices(data, bounds[breaks])).flatten()
+        sizes = self._token_bytes[ids.to_numpy()]
+        if sizes.sum() != len(data):
+            # Malformed bytes have been replaced, so the lengths say nothing.
+            return self._encode_each(words)
+        return pa.LargeListArray.from_arrays(np.searchsorted(np.cumsum(sizes), bounds, "right"), ids)
+
     def _look_up(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
             self._forget()
-        known, lists = len(self._words), [self._ids]
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        for new in chunks([pa.record_batch({"word": coded.dictionary[known:]})], "word", ENCODED_AT_ONCE_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(as_strings(new["word"]), add_special_tokens=False)
-            lists.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        self._words, self._ids = coded.dictionary, pa.concat_arrays(lists)
-        return self._ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        wanted_as = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        if len(new := coded.dictionary.filter(places < 0)):
+            places[places < 0] = len(self._words) + np.arange(len(new))
+            self._ids = pa.concat_arrays([self._ids, self._encode_joined(new)])
+            self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(places).take(coded.indices)
 
     def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
         """The unsigned 32-bit ids of each text, followed by ``end_id``."""
-        data, bounds = joined_bytes(texts)
-        begins = np.zeros(len(data) + 1, bool)
-        begins[:-2] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & self._initials.take(data[1:])
-        begins[bounds[1:] - 1] = False
-        begins[bounds] = True
-        cuts = np.flatnonzero(begins)
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        lists = self._look_up(words)
-        ends = lists.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:])]
+        if self._by_words:
+            data, bounds = joined_bytes(texts)
+            is_cut = self._safe_cuts(data, bounds)
+            is_cut[bounds] = True
+            cuts = np.flatnonzero(is_cut)
+            lists = self._look_up(_slices(data, cuts))
+            ends = lists.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:])]
+        else:
+            lists = self._encode_each(texts)
+            ends = lists.offsets.to_numpy()[1:]
         ids = np.insert(lists.flatten().to_numpy(), ends, end_id)
         return np.split(ids, ends[:-1] + np.arange(1, len(ends)))
 

@@ -11,7 +11,7 @@ from crosswave.llm.tokenising import Encoder, encoder, read_tokenizer
 from tests.llm.brute_force import token_ids, tokenizer
 
 DEFINITION = tokenizer().to_str()
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000", *"aé7'.中ア😀", "  ", " the", "'s", "\n\n", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000", *"aé7'.,中ア😀", "  ", " the", "'s", "\n\n", "<|endoftext|>"]
 
 
 @settings(deadline=None, max_examples=300, database=None)
@@ -27,6 +27,12 @@ def test_a_full_memory_is_forgotten_without_harm(monkeypatch):
         assert encoder(DEFINITION).encode(pa.array([text]), 7)[0].tolist() == token_ids(text, 7)
 
 
+def test_malformed_bytes_read_as_replacement_characters():
+    # Deliberately corrupted text.
+    [ids] = Encoder(DEFINITION).encode(pa.array([b"one \xff two\xc3 three"]).view(pa.string()), 1)
+    assert ids.tolist() == token_ids("one \ufffd two\ufffd three", 1)
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts():
     other, text = tokenizer("word_bpe_49k.json"), "Two  WORDS\nand more"
     [ids] = Encoder(other.to_str()).encode(pa.array([text]), 0)
