@@ -20,7 +20,8 @@ def expected_classes(texts):
 
 
 def found_classes(frame):
-    return {key: (value % 2**64, leader) for key, (value, leader) in by_id(frame, "fingerprint", "component_id").items()}
+    found = by_id(frame, "fingerprint", "component_id")
+    return {doc_id: (value % 2**64, leader) for doc_id, (value, leader) in found.items()}
 
 
 def test_the_query_matches_brute_force(spark, larger_dir):
@@ -69,7 +70,7 @@ def test_a_search_skips_most_of_a_tree(monkeypatch):
     values = np.random.default_rng(0).integers(-(2**63), 2**63, 5000)
     forest, compared = Forest.build(np.arange(5000), values, np.zeros(5000, int)), []
     distances = bk_trees._distances
-    monkeypatch.setattr(bk_trees, "_distances", lambda left, right: compared.append(len(left)) or distances(left, right))
+    monkeypatch.setattr(bk_trees, "_distances", lambda *pairs: compared.append(len(pairs[0])) or distances(*pairs))
     assert sum(len(probes) for probes, _ in forest.search(values[:50], np.zeros(50, int), 4)) == 50
     assert sum(compared) < 50 * 5000 / 4
 
