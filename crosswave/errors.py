@@ -11,6 +11,10 @@ class InputError(CrosswaveError):
     """An input or a setting is missing, or doesn't have the expected shape."""
 
 
+class FitError(CrosswaveError):
+    """A model didn't converge, so its figures would be arbitrary."""
+
+
 class GateError(CrosswaveError):
     """A quality gate refused the data. ``problems`` holds every reason, not only the first."""
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
+from crosswave.errors import FitError
 from crosswave.functions.rules import CategoryLists, RuleBook
 from crosswave.models.contingency import listed_counts
 from crosswave.questionnaire import COUNT
@@ -15,6 +16,8 @@ FIRST_HIGH_BAND = 5
 
 MAX_STEPS = 100
 TOLERANCE = 1e-10
+# Near the minimum, a good step changes the loss by less than its rounding error.
+ROUNDING = 1e-14
 
 
 def _fit(design: np.ndarray, outcome: np.ndarray, people: np.ndarray, penalty: float) -> np.ndarray:
@@ -31,13 +34,13 @@ def _fit(design: np.ndarray, outcome: np.ndarray, people: np.ndarray, penalty: f
         chance = np.exp(-np.logaddexp(0, -design @ beta))
         gradient = design.T @ (share * (chance - outcome)) + 2 * ridge * beta
         if np.abs(gradient).max() < TOLERANCE:
-            break
+            return beta
         curvature = (design.T * (share * chance * (1 - chance))) @ design + np.diag(2 * ridge)
         step = np.linalg.lstsq(curvature, gradient, rcond=None)[0]
-        while loss(beta - step) > loss(beta):
+        while loss(beta - step) > loss(beta) + ROUNDING:
             step /= 2
         beta = beta - step
-    return beta
+    raise FitError(f"the pay model didn't converge in {MAX_STEPS} steps")
 
 
 def high_pay_model(

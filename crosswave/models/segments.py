@@ -11,13 +11,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosswave.errors import FitError
 from crosswave.operators.counting import tally
 from crosswave.questionnaire import EDITION, RESPONSE_ID, TOOL_FLAGS
 from crosswave.runtime import collect_small, small_table
 from crosswave.storage import materialise
 
 STARTS = 10
-MAX_STEPS = 100
+MAX_STEPS = 1000
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -41,9 +42,9 @@ def _cluster(points: np.ndarray, weights: np.ndarray, size: int, seed: int) -> t
     for _ in range(MAX_STEPS):
         nearest = _squared_distances(points, _means(points, weights, segment, size)).argmin(axis=1)
         if (nearest == segment).all() or len(np.unique(nearest)) < size:
-            break
+            return segment, ((points - _means(points, weights, segment, size)[segment]) ** 2).sum(axis=1)
         segment = nearest
-    return segment, ((points - _means(points, weights, segment, size)[segment]) ** 2).sum(axis=1)
+    raise FitError(f"the segments didn't settle in {MAX_STEPS} steps")
 
 
 def _segment_patterns(counts: Sequence[tuple[int, int]], tools: int, size: int) -> list[tuple[int, int, float]]:

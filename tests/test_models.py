@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from crosswave.errors import FitError
+from crosswave.models import pay_gap, segments
 from crosswave.models.segments import tool_segments
 from crosswave.models.seniority import estimate_levels
 from crosswave.plans import models
@@ -155,7 +157,19 @@ def test_the_level_model_beats_guessing_on_held_out_people(spark, request, lists
     assert bag(row[:4] for row in result) == bag(expected)
     assert {row.predicted_level for row in result} <= set(lists["nivel"])
     assert (right - guessed) / len(tests) >= 0.2
-    assert ("Todos", len(tests), right) in rows(models.level_model_accuracy(spark, data_dir).drop("accuracy"))
+    marks = defaultdict(list)
+    for row in tests:
+        for level in (row.actual_level, "Todos"):
+            marks[level].append(row.predicted_level == row.actual_level)
+    accuracies = [(level, len(own), sum(own), 100 * sum(own) / len(own)) for level, own in marks.items()]
+    assert rows(models.level_model_accuracy(spark, data_dir)) == bag(accuracies)
+
+
+@pytest.mark.parametrize(("module", "query"), [(pay_gap, models.pay_gap_model), (segments, models.respondent_segments)])
+def test_a_fit_that_does_not_converge_says_so(spark, sample_dir, monkeypatch, module, query):
+    monkeypatch.setattr(module, "MAX_STEPS", 1)
+    with pytest.raises(FitError, match="in 1 steps"):
+        query(spark, sample_dir)
 
 
 def test_the_level_model_never_sees_held_out_labels(spark, sample_dir, rules, lists):
