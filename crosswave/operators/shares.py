@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 
 from crosswave.functions.expressions import text_array
 from crosswave.functions.numbers import percent
+from crosswave.operators.skew import SALTS
 from crosswave.questionnaire import BASE, COUNT, PERCENT
 
 
 def with_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each row the columns of its group's row in ``values``. A null in ``by`` is a group like any other.
 
-    There is no broadcast hint: Spark broadcasts ``values`` if it measures small, and otherwise shuffles.
+    The groups are few, like editions, and may be huge. So ``values`` is copied to every salt and the rows are spread
+    over those. There is no broadcast hint: Spark broadcasts ``values`` if it measures small, and otherwise shuffles.
     """
     if not by:
         return rows.withColumns({name: values.select(name).scalar() for name in values.columns})
     aliases = {name: f"_group_{name}" for name in by}
+    copies = values.withColumnsRenamed(aliases).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     same_group = [F.equal_null(name, alias) for name, alias in aliases.items()]
-    return rows.join(values.withColumnsRenamed(aliases), same_group, "left").drop(*aliases.values())
+    same_salt = F.pmod(F.hash(*rows.columns), F.lit(SALTS)) == F.col("_salt")
+    return rows.join(copies, [*same_group, same_salt], "left").drop(*aliases.values(), "_salt")
 
 
 def totals(cells: DataFrame, by: Sequence[str], name: str = BASE) -> DataFrame:

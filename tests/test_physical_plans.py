@@ -1,8 +1,10 @@
 """The properties of the physical plans that large and skewed data depends on."""
 
 import re
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from crosswave.plans.index import named_queries
 from crosswave.sinks.files import write_parquet
@@ -34,6 +36,25 @@ def test_counts_and_their_bases_come_from_one_scan(spark, sample_dir, many_parti
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "group"),
+    [
+        ("gold_profile", ["ano_pesquisa"]),
+        ("gold_technologies", ["ano_pesquisa", "tipo_tecnologia"]),
+        ("answer_frequencies", ["ano_pesquisa", "codigo"]),
+        ("technology_pairs", ["ano_pesquisa"]),
+    ],
+)
+def test_cells_get_their_total_without_meeting_in_one_task(spark, sample_dir, many_partitions, name, group):
+    cells = named_queries()[name](spark, sample_dir).withColumn("task", F.spark_partition_id())
+    assert "Broadcast" not in final_plan(cells)
+    tasks = defaultdict(list)
+    for cell in cells.collect():
+        tasks[tuple(cell[column] for column in group)].append(cell.task)
+    largest = max(tasks.values(), key=len)
+    assert max(Counter(largest).values()) < len(largest) / 3
+
+
 def test_only_the_answers_in_use_are_read(spark, sample_dir):
     [columns] = scanned_columns(plan_of(spark, sample_dir, "gender_by_level"))
     assert columns == {"row_no", "ano_pesquisa", "id_resposta", "genero", "nivel"}
