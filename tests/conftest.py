@@ -24,14 +24,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", returncode=2)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
