@@ -10,14 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswave.errors import CrosswaveError, GateError
-from crosswave.jobs import bronze, charts, consolidation, gold, medallion, release, report, silver, updates
+from crosswave.jobs import (
+    bronze,
+    charts,
+    consolidation,
+    gold,
+    landing,
+    medallion,
+    release,
+    report,
+    selection,
+    silver,
+    updates,
+)
 from crosswave.plans.index import named_queries
 from crosswave.questionnaire import OPEN_EDITION
 from crosswave.session import build_session
 from crosswave.sinks.files import write_parquet
-from crosswave.sinks.snapshots import SnapshotTable
+from crosswave.sinks.gold import read_gold_table
+from crosswave.sinks.respondents import RespondentTable
+from crosswave.sources.csv_files import read_header
 from crosswave.sources.sheets import read_crosswalk, read_lists, read_rules
 from crosswave.sources.tables import read_table
+from crosswave.sources.uploads import read_uploads
 from crosswave.storage import Store, require_path
 from crosswave.streaming import bronze as bronze_stream
 from crosswave.streaming import respondents as respondent_stream
@@ -30,6 +45,8 @@ Command = Callable[[SparkSession, Arguments], DataFrame | dict | None]
 SHOWN_ROWS = 50
 
 OPTIONS = {
+    "uploads": {"required": True, "help": "folder into which files are uploaded by hand"},
+    "headers": {"required": True, "help": "table of each edition's known headers: survey_year and header_text"},
     "landing": {"required": True, "help": "folder of deliveries, laid out as survey_year=YEAR/NAME"},
     "manifest": {"required": True, "help": "JSON manifest, or a folder of them"},
     "source": {"required": True, "help": "output of the bronze job, or a folder with one CSV file per edition"},
@@ -37,8 +54,9 @@ OPTIONS = {
     "responses": {"required": True, "help": "response table: a catalog name, or the path of Parquet files"},
     "export": {"required": True, "help": "CSV export of the response table"},
     "inbox": {"required": True, "help": "folder in which Parquet files arrive"},
-    "table": {"required": True, "help": "folder of the stored table"},
-    "width": {"required": True, "type": int, "help": "number of cells per record"},
+    "table": {"required": True, "help": "folder of the stored table; refresh also takes a catalog name"},
+    "dictionary": {"help": "silver's data dictionary, which tells the editions that asked each question"},
+    "header": {"required": True, "help": "CSV file whose first record is the header of the arriving records"},
     "output": {"required": True, "help": "folder below which the job writes"},
     "database": {"default": "default", "help": "catalog database for the job's tables"},
     "rules": {"required": True, "help": "keyword rules as a .csv sheet or Parquet"},
@@ -61,6 +79,14 @@ def _require_all(outcome: DataFrame, passed: str, summary: str) -> DataFrame:
     return outcome
 
 
+def _land(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Land the sound uploaded answer files, and write the manifest that bronze checks them against."""
+    require_path(spark, args.uploads, "upload area")
+    uploads, headers = read_uploads(spark, args.uploads), read_table(spark, args.headers)
+    files = landing.land_uploads(uploads, headers, args.landing, args.manifest, _store(args))
+    return _require_all(files, "status = 'landed'", "these uploads were not landed")
+
+
 def _bronze(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the landing files that agree with the manifest into bronze."""
     files = bronze.run_bronze(spark, args.landing, args.manifest, _store(args), args.run_id)
@@ -82,13 +108,14 @@ def _consolidate(spark: SparkSession, args: Arguments) -> dict:
 
 
 def _gold(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Build the gold tables from a response table."""
-    return gold.run_gold(spark, args.responses, read_rules(spark, args.rules), _store(args))
+    """Build the gold tables from a response table, and release them if all pass their gate."""
+    return gold.run_gold(spark, args.responses, read_rules(spark, args.rules), _store(args), args.run_id)
 
 
 def _charts(spark: SparkSession, args: Arguments) -> DataFrame:
     """Roll the stored gold tables up into the series of the chart report."""
-    return charts.run_charts(spark, _store(args))
+    series, _ = charts.run_charts(spark, _store(args))
+    return series
 
 
 def _run(spark: SparkSession, args: Arguments) -> dict:
@@ -106,7 +133,7 @@ def _report(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _select(spark: SparkSession, args: Arguments) -> None:
     """Publish the columns that analysts receive as CSV."""
-    release.publish_selection(spark, args.responses, _store(args))
+    selection.publish_selection(spark, args.responses, _store(args), args.dictionary)
 
 
 def _release(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -117,7 +144,7 @@ def _release(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
     """Account for every row of a response table by the stored gold summary."""
-    summary = gold.read_gold_table(spark, _store(args), "summary")
+    summary = read_gold_table(spark, _store(args), "summary")
     evidence = release.reconcile(read_table(spark, args.responses), summary, _store(args))
     return _require_all(evidence, "reconciled", "silver and gold disagree")
 
@@ -129,7 +156,19 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _merge(spark: SparkSession, args: Arguments) -> dict:
     """Merge a delivery of responses into a stored respondent table."""
-    return vars(updates.merge_delivery(SnapshotTable(spark, args.table), read_table(spark, args.responses)))
+    return vars(updates.merge_delivery(RespondentTable(spark, args.table), read_table(spark, args.responses)))
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the changed editions of a merged or live table into few files, while nothing else writes to it."""
+    require_path(spark, args.table, "stored table")
+    RespondentTable(spark, args.table).compact()
+
+
+def _expired(spark: SparkSession, args: Arguments) -> dict:
+    """List the folders of a merged or live table that only its earlier versions need."""
+    require_path(spark, args.table, "stored table")
+    return {"unused_folders": RespondentTable(spark, args.table).unused_folders()}
 
 
 def _arriving_responses(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -139,8 +178,10 @@ def _arriving_responses(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _stream_bronze(spark: SparkSession, args: Arguments) -> None:
     """Append an edition's arriving records to bronze."""
-    records = arriving_files(spark, args.inbox, bronze_stream.record_schema(args.width))
-    bronze_stream.ingest(records, _store(args), args.edition, args.run_id, args.interval).awaitTermination()
+    require_path(spark, args.header, "header")
+    header = read_header(spark, args.header)
+    records = arriving_files(spark, args.inbox, bronze_stream.record_schema(len(header)))
+    bronze_stream.ingest(records, _store(args), args.edition, args.run_id, args.interval, header).awaitTermination()
 
 
 def _stream_respondents(spark: SparkSession, args: Arguments) -> None:
@@ -169,18 +210,21 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 
 COMMANDS: dict[str, tuple[Command, str]] = {
     "run": (_run, "landing manifest crosswalk rules output database run-id"),
+    "land": (_land, "uploads headers landing manifest output database"),
     "bronze": (_bronze, "landing manifest output database run-id"),
     "silver": (_silver, "source crosswalk rules output database run-id"),
     "consolidate": (_consolidate, "source crosswalk output database run-id"),
-    "gold": (_gold, "responses rules output database"),
+    "gold": (_gold, "responses rules output database run-id"),
     "charts": (_charts, "output database"),
     "report": (_report, "export rules lists output database only run-id"),
-    "select": (_select, "responses output database"),
+    "select": (_select, "responses dictionary output database"),
     "release": (_release, "responses output database"),
     "reconcile": (_reconcile, "responses output database"),
     "refresh": (_refresh, "table responses edition"),
     "merge": (_merge, "table responses"),
-    "stream-bronze": (_stream_bronze, "inbox width edition output database run-id interval"),
+    "compact": (_compact, "table"),
+    "expired": (_expired, "table"),
+    "stream-bronze": (_stream_bronze, "inbox header edition output database run-id interval"),
     "stream-respondents": (_stream_respondents, "inbox output database interval"),
     "stream-shares": (_stream_shares, "inbox rules edition output database interval"),
     "stream-daily": (_stream_daily, "inbox output database interval"),

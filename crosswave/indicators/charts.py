@@ -10,8 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswave.functions.numbers import read_count
+from crosswave.functions.numbers import edition_label, read_count
+from crosswave.indicators.coverage import GOLD_TABLE
 from crosswave.indicators.gold import AI_PRIORITY_TYPE
+from crosswave.indicators.technologies import TYPE
 from crosswave.operators.columns import ensure_columns, stack
 from crosswave.operators.ranking import PLACE, commonest
 from crosswave.operators.rollups import (
@@ -21,13 +23,15 @@ from crosswave.operators.rollups import (
     displayed_percent,
     without_needless_fallback,
 )
-from crosswave.questionnaire import COUNT, EDITION, NOT_INFORMED
+from crosswave.questionnaire import COUNT, EDITION, NOT_INFORMED, TECHNOLOGY_ANSWERS
+from crosswave.runtime import collect_small, small_table
 
 
 class Series(NamedTuple):
     """The ``limit`` largest sums of a gold table by ``dimensions``, per value of ``within`` if that is set.
 
     ``where`` is a column and the value it must have. A ``fallback`` is shown if its chart is otherwise empty.
+    Where a person can give ``several`` answers, the sums don't tell how many people are behind them.
     """
 
     chart: int
@@ -37,6 +41,7 @@ class Series(NamedTuple):
     within: str | None = None
     where: tuple[str, str] | None = None
     fallback: bool = False
+    several: bool = False
 
 
 SERIES = (
@@ -44,15 +49,16 @@ SERIES = (
     Series(3, "pay", ("nivel_amigavel", "faixa_salarial_amigavel"), 3),
     Series(4, "diversity", ("genero_amigavel",), 6),
     Series(5, "work_model", ("modelo_trabalho_amigavel",), 6),
-    Series(6, "technologies", ("tipo_tecnologia", "tecnologia"), 3, within="tipo_tecnologia"),
+    Series(6, "technologies", ("tipo_tecnologia", "tecnologia"), 3, within="tipo_tecnologia", several=True),
     Series(7, "ai", ("categoria",), 6, where=("tipo_indicador", AI_PRIORITY_TYPE)),
-    Series(7, "ai", ("tipo_indicador", "categoria"), 6, fallback=True),
+    Series(7, "ai", ("tipo_indicador", "categoria"), 6, fallback=True, several=True),
     Series(8, "profile", ("regiao_amigavel",), 3),
-    Series(9, "ai_barriers", ("motivo",), 3),
+    Series(9, "ai_barriers", ("motivo",), 3, several=True),
 )
 
 # The charts that are drawn as rings, whose slices share 100% among them.
 RING_CHARTS = (4, 5, 7)
+NO_FILTER = "none"
 
 
 def _readable(table: DataFrame) -> DataFrame:
@@ -116,3 +122,37 @@ def headline_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.max_by(VALUE, EDITION).alias("newest_respondents"),
         F.coalesce(F.sum(VALUE), F.lit(0)).alias("all_respondents"),
     )
+
+
+def _valid_people(tables: Mapping[str, DataFrame], coverage: DataFrame, series: Series) -> DataFrame:
+    """Counts that add up to the people with a valid answer, per edition and filter of a series."""
+    if series.several:
+        rows = coverage.where(F.col(GOLD_TABLE) == f"gold_{series.table}").withColumnRenamed("valid_n", COUNT)
+        chart_filter = F.coalesce(TYPE, F.lit(NO_FILTER))
+    else:
+        rows = _readable(ensure_columns(tables[series.table], series.dimensions))
+        rows = rows.where(F.forall(F.array(*series.dimensions), lambda label: label != NOT_INFORMED))
+        chart_filter = F.lit(series.where[1] if series.where else NO_FILTER)
+        if series.where and series.where[0] in rows.columns:
+            rows = rows.where(F.col(series.where[0]) == chart_filter)
+    return rows.select(EDITION, F.lit(series.chart).alias("chart"), chart_filter.alias("chart_filter"), COUNT)
+
+
+def chart_sources(tables: Mapping[str, DataFrame], coverage: DataFrame) -> DataFrame:
+    """For each chart, edition shown and filter: the source table, the period, and the respondents and valid ones."""
+    sizes = dict(collect_small(_edition_sizes(tables), "the editions"))
+    lines = [(1, year, NO_FILTER, "gold_summary", size, size) for year, size in sizes.items()]
+    if sizes:
+        newest = max(sizes)
+        people = stack(_valid_people(tables, coverage, series) for series in SERIES).where(F.col(EDITION) == newest)
+        valid = {row[:2]: row[2] for row in collect_small(people.groupBy("chart", "chart_filter").sum(COUNT), "charts")}
+        filtered = {series.chart for series in SERIES if series.where and (series.chart, series.where[1]) in valid}
+        for series in SERIES:
+            # A chart shows its filtered series if that has rows, and otherwise its fallback.
+            if (series.chart in filtered) == bool(series.where):
+                for label in TECHNOLOGY_ANSWERS if series.within else [series.where[1] if series.where else NO_FILTER]:
+                    valid_n = valid.get((series.chart, label), 0)
+                    lines.append((series.chart, newest, label, f"gold_{series.table}", sizes[newest], valid_n))
+    schema = f"chart int, {EDITION} int, chart_filter string, source_table string, respondents bigint, valid_n bigint"
+    sources = small_table(coverage.sparkSession, lines, schema)
+    return sources.select(*sources.columns[:4], edition_label(EDITION).alias("period"), *sources.columns[4:])

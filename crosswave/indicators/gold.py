@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from crosswave.functions.rules import RuleBook
 from crosswave.indicators.dimensions import OTHER_ANSWER, category, job_function
 from crosswave.indicators.technologies import TYPE, count_users
-from crosswave.operators.counting import CATEGORY, QUESTION, Dimension, count_by, count_items, count_labels, tally
+from crosswave.operators.counting import (
+    CATEGORY,
+    QUESTION,
+    Dimension,
+    count_by,
+    count_items,
+    count_labels,
+    recount,
+    tally,
+)
 from crosswave.operators.shares import with_percent, with_total
 from crosswave.questionnaire import AI_BARRIERS, AI_USES, COUNT, EDITION, IDEAL_WORK_MODEL, NOT_INFORMED, TOTAL
 
@@ -49,10 +58,15 @@ def pay(people: DataFrame, rules: RuleBook) -> DataFrame:
     return _as_gold(count_by(people, nivel_amigavel=category(rules, "nivel"), faixa_salarial_amigavel=bands))
 
 
+def diversity_of_counts(typed: DataFrame, rules: RuleBook) -> DataFrame:
+    """Gender by level from a tally of the two answers as they were typed."""
+    level, gender = (category(rules, rule_set).column() for rule_set in ("nivel", "genero"))
+    return _as_gold(recount(typed, [EDITION], nivel_amigavel=level, genero_amigavel=gender))
+
+
 def diversity(people: DataFrame, rules: RuleBook) -> DataFrame:
     """Gender by level."""
-    genders = category(rules, "genero")
-    return _as_gold(count_by(people, nivel_amigavel=category(rules, "nivel"), genero_amigavel=genders))
+    return diversity_of_counts(tally(people, EDITION, "nivel", "genero"), rules)
 
 
 def work_model(people: DataFrame) -> DataFrame:
@@ -66,14 +80,18 @@ def technologies(people: DataFrame, rules: RuleBook) -> DataFrame:
     return _as_gold(count_users(people, rules), TYPE)
 
 
-def ai(people: DataFrame, rules: RuleBook) -> DataFrame:
-    """AI priority, forms of use and results with language models in one long table, without non-answers."""
-    questions = {
+def ai_questions(rules: RuleBook) -> dict[str, Dimension]:
+    """The three questions on AI, each with an array of labels per answer."""
+    return {
         AI_PRIORITY_TYPE: category(rules, "prioridade").as_array(),
         "Forma de uso de IA": Dimension(AI_USES, rules["uso_gold"].tags),
         "Resultado com LLM": category(rules, "resultado", unmatched=OTHER_ANSWER).as_array(),
     }
-    cells = count_labels(people, questions).where(F.col(CATEGORY) != NOT_INFORMED)
+
+
+def ai(people: DataFrame, rules: RuleBook) -> DataFrame:
+    """AI priority, forms of use and results with language models in one long table, without non-answers."""
+    cells = count_labels(people, ai_questions(rules)).where(F.col(CATEGORY) != NOT_INFORMED)
     return _as_gold(cells.withColumnRenamed(QUESTION, "tipo_indicador"), "tipo_indicador")
 
 

@@ -1,16 +1,28 @@
-"""Gold to charts: the data behind the nine charts of the report, and its headline figures."""
+"""Gold to charts: the data behind the nine charts of the report, where each comes from, and the headline figures."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosswave.indicators.charts import chart_series, headline_figures
+from crosswave.indicators.charts import chart_series, chart_sources, headline_figures
 from crosswave.jobs.gold import read_gold
 from crosswave.operators.ranking import PLACE
+from crosswave.questionnaire import EDITION
+from crosswave.runtime import together
 from crosswave.sinks.files import write_sheet
+from crosswave.sinks.gold import read_gold_table
 from crosswave.storage import Store
 
 
-def run_charts(spark: SparkSession, store: Store) -> DataFrame:
-    """Read the store's gold tables from the catalog and write ``charts/``. Returns the series as stored."""
-    tables = read_gold(spark, store)
-    write_sheet(headline_figures(tables), store.path("charts", "headline"))
-    return write_sheet(chart_series(tables), store.path("charts", "series"), ["chart", PLACE, "label"])
+def run_charts(spark: SparkSession, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Read the released gold tables from the catalog and write ``charts/``. Returns the series and their sources."""
+    tables, coverage = read_gold(spark, store), read_gold_table(spark, store, "coverage")
+
+    def write(sheet: DataFrame, name: str, *order: str) -> DataFrame:
+        return write_sheet(sheet, store.path("charts", name), order)
+
+    series, sources, _ = together(
+        spark,
+        lambda: write(chart_series(tables), "series", "chart", PLACE, "label"),
+        lambda: write(chart_sources(tables, coverage), "sources", "chart", EDITION, "chart_filter"),
+        lambda: write(headline_figures(tables), "headline"),
+    )
+    return series, sources

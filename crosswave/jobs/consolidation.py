@@ -73,15 +73,15 @@ def consolidate(raw: RawEditions, sheet: DataFrame, store: Store, run_id: str |
     if (rows_stacked := stacked.count()) != rows_in:
         refusals.append(f"{rows_stacked} rows were stacked, but the editions have {rows_in}")
     table = layout.unpack(distinct_across_files(stacked))
+    dictionary = data_dictionary(spark, entries, UNIFIED_NAME, sheet_editions(sheet))
     if refusals:
         write_metrics(spark, store, "consolidation", run_id, published=False, refusals=refusals)
-        return Harmonised(table, layout, rows_in, refusals=refusals)
+        return Harmonised(table, layout, dictionary, rows_in, refusals=refusals)
 
-    dictionary = data_dictionary(spark, entries, UNIFIED_NAME, sheet_editions(sheet))
     stored = publish(table, dictionary, store, "consolidated", "Every question of every edition, by response.")
     rows_out = stored.count()
     write_metrics(spark, store, "consolidation", run_id, published=True, rows_in=rows_in, rows_out=rows_out)
-    return Harmonised(stored, layout, rows_in, rows_out)
+    return Harmonised(stored, layout, dictionary, rows_in, rows_out)
 
 
 def question_overview(consolidated: Harmonised, editions: Sequence[int]) -> DataFrame:

@@ -2,58 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosswave.errors import GateError
 from crosswave.indicators.gold import summary_of_counts
-from crosswave.operators.quality import evaluate_checks, gold_checks, has_columns, release_checks
-from crosswave.operators.question_columns import with_analysis_names
+from crosswave.operators.quality import gold_checks, release_checks
 from crosswave.operators.respondents import count_respondents, key_accounts
-from crosswave.questionnaire import COUNT, DRIFTED_COLUMNS, EDITION
+from crosswave.questionnaire import COUNT, EDITION
 from crosswave.runtime import together
 from crosswave.sinks.catalog import save_sheet, save_table
-from crosswave.sinks.files import write_csv, write_parquet, write_sheet
-from crosswave.sources.tables import read_table
+from crosswave.sinks.files import write_long_sheet, write_parquet, write_sheet
 from crosswave.storage import Store, materialise
 
-# The columns of the response table that analysts receive, in the order of the published file.
-PUBLISHED_COLUMNS = """
-    ano_pesquisa arquivo_origem id_resposta idade idade_q1_a_1 genero raca_etnia pcd estado uf regiao
-    nivel_ensino q1_m_area_de_formacao q2_a_situacao_de_trabalho setor atua_como_gestor cargo_atual nivel
-    faixa_salarial experiencia_dados experiencia_ti modelo_trabalho_ideal funcao_atuacao fontes_dados
-    idade_q3_e ia_uso_empresa q3_g_motivos_para_nao_usar_ai_generativa_e_llm
-    q3_h_empresa_esta_conseguindo_ter_bons_resultados_com_llms linguagem_preferida cloud_preferida
-    bi_preferida ferramenta_de_bi_preferida tecnologia_data_lake tecnologia_data_warehouse
-""".split()
 
-
-def _record(outcome: DataFrame, store: Store, name: str, verdict: str) -> tuple[DataFrame, bool]:
+def record_outcome(outcome: DataFrame, store: Store, name: str, verdict: str) -> tuple[DataFrame, bool]:
     """Store a gate's outcome. Returns it as stored, and whether it has rows that all pass."""
     stored = write_sheet(outcome, store.path("checks", name), outcome.columns[:1])
     return stored, bool(stored.agg(F.bool_and(verdict)).first()[0])
 
 
-def publish_selection(
-    spark: SparkSession, table: str, store: Store, columns: Sequence[str] = tuple(PUBLISHED_COLUMNS)
-) -> DataFrame:
-    """Write those of ``columns`` that a catalog table has as CSV, every row unchanged. Returns them as stored.
-
-    If the table has corrected technology answers they go along, so that no reader corrects them again.
-    """
-    responses = with_analysis_names(read_table(spark, table))
-    present = responses.columns
-    selection = responses.select(*[name for name in (*columns, *DRIFTED_COLUMNS) if name in present])
-    outcome = evaluate_checks(selection.limit(0), [has_columns(selection)])
-    _, passed = _record(outcome, store, "selection", "publishable")
-    if not passed:
-        raise GateError("the selection was not published", [f"{table} has none of the selected columns"])
-    return write_csv(selection, store.path("published", "selection"))
-
-
 def release_responses(responses: DataFrame, store: Store) -> DataFrame:
     """Publish a response table if it passes all blocking rules. Returns the outcome of every rule."""
-    outcome, passed = _record(release_checks(responses), store, "responses", "publishable")
+    outcome, passed = record_outcome(release_checks(responses), store, "responses", "publishable")
     if passed:
         write_parquet(responses, store.path("published", "responses"), EDITION)
     return outcome
@@ -62,15 +32,15 @@ def release_responses(responses: DataFrame, store: Store) -> DataFrame:
 def release_gold(
     candidate: DataFrame, name: str, dimensions: Sequence[str], respondents: DataFrame, store: Store
 ) -> DataFrame:
-    """Publish a gold table of single answers if every edition reconciles with its count of ``respondents``.
+    """Publish a further gold table of single answers if every edition reconciles with its count of ``respondents``.
 
     Returns the checks per edition. The candidate is stored first, so that the rows which are released are the
     rows which were checked. A refused one leaves the previous release in place.
     """
     candidate = materialise(candidate)
-    outcome, passed = _record(gold_checks(candidate, dimensions, respondents), store, name, "passed")
+    outcome, passed = record_outcome(gold_checks(candidate, dimensions, respondents), store, name, "passed")
     if passed:
-        write_sheet(candidate, store.path("published", name), [EDITION, *dimensions])
+        write_long_sheet(candidate, store.path("published", name), [EDITION, *dimensions])
     return outcome
 
 

@@ -18,8 +18,9 @@ from crosswave.questionnaire import COUNT, EDITION, OPEN_EDITION, PERCENT
 from crosswave.runtime import concurrently
 from crosswave.sinks.files import write_sheet
 from crosswave.sinks.records import checked_run_id, write_metrics
-from crosswave.sources.export import read_export
-from crosswave.storage import Store
+from crosswave.sources.csv_files import MALFORMED
+from crosswave.sources.export import read_export, set_aside_malformed
+from crosswave.storage import Store, temporary_store
 
 # Each table of the report, as a function of respondents, rules and lists.
 INDICATORS = {
@@ -50,6 +51,7 @@ def run_report(
     """Write all indicator tables, or ``only`` the named ones, below ``report/``. Returns them as stored.
 
     Every row says whether its edition is partial, so that no table can be passed on without that warning.
+    Records of the wrong width are set aside in ``rejected/export``, and the run's record counts them.
     """
     if unknown := [name for name in only if name not in INDICATORS]:
         raise InputError(f"unknown indicators: {', '.join(unknown)}; choose from {', '.join(INDICATORS)}")
@@ -62,10 +64,13 @@ def run_report(
         order = [column for column in (EDITION, "tipo", PLACE) if column in labels] if PLACE in labels else labels
         return write_sheet(table.withColumns(marks), store.path("report", name), order)
 
-    with stored_respondents(indicator_columns(read_export(spark, export))) as people:
+    with temporary_store(spark) as scratch:
+        records = indicator_columns(read_export(spark, export), MALFORMED)
+        responses, malformed = set_aside_malformed(records, store, scratch)
+        people = stored_respondents(responses, scratch)
         tables = concurrently(spark, partial(publish, people), dict.fromkeys(only or INDICATORS))
         summary = {"export": export, "unique_responses": people.count(), "partial_edition": OPEN_EDITION}
-    write_metrics(spark, store, "report", run_id, **summary, tables=list(tables))
+    write_metrics(spark, store, "report", run_id, **summary, malformed_records=malformed, tables=list(tables))
     return tables
 
 

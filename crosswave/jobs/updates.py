@@ -1,48 +1,65 @@
 """Changing stored tables as later deliveries come in, without rebuilding them."""
 
-from collections.abc import Callable
-from dataclasses import asdict, dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from crosswave.errors import GateError
+from crosswave.errors import GateError, InputError
 from crosswave.functions.text import tidy_or_null
-from crosswave.operators.columns import stack
-from crosswave.operators.duplicates import first_per_key
+from crosswave.operators.columns import ensure_columns, require_columns, type_conflicts
+from crosswave.operators.duplicates import first_per_key, row_digest
 from crosswave.operators.respondents import KEY, keyed, unkeyed
 from crosswave.questionnaire import EDITION, OPEN_EDITION, RESPONSE_ID, ROW_NO, SENT_AT
-from crosswave.runtime import broadcast_if_small, collect_small, small_table
+from crosswave.runtime import collect_small, small_table
 from crosswave.sinks.files import replace_partitions
-from crosswave.sinks.snapshots import COMMIT, SnapshotTable
-from crosswave.storage import require_path
+from crosswave.sinks.respondents import REPLACES, Changes, RespondentTable
+from crosswave.sinks.snapshots import CHANGED_IN
+from crosswave.sources.tables import is_path, table_location
+from crosswave.storage import list_names
 
 ACTION = "action"
 
-# Stored with each row: the version that delivered it, and the commit that held the row it replaced, if any.
-CHANGED_IN = "changed_in"
-REPLACES = "replaces"
 
-# A table of more folders than this is rewritten whole by its next change, which keeps its files few.
-MAX_PARTS = 200
+def _stored_schema(spark: SparkSession, path: str, snapshot: DataFrame) -> StructType:
+    """The columns of a table that is partitioned by edition. One without rows has none yet, and takes any."""
+    names = [name for name in list_names(spark, path) if not name.startswith(("_", "."))]
+    if not all(name.startswith(f"{EDITION}=") for name in names):
+        raise InputError(f"the stored table isn't partitioned by {EDITION}: {path}")
+    stored = spark.read.parquet(path) if names else snapshot
+    return stored.withColumn(EDITION, F.col(EDITION).cast("int")).schema
+
+
+def _snapshot_problems(snapshot: DataFrame, schema: StructType, edition: int, stored_rows: int) -> list[str]:
+    rows = dict(collect_small(snapshot.groupBy(EDITION).count(), "the editions"))
+    return [
+        *[f"it has rows of {other}" for other in rows if other != edition],
+        *[f"it is empty, but {stored_rows} rows are stored"] * bool(stored_rows and not rows),
+        *[f"it lacks the column {name}" for name in schema.names if name not in snapshot.columns],
+        *[f"the table has no column {name}" for name in snapshot.columns if name not in schema.names],
+        *type_conflicts(snapshot.drop(EDITION).schema, schema),
+    ]
 
 
-def refresh_edition(spark: SparkSession, path: str, snapshot: DataFrame, edition: int = OPEN_EDITION) -> DataFrame:
+def refresh_edition(spark: SparkSession, table: str, snapshot: DataFrame, edition: int = OPEN_EDITION) -> DataFrame:
     """Replace one edition of a Parquet table that is partitioned by edition. Returns each edition's state.
 
-    The files of other editions are not touched, so a snapshot that has rows of them is refused. An empty
-    snapshot replaces nothing.
+    Give a registered ``table`` by its name, so that the catalog learns of the change; any other by its path. The
+    files of other editions are not touched. Before anything is replaced, a snapshot is refused if it has rows of
+    those, has other columns or types than the table, or would leave a stored edition empty.
     """
-    require_path(spark, path, "stored table")
-    strays = snapshot.where(~F.equal_null(EDITION, F.lit(edition))).select(EDITION).distinct()
-    if others := collect_small(strays, "the editions"):
-        raise GateError(f"the snapshot of {edition} was refused", [f"it has rows of {row[0]}" for row in others])
+    path = table_location(spark, table)
+    schema = _stored_schema(spark, path, require_columns(snapshot, [EDITION, RESPONSE_ID], "the snapshot"))
 
     def stored() -> DataFrame:
-        return spark.read.schema(snapshot.schema).parquet(path)
+        return ensure_columns(spark.read.schema(schema).parquet(path), [SENT_AT], "timestamp")
 
     before = collect_small(stored().groupBy(EDITION).count(), "the editions")
-    replace_partitions(snapshot, path, EDITION)
+    if problems := _snapshot_problems(snapshot, schema, edition, dict(before).get(edition, 0)):
+        raise GateError(f"the snapshot of {edition} was refused", problems)
+    replace_partitions(snapshot.to(schema.toNullable()), path, EDITION)
+    if not is_path(table):
+        spark.catalog.recoverPartitions(table)
+        spark.catalog.refreshTable(table)
     after = stored().groupBy(EDITION).agg(
         F.count("*").alias("rows_after"),
         F.countDistinct(tidy_or_null(RESPONSE_ID)).alias("ids_after"),
@@ -56,58 +73,20 @@ def refresh_edition(spark: SparkSession, path: str, snapshot: DataFrame, edition
     )
 
 
-@dataclass(frozen=True)
-class Changes:
-    """What an upsert did, in rows."""
-
-    inserted: int
-    updated: int
-    rejected: int
+def merge_delivery(table: RespondentTable, delivery: DataFrame) -> Changes:
+    """Merge a delivery of corrections: each respondent's last row in it replaces whatever is stored.
 
+    The last row has the highest receipt number. Where there are none, as in silver, it is the one sent last, and
+    the rows' content decides any tie.
+    """
+    require_columns(delivery, [EDITION, RESPONSE_ID], "the delivery")
+    sent_last = [F.desc(SENT_AT)] if SENT_AT in delivery.columns else []
+    order = [F.desc(ROW_NO)] if ROW_NO in delivery.columns else [*sent_last, row_digest(delivery.schema)]
+    latest = ensure_columns(first_per_key(keyed(delivery), KEY, order), [ROW_NO], "bigint")
+    return table.upsert(latest, lambda new, stored: F.lit(True), rejected=unkeyed(delivery).count())
 
-def upsert(
-    table: SnapshotTable, people: DataFrame, replaces: Callable[[Column, Column], Column], rejected: int = 0
-) -> Changes:
-    """Add new respondents, and replace a stored one whole where ``replaces(new row_no, stored row_no)``.
 
-    Only the keys of the stored table are read to decide, and a small delivery filters them where they lie.
-    Folders that lose a row are rewritten and all others are kept, so new respondents never rewrite anything.
-    The counts are committed with the new version.
-    """
-    version = table.version
-    if table.exists:
-        stored = table.read_parts(version.parts).select(*KEY, COMMIT, F.col(ROW_NO).alias("stored_row_no"))
-        wins = F.isnull(COMMIT) | replaces(F.col(ROW_NO), F.col("stored_row_no"))
-        known = stored.join(people.select(KEY), KEY, "left_semi")
-        changed = people.join(known, KEY, "left").where(wins).select(*people.columns, F.col(COMMIT).alias(REPLACES))
-    else:
-        changed = people.withColumn(REPLACES, F.lit(None).cast("string"))
-    changed = changed.withColumn(CHANGED_IN, F.lit(version.number + 1))
-    parts = table.stage(changed)
-
-    staged = table.read_parts(parts, changed.schema)
-    origins = collect_small(staged.groupBy(REPLACES, EDITION).count(), "the table's folders")
-    losses = {(commit, year): rows for commit, year, rows in origins if commit is not None}
-    updated = sum(losses.values())
-    changes = Changes(sum(rows for _, _, rows in origins) - updated, updated, rejected)
-
-    rewritten = version.parts if len(version.parts) > MAX_PARTS else frozenset(losses)
-    if rewritten:
-        replaced = staged.where(F.isnotnull(REPLACES)).select(KEY)
-        survivors = table.read_parts(rewritten).join(broadcast_if_small(replaced, updated), KEY, "left_anti")
-        parts |= table.stage(survivors.drop(COMMIT))
-    schema = stack([changed, table.read()]).schema if table.exists else changed.schema
-    table.commit(schema, parts | (version.parts - rewritten), **asdict(changes))
-    return changes
-
-
-def merge_delivery(table: SnapshotTable, delivery: DataFrame) -> Changes:
-    """Merge a delivery of corrections: each respondent's last row in it replaces whatever is stored."""
-    latest = first_per_key(keyed(delivery), KEY, [F.desc(ROW_NO)])
-    return upsert(table, latest, lambda new, stored: F.lit(True), rejected=unkeyed(delivery).count())
-
-
-def with_last_action(table: SnapshotTable) -> DataFrame:
+def with_last_action(table: RespondentTable) -> DataFrame:
     """The respondents, with whether the last change inserted, updated or kept each."""
     action = (
         F.when(F.col(CHANGED_IN) != table.version.number, "kept")

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crosswave.errors import InputError
 
@@ -29,6 +30,14 @@ def ensure_columns(frame: DataFrame, names: Iterable[str], data_type: str = "str
     return frame.withColumns(dict.fromkeys(absent, F.lit(None).cast(data_type))) if absent else frame
 
 
+def type_conflicts(offered: StructType, stored: StructType) -> list[str]:
+    """For each column that both have in different types, a sentence that says so."""
+    types = {field.name: field.dataType.simpleString() for field in stored}
+    offers = {field.name: field.dataType.simpleString() for field in offered}
+    differing = [name for name, kind in offers.items() if types.get(name, kind) != kind]
+    return [f"{name} is {offers[name]}, but is stored as {types[name]}" for name in differing]
+
+
 def leading_first(names: Collection[str], leading: Sequence[str]) -> list[str]:
     """Column names in reading order: those of ``leading`` that are among them, and then the others sorted."""
     return [name for name in leading if name in names] + sorted(set(names) - set(leading))

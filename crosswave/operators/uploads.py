@@ -12,9 +12,11 @@ from crosswave.functions import csv_text
 from crosswave.functions.expressions import choose, once, text_array
 from crosswave.operators.crosswalk import SHEET_COLUMNS
 from crosswave.questionnaire import EDITIONS, RAW_EDITION
+from crosswave.runtime import collect_small
 
 OBJECT_KEY = "object_key"
 FILE_BYTES = "file_bytes"
+LANDED = "landed"
 
 # The dialects in which spreadsheet programs save a sheet, in the order they are tried.
 ENCODINGS = {"utf-8": csv_text.utf8_text, "latin-1": csv_text.latin1_text}
@@ -101,14 +103,12 @@ def sheet_lines(probed: DataFrame) -> DataFrame:
     return lines.select(F.col("line_no").cast("bigint"), cells.alias("cells"))
 
 
-def strict_check(uploads: DataFrame) -> DataFrame:
-    """Per answer file, the records whose width differs from the header's, and whether it would be accepted."""
+def _with_record_counts(files: DataFrame) -> DataFrame:
     records = csv_text.records(csv_text.utf8_text(FILE_BYTES))
-    widths = F.transform(records, lambda record: F.size(csv_text.written_cells(record)))
-    files = answer_files(uploads).select(OBJECT_KEY, widths.alias("widths"))
+    measured = files.withColumn("widths", F.transform(records, lambda record: F.size(csv_text.written_cells(record))))
     header = F.get("widths", 0)
-    counted = files.select(
-        OBJECT_KEY,
+    counted = measured.select(
+        *files.columns,
         F.coalesce(header, F.lit(0)).alias("header_fields"),
         F.greatest(F.size("widths") - 1, F.lit(0)).cast("bigint").alias("records"),
         F.size(F.filter("widths", lambda width: width < header)).cast("bigint").alias("short_records"),
@@ -122,6 +122,35 @@ def strict_check(uploads: DataFrame) -> DataFrame:
     return counted.withColumn("status", status)
 
 
+def strict_check(uploads: DataFrame) -> DataFrame:
+    """Per answer file, the records whose width differs from the header's, and whether it would be accepted."""
+    return _with_record_counts(answer_files(uploads).select(OBJECT_KEY, FILE_BYTES)).drop(FILE_BYTES)
+
+
+def landing_check(uploads: DataFrame, headers: DataFrame, editions: Sequence[int] = EDITIONS) -> DataFrame:
+    """The answer files that name an edition, each with its size, checksum, records and whether it may land.
+
+    A name with several periods belongs to the oldest. A file lands if it passes the strict check, and if every cell
+    of its header is one of that edition's ``headers``.
+    """
+    known = collect_small(headers.select(RAW_EDITION, "header_text"), "the headers")
+    known_of = {year: text_array(text for edition, text in known if edition == year) for year in editions}
+    year = F.coalesce(*[F.when(_file_name().contains(f"{year}-{year + 1}"), year) for year in sorted(editions)])
+    files = answer_files(uploads).select(OBJECT_KEY, FILE_BYTES, year.alias(RAW_EDITION)).dropna(subset=RAW_EDITION)
+    cells = csv_text.cells(csv_text.first_record(csv_text.utf8_text(FILE_BYTES)))
+    header = F.transform(cells, lambda cell: F.coalesce(cell, F.lit("")))
+    unknown = F.array_except(header, choose(RAW_EDITION, known_of))
+    sound = F.when(F.size(unknown) > 0, "unknown_header").otherwise(LANDED)
+    return _with_record_counts(files).select(
+        *files.columns,
+        F.concat_ws("-", RAW_EDITION, F.col(RAW_EDITION) + 1).alias("edition"),
+        F.length(FILE_BYTES).cast("bigint").alias("size_bytes"),
+        F.sha2(FILE_BYTES, 256).alias("sha256"),
+        F.col("records").alias("expected_rows"),
+        F.when(F.col("status") == "accepted", sound).otherwise(F.col("status")).alias("status"),
+    )
+
+
 def permissive_records(uploads: DataFrame) -> DataFrame:
     """Every data record of every answer file, padded or cut to its own header's width and marked if it was."""
     files = answer_files(uploads).select(OBJECT_KEY, csv_text.records(csv_text.utf8_text(FILE_BYTES)).alias("records"))

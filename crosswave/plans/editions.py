@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from crosswave.jobs.consolidation import consolidate, question_overview
 from crosswave.jobs.harmonised import Harmonised
 from crosswave.jobs.raw_tables import store_distinct_rows, store_long_answers
+from crosswave.jobs.selection import publish_selection
 from crosswave.jobs.silver import build_silver, response_overview
 from crosswave.operators import deliveries, multiselect, profiling, raw_answers
+from crosswave.questionnaire import EDITION
+from crosswave.sinks.files import write_parquet, write_sheet
 from crosswave.sources.dataset import Dataset
 from crosswave.storage import scratch_store
 
@@ -27,6 +30,17 @@ def silver_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     return response_overview(_for_inspection(build_silver(data.raw, data.crosswalk, data.rules, scratch_store(spark))))
 
 
+def silver_to_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the silver job and export the analysts' columns from it, on a working copy if a gate blocks publication."""
+    data, store = Dataset(spark, data_dir), scratch_store(spark)
+    silver = _for_inspection(build_silver(data.raw, data.crosswalk, data.rules, store))
+    table, dictionary = store.path("silver", "responses"), store.path("silver", "dictionary")
+    if silver.refusals:
+        write_parquet(silver.table, table, EDITION if silver.rows_in else None)
+        write_sheet(silver.dictionary, dictionary)
+    return publish_selection(spark, table, store, dictionary)
+
+
 def consolidate_all_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate all questions, and give how often each was answered even if a gate blocks publication."""
     data = Dataset(spark, data_dir)

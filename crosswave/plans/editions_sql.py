@@ -1,12 +1,14 @@
 """DuckDB definitions of the queries on the raw editions."""
 
 from crosswave.plans.sql_fragments import (
+    BARRIERS,
     CURRENT_MANIFEST,
     DELIVERED,
     IS_ANALYSED,
     RAW,
     RAW_ANSWERS,
     RAW_CELLS,
+    RESULTS,
     age,
     clean,
     flag,
@@ -30,7 +32,7 @@ _OPTIONS = rf"""options AS (
 _CLEANED = f"""CASE kind WHEN 'flag' THEN ({flag("cell")})::TEXT WHEN 'integer' THEN {age("cell")}::TEXT
                          WHEN 'timestamp' THEN {send_time("cell")}::TEXT ELSE {clean("cell")} END"""
 
-SILVER_CONSOLIDATE = f"""
+_SILVER = f"""
 WITH {RAW_ANSWERS},
 cleaned AS (
     SELECT row_id, codigo,
@@ -42,13 +44,37 @@ responses AS (
     SELECT row_id, map_from_entries(list((codigo, answer) ORDER BY codigo)) AS answers,
            count(*) FILTER (kind = 'flag' AND answer = '1') AS flags_set
     FROM cleaned WHERE answer IS NOT NULL GROUP BY 1
-)
-SELECT survey_year AS ano_pesquisa, source_file AS arquivo_origem,
-       coalesce(answers['0'], answers['0.a']) AS id_resposta, answers['0.d']::TIMESTAMP AS data_envio,
+),
+silver AS (
+    SELECT DISTINCT survey_year AS ano_pesquisa, source_file AS arquivo_origem,
+           coalesce(answers['0'], answers['0.a']) AS id_resposta, answers, flags_set
+    FROM raw LEFT JOIN responses USING (row_id)
+)"""
+
+SILVER_CONSOLIDATE = f"""{_SILVER}
+SELECT ano_pesquisa, arquivo_origem, id_resposta, answers['0.d']::TIMESTAMP AS data_envio,
        answers['1.a']::INT AS idade, answers['1.b'] AS genero, answers['1.i.2'] AS regiao, answers['2.g'] AS nivel,
        answers['2.h'] AS faixa_salarial, coalesce(cardinality(answers), 0)::INT AS answered,
        coalesce(flags_set, 0)::INT AS flags_set
-FROM (SELECT DISTINCT survey_year, source_file, answers, flags_set FROM raw LEFT JOIN responses USING (row_id))
+FROM silver
+"""
+
+SILVER_TO_EXPORT = f"""{_SILVER}
+SELECT ano_pesquisa, arquivo_origem, id_resposta, answers['1.a']::INT AS idade, answers['1.a.1'] AS idade_q1_a_1,
+       answers['1.b'] AS genero, answers['1.c'] AS raca_etnia, answers['1.d'] AS pcd, answers['1.i'] AS estado,
+       answers['1.i.1'] AS uf, answers['1.i.2'] AS regiao, answers['1.l'] AS nivel_ensino,
+       answers['1.m'] AS q1_m_area_de_formacao, answers['2.a'] AS q2_a_situacao_de_trabalho, answers['2.b'] AS setor,
+       answers['2.d'] AS atua_como_gestor, answers['2.f'] AS cargo_atual, answers['2.g'] AS nivel,
+       answers['2.h'] AS faixa_salarial, answers['2.i'] AS experiencia_dados, answers['2.j'] AS experiencia_ti,
+       answers['2.s'] AS modelo_trabalho_ideal, answers['4.a'] AS funcao_atuacao, answers['4.b'] AS fontes_dados,
+       answers['3.e'] AS idade_q3_e, answers['3.f'] AS ia_uso_empresa, answers['3.g'] AS {BARRIERS},
+       answers['3.h'] AS {RESULTS},
+       answers[if(ano_pesquisa IN (2023, 2024), NULL, '4.c')] AS linguagem_preferida,
+       answers[if(ano_pesquisa IN (2023, 2024), '4.c', '4.f')] AS cloud_preferida,
+       answers[if(ano_pesquisa IN (2023, 2024), '4.h', NULL)] AS bi_preferida,
+       answers[if(ano_pesquisa IN (2023, 2024), '4.f', '4.h')] AS ferramenta_de_bi_preferida,
+       answers['6.d'] AS tecnologia_data_lake, answers['6.f'] AS tecnologia_data_warehouse
+FROM silver
 """
 
 CONSOLIDATE_ALL_QUESTIONS = f"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosswave.jobs import release
+from crosswave.jobs import release, selection
 from crosswave.operators.quality import stacked_quality
 from crosswave.operators.respondents import repeated_keys, respondent_index
 from crosswave.questionnaire import ROW_NO, SENT_AT
@@ -46,7 +46,7 @@ def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the columns that analysts receive as CSV, and give them as read back."""
     store = scratch_store(spark)
-    return release.publish_selection(spark, catalogued_responses(Dataset(spark, data_dir), store), store)
+    return selection.publish_selection(spark, catalogued_responses(Dataset(spark, data_dir), store), store)
 
 
 def catalog_validation(spark: SparkSession, data_dir: str) -> DataFrame:

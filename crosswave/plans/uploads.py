@@ -1,9 +1,11 @@
-"""Checks on the upload area, before anything in it is ingested."""
+"""Checks on the upload area, and landing the files that pass them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crosswave.jobs.landing import land_uploads
 from crosswave.operators import uploads
 from crosswave.sources.dataset import Dataset
+from crosswave.storage import scratch_store
 
 
 def resolve_edition_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +26,9 @@ def csv_strict_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_permissive_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records of all uploaded answers files, the malformed ones included."""
     return uploads.permissive_records(Dataset(spark, data_dir).uploads)
+
+
+def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the uploaded answer files and write their manifest, and give each file's entry or why it was refused."""
+    data, store = Dataset(spark, data_dir), scratch_store(spark)
+    return land_uploads(data.uploads, data.headers, store.path("landing"), store.path("manifest"), store)

@@ -1,11 +1,14 @@
-"""Parquet and CSV folders. A write replaces the folder's content, so a rerun leaves the same rows."""
+"""Parquet, CSV and JSON folders. A write replaces the folder's content, so a rerun leaves the same rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crosswave.functions.expressions import ColumnOrName
-from crosswave.sources.csv_files import DIALECT, read_csv
+from crosswave.questionnaire import RAW_EDITION
+from crosswave.sources.csv_files import DIALECT, csv_reader
+from crosswave.storage import join_files, join_path, list_names, read_text, temporary_store
 
 # By default Spark trims cells and cuts times to milliseconds when it writes CSV.
 WRITE_OPTIONS = {
@@ -18,6 +21,7 @@ WRITE_OPTIONS = {
 
 # Multi-line CSV is read one file per task, so the size of a file is the size of a later task.
 MAX_CSV_RECORDS_PER_FILE = 500_000
+ENTRIES_PER_MANIFEST = 10_000
 
 
 def write_parquet(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -40,15 +44,43 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
 def write_csv(table: DataFrame, path: str) -> DataFrame:
     """Write CSV parts in parallel, each with the header, and return the table as stored."""
     table.write.mode("overwrite").options(**WRITE_OPTIONS, maxRecordsPerFile=MAX_CSV_RECORDS_PER_FILE).csv(path)
-    return read_csv(table.sparkSession, path, table.schema)
+    return csv_reader(table.sparkSession).csv(path, table.schema)
 
 
 def write_sheet(summary: DataFrame, path: str, order: Sequence[ColumnOrName] = ()) -> DataFrame:
     """Write an aggregated table as one sorted CSV file for people to open, and return it as stored.
 
-    Only the finished rows go to a single task. Never use this for rows that grow with the responses.
+    Only the finished rows go to a single task. For rows that grow with the responses, see ``write_long_sheet``.
     """
     single = summary.repartition(1)
     ordered = single.sortWithinPartitions(*order) if order else single
     ordered.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
-    return read_csv(summary.sparkSession, path, summary.schema)
+    return csv_reader(summary.sparkSession).csv(path, summary.schema)
+
+
+def _parts(table: DataFrame, folder: str) -> list[str]:
+    """The files that Spark wrote to a folder, in the order of their partitions."""
+    names = [name for name in list_names(table.sparkSession, folder) if name.startswith("part-")]
+    return [join_path(folder, name) for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
+
+
+def write_long_sheet(stored: DataFrame, path: str, order: Sequence[ColumnOrName]) -> None:
+    """Write a stored table of any length as one sorted CSV file.
+
+    Many tasks sort and format it by ranges. Only the finished bytes are then joined, behind the header.
+    """
+    spark = stored.sparkSession
+    with temporary_store(spark) as scratch:
+        stored.orderBy(*order).write.options(**WRITE_OPTIONS).option("header", "false").csv(scratch.path("ranges"))
+        stored.limit(0).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+        [sheet] = _parts(stored, path)
+        join_files(spark, _parts(stored, scratch.path("ranges")), sheet, read_text(spark, sheet).encode())
+
+
+def write_manifest(entries: DataFrame, path: str, *details: str) -> None:
+    """Write manifest entries as a folder of JSON documents of bounded size, with ``details`` on each file."""
+    file = F.struct(F.col("file_name").alias("name"), F.col("expected_rows").alias("rows"), "sha256", *details)
+    entry = F.struct(RAW_EDITION, "edition", F.col("file_version").alias("version"), file.alias("file"))
+    document = F.pmod(F.hash("file_name"), F.lit(entries.count() // ENTRIES_PER_MANIFEST + 1))
+    documents = entries.groupBy(document).agg(F.sort_array(F.collect_list(entry)).alias("datasets")).select("datasets")
+    documents.write.mode("overwrite").option("maxRecordsPerFile", 1).json(path)

@@ -5,16 +5,18 @@ A change writes new folders and then commits a small version file that lists the
     data/commit=ID/ano_pesquisa=2025/part-*.parquet
     versions/0000000007.json
 
-Readers follow the highest version, so a stop at any point leaves the old table or the new one. Folders are
-never changed or removed, and a table has one writer at a time.
+Readers follow the highest version, so a stop at any point leaves the old table or the new one. A table has one
+writer at a time. Folders are never changed or removed; ``unused_folders`` lists those that may be.
 """
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from crosswave.errors import InputError
@@ -22,10 +24,16 @@ from crosswave.questionnaire import EDITION
 from crosswave.storage import commit_text, join_path, list_names, read_text
 
 COMMIT = "commit"
+# In tables that grow by appended changes: the version that delivered a row.
+CHANGED_IN = "changed_in"
 
 Part = tuple[str, int]
 
 
+def _version_of(commit: str) -> int:
+    return int(commit.removeprefix("v").split("-")[0])
+
+
 @dataclass(frozen=True)
 class Version:
     """A state of the table: its schema, its folders as pairs of commit and edition, and the writer's notes."""
@@ -58,25 +66,36 @@ class SnapshotTable:
         """Whether any version has been committed."""
         return self.version.schema is not None
 
+    def _folder(self, part: Part) -> str:
+        commit, year = part
+        return join_path(self._data, f"{COMMIT}={commit}", f"{EDITION}={year}")
+
+    def _parts_of(self, commit: str) -> frozenset[Part]:
+        names = list_names(self._spark, join_path(self._data, f"{COMMIT}={commit}"))
+        return frozenset((commit, int(name.split("=")[1])) for name in names if name.startswith(f"{EDITION}="))
+
     def read_parts(self, parts: Iterable[Part], schema: StructType | None = None) -> DataFrame:
         """The rows of some folders, with the ``commit`` that wrote them. Staged folders need their ``schema``."""
         if schema is None and not self.exists:
             raise InputError(f"no table has been stored in {self._data}")
         schema = StructType([*(schema or self.version.schema), StructField(COMMIT, StringType())])
-        paths = [join_path(self._data, f"{COMMIT}={commit}", f"{EDITION}={year}") for commit, year in sorted(parts)]
+        paths = map(self._folder, sorted(parts))
         return self._spark.read.schema(schema).option("basePath", self._data).parquet(*paths).select(*schema.names)
 
     def read(self) -> DataFrame:
         """The whole table."""
         return self.read_parts(self.version.parts).drop(COMMIT)
 
+    def changes_since(self, number: int) -> DataFrame:
+        """The rows that versions after ``number`` have delivered. Earlier folders aren't opened."""
+        later = self.read_parts(part for part in self.version.parts if _version_of(part[0]) > number)
+        return later.where(F.col(CHANGED_IN) > number)
+
     def stage(self, rows: DataFrame) -> frozenset[Part]:
         """Write rows, none without an edition, to new folders that no reader sees yet."""
         commit = f"v{self.version.number + 1}-{uuid.uuid4().hex}"
-        folder = join_path(self._data, f"{COMMIT}={commit}")
-        rows.write.partitionBy(EDITION).parquet(folder)
-        names = list_names(self._spark, folder)
-        return frozenset((commit, int(name.split("=")[1])) for name in names if name.startswith(f"{EDITION}="))
+        rows.write.partitionBy(EDITION).parquet(join_path(self._data, f"{COMMIT}={commit}"))
+        return self._parts_of(commit)
 
     def commit(self, schema: StructType, parts: frozenset[Part], **notes: object) -> None:
         """Make the table consist of ``parts``, in one step."""
@@ -85,6 +104,25 @@ class SnapshotTable:
         commit_text(self._spark, join_path(self._versions, f"{number:010d}.json"), json.dumps(stored))
         self.version = Version(number, schema, parts, notes)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, **notes: object) -> None:
         """Make the table consist of ``rows``, in one step."""
-        self.commit(rows.schema, self.stage(rows))
+        self.commit(rows.schema, self.stage(rows), **notes)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` in one step, marked with the version that they are ``changed_in``."""
+        marked = rows.withColumn(CHANGED_IN, F.lit(self.version.number + 1))
+        self.commit(marked.schema, self.version.parts | self.stage(marked))
+
+    def compact(self, **notes: object) -> None:
+        """Rewrite each edition that lies in several folders into one, of evenly sized files."""
+        folders = Counter(year for _, year in self.version.parts)
+        if scattered := [year for year, count in folders.items() if count > 1]:
+            rows = self.read().where(F.col(EDITION).isin(scattered)).hint("rebalance", EDITION)
+            kept = {part for part in self.version.parts if part[1] not in scattered}
+            self.commit(self.version.schema, self.stage(rows) | kept, **{**self.version.notes, **notes})
+
+    def unused_folders(self) -> list[str]:
+        """The folders that only earlier versions need, which may be deleted once nobody reads those any more."""
+        commits = [name.split("=")[1] for name in list_names(self._spark, self._data)]
+        finished = [commit for commit in commits if _version_of(commit) <= self.version.number]
+        return sorted(self._folder(part) for commit in finished for part in self._parts_of(commit) - self.version.parts)

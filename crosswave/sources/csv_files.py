@@ -1,8 +1,8 @@
 """CSV as the forms export it: UTF-8, commas, and quoted cells that may span lines and double their quotes."""
 
-import re
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -10,25 +10,41 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from crosswave.functions import csv_text
 from crosswave.operators.columns import cell_name
+from crosswave.sources.record_ends import LF, paths_by_record_end
+from crosswave.storage import literal_path
 
 # Spark escapes with a backslash by default, which would misread both doubled quotes and backslashes.
 DIALECT = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
-READ_OPTIONS = {**DIALECT, "header": "true", "multiLine": "true"}
+READ_OPTIONS = {**DIALECT, "header": "true", "multiLine": "true", "lineSep": LF}
 
-
-def literal_path(path: str) -> str:
-    """A path that Spark won't take for a glob pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+# The text of a record whose width isn't that of the schema.
+MALFORMED = "malformed_record"
 
 
 def csv_reader(spark: SparkSession, strict: bool = True) -> DataFrameReader:
-    """A reader that fails on a record of the wrong width or, if not ``strict``, pads or cuts it."""
-    return spark.read.options(**READ_OPTIONS, mode="FAILFAST" if strict else "PERMISSIVE")
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, strict: bool = True) -> DataFrame:
-    """A CSV file or folder with a header. Without a schema, every column is text under its header."""
-    return csv_reader(spark, strict).csv(path, schema=schema)
+    """A reader of LF files that fails on a record of the wrong width or, if not ``strict``, pads or cuts it."""
+    mode = "FAILFAST" if strict else "PERMISSIVE"
+    return spark.read.options(**READ_OPTIONS, mode=mode, columnNameOfCorruptRecord=MALFORMED)
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    strict: bool = True,
+    provenance: Sequence[Column] = (),
+    **options: object,
+) -> DataFrame:
+    """A CSV file or folder with a header, after any ``provenance`` columns. Each file may have its own record end.
+
+    Without a schema, every column is text under its header.
+    """
+    kinds = []
+    for record_end, paths in paths_by_record_end(spark, path).items():
+        records = csv_reader(spark, strict).options(lineSep=record_end, **options).csv(paths, schema)
+        kinds.append(records.select(*provenance, "*"))
+        schema = records.schema
+    return reduce(DataFrame.union, kinds)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -36,9 +52,8 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 
     The width isn't known yet, so the file is read as one column. A wider record then comes back unparsed.
     """
-    reader = csv_reader(spark, strict=False).options(header="false", columnNameOfCorruptRecord="unparsed")
-    records = reader.csv(literal_path(path), schema="only_cell string, unparsed string").limit(1)
-    record = records.select(F.coalesce(csv_text.cells("unparsed"), F.array("only_cell"))).first()
+    records = read_csv(spark, literal_path(path), f"only_cell string, {MALFORMED} string", strict=False, header=False)
+    record = records.limit(1).select(F.coalesce(csv_text.cells(MALFORMED), F.array("only_cell"))).first()
     return [text or "" for text in record[0]] if record else []
 
 
@@ -47,13 +62,15 @@ def cell_schema(width: int) -> str:
     return ", ".join(f"{cell_name(ordinal)} string" for ordinal in range(width))
 
 
-def read_by_position(reader: DataFrameReader, path: str, header: Sequence[str], *provenance: Column) -> DataFrame:
-    """Wide files under ``header`` as the ``provenance`` columns and then text from ``c000`` onward.
+def read_by_position(spark: SparkSession, path: str, header: Sequence[str], *provenance: Column) -> DataFrame:
+    """Wide files under ``header``, read permissively, as the ``provenance`` columns and text from ``c000`` onward.
 
-    The columns are first read under their headers wherever those are usable as names, since Spark logs
-    every file whose header differs from its schema in full.
+    The columns are first read under their headers wherever those are usable as names. If all are, a file with
+    another header stops the read.
     """
     uses = Counter(text.lower() for text in header)
     names = [text if text and uses[text.lower()] == 1 else cell_name(at) for at, text in enumerate(header)]
-    records = reader.csv(path, StructType([StructField(name, StringType()) for name in names])).select(*provenance, "*")
+    schema = StructType([StructField(name, StringType()) for name in names])
+    comparable = bool(header) and names == list(header)
+    records = read_csv(spark, path, schema, False, provenance, enforceSchema=not comparable, recursiveFileLookup=True)
     return records.toDF(*records.columns[: len(provenance)], *map(cell_name, range(len(header))))

@@ -1,15 +1,21 @@
 """A CSV export of the response table, as analysts pass it around."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from crosswave.functions.cells import read_flag, read_integer, read_send_time
 from crosswave.functions.text import tidy_or_empty
 from crosswave.operators.columns import require_columns
 from crosswave.operators.respondents import correct_technologies, first_responses
 from crosswave.questionnaire import AGE, EDITION, RESPONSE_ID, ROW_NO, SENT_AT, TECHNOLOGY_ANSWERS, TOOL_FLAGS
-from crosswave.sources.csv_files import csv_reader
-from crosswave.storage import require_path
+from crosswave.sinks.files import write_parquet
+from crosswave.sources.csv_files import MALFORMED, read_csv
+from crosswave.storage import Store, materialise, require_path
+
+log = logging.getLogger(__name__)
 
 # How the columns that aren't text are read. A time with a zone or a fraction is left to Spark's own parser.
 COLUMN_READERS = {
@@ -22,19 +28,32 @@ COLUMN_READERS = {
 
 
 def read_export(spark: SparkSession, location: str) -> DataFrame:
-    """All rows of an export at a local path or a URI.
+    """All rows of an export at a local path or a URI. One of the wrong width has its text in ``malformed_record``.
 
     Types are declared, not inferred: inference would read the export twice and turn numeric ids into numbers.
     The parts of a folder must all have the same header.
     """
     require_path(spark, location, "export")
-    rows = csv_reader(spark, strict=False).option("enforceSchema", "false").csv(location)
-    require_columns(rows, [EDITION, RESPONSE_ID], f"the export {location}")
-    present = rows.columns
-    return rows.withColumns({name: read(name) for name, read in COLUMN_READERS.items() if name in present})
+    header = require_columns(read_csv(spark, location), [EDITION, RESPONSE_ID], f"the export {location}")
+    schema = StructType([*header.schema, StructField(MALFORMED, StringType())])
+    rows = read_csv(spark, location, schema, strict=False, enforceSchema=False)
+    return rows.withColumns({name: read(name) for name, read in COLUMN_READERS.items() if name in header.columns})
+
 
+def set_aside_malformed(records: DataFrame, store: Store, scratch: Store | None = None) -> tuple[DataFrame, int]:
+    """Parse an export's records once. Returns the sound ones, and how many others went to ``rejected/export``."""
+    records = materialise(records, scratch)
+    location = store.path("rejected", "export")
+    if malformed := write_parquet(records.select(MALFORMED).dropna(), location).count():
+        log.warning("%d records of the export have the wrong width, and were set aside in %s", malformed, location)
+    return records.where(F.isnull(MALFORMED)).drop(MALFORMED), malformed
 
-def load_respondents(spark: SparkSession, location: str) -> DataFrame:
-    """An export as one row per respondent, with the five technology answers corrected, tidy and never null."""
-    people = correct_technologies(first_responses(read_export(spark, location)))
+
+def load_respondents(spark: SparkSession, location: str, store: Store) -> DataFrame:
+    """An export as one row per respondent, with the five technology answers corrected, tidy and never null.
+
+    Records of the wrong width count for nobody, since their cells may be misaligned; the ``store`` keeps them.
+    """
+    responses, _ = set_aside_malformed(read_export(spark, location), store)
+    people = correct_technologies(first_responses(responses))
     return people.withColumns({name: tidy_or_empty(name) for name in TECHNOLOGY_ANSWERS.values()})

@@ -15,9 +15,8 @@ from crosswave.operators.columns import require_columns
 from crosswave.operators.crosswalk import CODE, LINE, SHEET_COLUMNS
 from crosswave.operators.uploads import sheet_lines, with_dialect
 from crosswave.runtime import collect_small
-from crosswave.sources.csv_files import literal_path
 from crosswave.sources.uploads import read_uploads
-from crosswave.storage import require_path
+from crosswave.storage import literal_path, require_path
 
 RULES_SCHEMA = (
     "rule_set string, rule_order int, test_kind string, term string, also_term string, unless_term string, "

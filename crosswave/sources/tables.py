@@ -1,16 +1,37 @@
 """Tables that are given either by catalog name or by location."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crosswave.errors import InputError
 from crosswave.storage import require_path
 
 
-def read_table(spark: SparkSession, name_or_path: str) -> DataFrame:
-    """Parquet files if the text holds a slash, and otherwise the catalog table of that name."""
-    if "/" in name_or_path:
+def is_path(name_or_path: str) -> bool:
+    """Whether a table is given by its location, which a text with a slash is."""
+    return "/" in name_or_path
+
+
+def _require_table(spark: SparkSession, name_or_path: str) -> None:
+    if is_path(name_or_path):
         require_path(spark, name_or_path, "table")
-        return spark.read.parquet(name_or_path)
-    if not spark.catalog.tableExists(name_or_path):
+    elif not spark.catalog.tableExists(name_or_path):
         raise InputError(f"the catalog has no table {name_or_path}; without a metastore, give a path with a slash")
-    return spark.table(name_or_path)
+
+
+def read_table(spark: SparkSession, name_or_path: str) -> DataFrame:
+    """The Parquet files at a path, or the catalog table of a name."""
+    _require_table(spark, name_or_path)
+    return spark.read.parquet(name_or_path) if is_path(name_or_path) else spark.table(name_or_path)
+
+
+def table_location(spark: SparkSession, name_or_path: str) -> str:
+    """Where a table's files lie."""
+    _require_table(spark, name_or_path)
+    if is_path(name_or_path):
+        return name_or_path
+    description = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name_or_path}).first()[0]
+    if not (location := json.loads(description).get("location")):
+        raise InputError(f"{name_or_path} has no files of its own")
+    return location

@@ -10,8 +10,8 @@ from crosswave.operators.uploads import FILE_BYTES, OBJECT_KEY, edition_files
 from crosswave.operators.wide import RawEditions
 from crosswave.questionnaire import EDITIONS, RAW_EDITION, RAW_FILE
 from crosswave.runtime import collect_small, concurrently, small_table
-from crosswave.sources.csv_files import csv_reader, literal_path, read_by_position, read_header
-from crosswave.storage import require_path
+from crosswave.sources.csv_files import read_by_position, read_header
+from crosswave.storage import literal_path, qualified, require_path
 
 HEADERS_SCHEMA = f"{RAW_EDITION} int, ordinal int, header_text string"
 
@@ -33,20 +33,26 @@ def headers_table(spark: SparkSession, headers: Mapping[int, Sequence[str]]) ->
 
 
 def read_edition_folder(spark: SparkSession, folder: str, editions: Sequence[int] = EDITIONS) -> RawEditions:
-    """The raw editions from a folder that holds exactly one answers file for each, read permissively."""
+    """The raw editions from a folder that holds exactly one answers file for each, read permissively.
+
+    A file is read by one task, so a large one comes as a folder of that name, of parts that each have the header.
+    """
     require_path(spark, folder, "answers folder")
-    found = edition_files(read_uploads(spark, folder), editions).groupBy(RAW_EDITION)
-    rows = collect_small(found.agg(F.sum("candidates"), F.min(OBJECT_KEY)), "the editions")
-    candidates = {year: count for year, count, _ in rows}
+    up_to_first_csv = rf"(?is)^.{{{len(qualified(spark, folder))}}}.*?\.csv(?=/|$)"
+    parts = read_uploads(spark, folder).groupBy(F.regexp_extract(OBJECT_KEY, up_to_first_csv, 0).alias(OBJECT_KEY))
+    files = parts.agg(F.min(OBJECT_KEY).alias("first_part"))
+    found = edition_files(files, editions).join(files, OBJECT_KEY, "left").groupBy(RAW_EDITION)
+    rows = collect_small(found.agg(F.sum("candidates"), F.min(OBJECT_KEY), F.min("first_part")), "the editions")
+    candidates = {year: count for year, count, *_ in rows}
     problems = [f"{year}: {candidates.get(year, 0)} files" for year in editions if candidates.get(year) != 1]
     if problems:
         raise GateError(f"{folder} must hold exactly one answers file per edition", problems)
 
-    paths = {year: path for year, _, path in sorted(rows)}
-    headers = concurrently(spark, lambda year: read_header(spark, paths[year]), paths)
+    paths = {year: (path, first_part) for year, _, path, first_part in sorted(rows)}
+    headers = concurrently(spark, lambda year: read_header(spark, paths[year][1]), paths)
 
     def read_edition(year: int) -> DataFrame:
-        file_name = F.lit(paths[year].rsplit("/", 1)[-1]).alias(RAW_FILE)
-        return read_by_position(csv_reader(spark, strict=False), literal_path(paths[year]), headers[year], file_name)
+        path, _ = paths[year]
+        return read_by_position(spark, literal_path(path), headers[year], F.lit(path.rsplit("/")[-1]).alias(RAW_FILE))
 
     return RawEditions({year: read_edition(year) for year in paths}, headers_table(spark, headers))

@@ -1,5 +1,6 @@
 """Locations on any Hadoop file system, and scratch folders that all executors can reach."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
@@ -16,8 +17,13 @@ def join_path(root: str, *parts: str) -> str:
     return "/".join([str(root).rstrip("/"), *parts])
 
 
+def literal_path(path: str) -> str:
+    """A path that Spark won't take for a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -76,6 +82,13 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def read_beginning(spark: SparkSession, location: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file, or all of a shorter one."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readNBytes(size))
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Write a small file, replacing its content if it exists."""
     file_system, path = _resolve(spark, location)

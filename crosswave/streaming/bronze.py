@@ -1,13 +1,19 @@
 """Appending the open edition's records to bronze as they arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crosswave.operators.crosswalk import question_dictionary
 from crosswave.operators.deliveries import FILE_NAME, current_entries, file_contents
 from crosswave.questionnaire import OPEN_EDITION, RAW_EDITION, RAW_FILE
+from crosswave.sinks.files import write_parquet
 from crosswave.sinks.records import checked_run_id
+from crosswave.sources.bronze import arriving_dictionary, arriving_folder
 from crosswave.sources.csv_files import cell_schema
+from crosswave.sources.uploads import headers_table
 from crosswave.storage import Store
 from crosswave.streaming.runner import start
 
@@ -17,34 +23,35 @@ def record_schema(width: int) -> str:
     return f"{RAW_FILE} string, {cell_schema(width)}"
 
 
-def _folder(store: Store, edition: int) -> str:
-    return store.path("bronze", f"arriving_{edition}")
-
-
 def ingest(
     records: DataFrame,
     store: Store,
     edition: int = OPEN_EDITION,
     run_id: str | None = None,
     interval: str | None = None,
+    header: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append every record unchanged, with its edition, ingest time and run id.
 
     The file sink logs the files of each finished batch and readers follow that log, so a record is there
-    exactly once even if its batch was interrupted and repeated.
+    exactly once even if its batch was interrupted and repeated. Silver needs the records' ``header``, unless the
+    bronze job has loaded files of the same edition.
     """
+    if header:
+        dictionary = question_dictionary(headers_table(records.sparkSession, {edition: header}))
+        write_parquet(dictionary, arriving_dictionary(store, edition))
     provenance = {
         RAW_EDITION: F.lit(edition),
         "ingested_at": F.current_timestamp(),
         "pipeline_run_id": F.lit(checked_run_id(run_id)),
     }
-    writer = records.withColumns(provenance).writeStream.format("parquet").option("path", _folder(store, edition))
-    return start(writer, store, f"bronze_{edition}", interval)
+    writer = records.withColumns(provenance).writeStream.format("parquet")
+    return start(writer.option("path", arriving_folder(store, edition)), store, f"bronze_{edition}", interval)
 
 
 def read_ingested(spark: SparkSession, store: Store, edition: int = OPEN_EDITION) -> DataFrame:
     """The records of all finished batches."""
-    return spark.read.parquet(_folder(store, edition))
+    return spark.read.parquet(arriving_folder(store, edition))
 
 
 def file_progress(ingested: DataFrame, manifest: DataFrame, edition: int = OPEN_EDITION) -> DataFrame:

@@ -12,18 +12,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crosswave.functions.rules import RuleBook
-from crosswave.indicators.gold import diversity
-from crosswave.jobs.updates import upsert
+from crosswave.indicators.gold import diversity_of_counts
+from crosswave.operators.counting import add_up
 from crosswave.operators.respondents import KEY, first_responses, unkeyed
-from crosswave.questionnaire import EDITION, OPEN_EDITION, ROW_NO
+from crosswave.questionnaire import COUNT, EDITION, OPEN_EDITION, ROW_NO
+from crosswave.sinks.respondents import PREVIOUS, RespondentTable
 from crosswave.sinks.snapshots import SnapshotTable
 from crosswave.storage import Store
 from crosswave.streaming.runner import start
+from crosswave.streaming.totals import catch_up
 
+SHARE_ANSWERS = ("nivel", "genero")
 
-def respondent_table(spark: SparkSession, store: Store) -> SnapshotTable:
+
+def respondent_table(spark: SparkSession, store: Store) -> RespondentTable:
     """The stored table of one row per respondent."""
-    return SnapshotTable(spark, store.path("live", "respondents"))
+    return RespondentTable(spark, store.path("live", "respondents"))
 
 
 def shares_table(spark: SparkSession, store: Store) -> SnapshotTable:
@@ -39,7 +43,7 @@ def maintain_respondents(responses: DataFrame, store: Store, interval: str | Non
     """
 
     def absorb(batch: DataFrame, _batch_id: int) -> None:
-        upsert(respondent_table(batch.sparkSession, store), first_responses(batch), lt)
+        respondent_table(batch.sparkSession, store).upsert(first_responses(batch), lt)
 
     quarantine = unkeyed(responses).writeStream.format("parquet").option("path", store.path("live", "quarantine"))
     return [
@@ -48,20 +52,32 @@ def maintain_respondents(responses: DataFrame, store: Store, interval: str | Non
     ]
 
 
+def _moves(changes: DataFrame) -> DataFrame:
+    """Each changed respondent joins the cell of its answers, and leaves that of its previous ones."""
+    joined = changes.select(EDITION, *SHARE_ANSWERS, F.lit(1).alias(COUNT))
+    return joined.union(changes.where(F.isnotnull(PREVIOUS)).select(EDITION, f"{PREVIOUS}.*", F.lit(-1)))
+
+
+def _occupied_cells(terms: DataFrame) -> DataFrame:
+    return add_up(terms, EDITION, *SHARE_ANSWERS).where(F.col(COUNT) > 0)
+
+
 def maintain_shares(
     responses: DataFrame, rules: RuleBook, store: Store, edition: int = OPEN_EDITION, interval: str | None = None
 ) -> StreamingQuery:
     """Publish one edition's gender by level after each batch.
 
-    The state holds the two answers as they were typed and is recounted each time. So a respondent whose
-    earlier row comes late moves to another cell, and changed rules apply to everyone from the next batch on.
+    Counts of the two answers as they were typed follow the respondents that a batch changes. So one whose earlier
+    row comes late moves to another cell, and changed rules apply to everyone from the next batch on.
     """
 
     def refresh(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
-        answers = SnapshotTable(spark, store.path("live", "gender_and_level_answers"))
-        upsert(answers, first_responses(batch), lt)
-        shares_table(spark, store).replace(diversity(answers.read(), rules))
+        answers = RespondentTable(spark, store.path("live", "gender_and_level_answers"))
+        counts = SnapshotTable(spark, store.path("live", "gender_and_level_counts"))
+        answers.upsert(first_responses(batch), lt, remember=SHARE_ANSWERS)
+        catch_up(counts, answers, _moves, _occupied_cells)
+        shares_table(spark, store).replace(diversity_of_counts(counts.read(), rules))
 
-    narrow = responses.where(F.col(EDITION) == edition).select(*KEY, ROW_NO, "nivel", "genero")
+    narrow = responses.where(F.col(EDITION) == edition).select(*KEY, ROW_NO, *SHARE_ANSWERS)
     return start(narrow.writeStream.foreachBatch(refresh), store, "gender_by_level", interval)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from crosswave.sources.csv_files import literal_path
-from crosswave.storage import Store, is_folder, require_path
+from crosswave.storage import Store, is_folder, literal_path, require_path
 
 
 def arriving_files(

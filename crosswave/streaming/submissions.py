@@ -6,11 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crosswave.functions.cells import utc_date
 from crosswave.functions.text import is_filled
-from crosswave.operators.counting import count_where
-from crosswave.questionnaire import COUNT, EDITION, RESPONSE_ID, ROW_NO, SENT_AT
+from crosswave.questionnaire import EDITION, RESPONSE_ID, ROW_NO, SENT_AT
 from crosswave.sinks.snapshots import SnapshotTable
-from crosswave.storage import Store
+from crosswave.storage import Store, materialise, temporary_store
 from crosswave.streaming.runner import start
+from crosswave.streaming.totals import catch_up
+
+BLOCK = ["block", EDITION, "send_date", "has_id"]
 
 
 def daily_table(spark: SparkSession, store: Store) -> SnapshotTable:
@@ -19,10 +21,10 @@ def daily_table(spark: SparkSession, store: Store) -> SnapshotTable:
 
 
 def _receipt_blocks(responses: DataFrame) -> DataFrame:
-    """The distinct submissions of each day per block of 64 receipt numbers, each number being one bit.
+    """The submissions of each day per block of 64 receipt numbers, each number being one of its ``bits``.
 
     Setting a bit twice changes nothing, so a redelivered row counts once. Unlike ``dropDuplicates``, this
-    combines copies before the shuffle and keeps one state entry for up to 64 submissions.
+    combines copies before the shuffle and keeps one row for up to 64 submissions.
     """
     dated = responses.where(F.isnotnull(EDITION) & F.isnotnull(SENT_AT))
     return dated.groupBy(
@@ -30,25 +32,44 @@ def _receipt_blocks(responses: DataFrame) -> DataFrame:
         EDITION,
         utc_date(SENT_AT).alias("send_date"),
         is_filled(RESPONSE_ID).alias("has_id"),
-    ).agg(F.expr(f"bit_count(bit_or(shiftleft(1L, int({ROW_NO} & 63))))").alias(COUNT))
+    ).agg(F.expr(f"bit_or(shiftleft(1L, int({ROW_NO} & 63)))").alias("bits"))
+
+
+def _unseen(blocks: DataFrame, seen: SnapshotTable) -> DataFrame:
+    """The blocks with only their new bits. Receipt numbers rise, so their range skips most stored files."""
+    if not seen.exists:
+        return blocks
+    lowest, highest = blocks.agg(F.min("block"), F.max("block")).first()
+    nearby = seen.read().where(F.col("block").between(lowest, highest)).join(blocks, BLOCK, "left_semi")
+    known = nearby.groupBy(BLOCK).agg(F.bit_or("bits").alias("known"))
+    new_bits = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("known", F.lit(0))))
+    return blocks.join(known, BLOCK, "left").select(*BLOCK, new_bits.alias("bits")).where("bits != 0")
+
+
+def _submissions(blocks: DataFrame) -> DataFrame:
+    count = F.bit_count("bits")
+    without_id = F.when(F.col("has_id"), 0).otherwise(count)
+    return blocks.select(EDITION, "send_date", count.alias("submissions"), without_id.alias("without_id"))
 
 
-def _daily_counts(blocks: DataFrame) -> DataFrame:
-    days = blocks.groupBy(EDITION, "send_date").agg(
-        F.sum(COUNT).alias("submissions"), count_where(~F.col("has_id")).alias("without_id")
-    )
+def _daily_counts(terms: DataFrame) -> DataFrame:
+    days = terms.groupBy(EDITION, "send_date").agg(*[F.sum(name).alias(name) for name in ("submissions", "without_id")])
     return days.withColumn("running_total", F.sum("submissions").over(Window.partitionBy(EDITION).orderBy("send_date")))
 
 
 def count_submissions(responses: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Publish each UTC day's submissions, those without an id, and the running total after each batch.
 
-    A late row counts on its own day however late it comes, so there is no watermark. Each batch replaces the
-    small table whole, so a replayed one counts nothing twice.
+    A late row counts on its own day however late it comes, so there is no watermark. Each batch appends the receipt
+    numbers that it is the first to see, and the daily counts grow by those. A replayed batch sees none.
     """
 
-    def publish(blocks: DataFrame, _batch_id: int) -> None:
-        daily_table(blocks.sparkSession, store).replace(_daily_counts(blocks))
+    def absorb(batch: DataFrame, _batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = SnapshotTable(spark, store.path("live", "receipts"))
+        with temporary_store(spark) as scratch:
+            seen.append(_unseen(materialise(_receipt_blocks(batch), scratch), seen))
+        catch_up(daily_table(spark, store), seen, _submissions, _daily_counts)
 
-    writer = _receipt_blocks(responses).writeStream.outputMode("complete").foreachBatch(publish)
-    return start(writer, store, "daily_submissions", interval)
+    narrow = responses.select(EDITION, RESPONSE_ID, ROW_NO, SENT_AT)
+    return start(narrow.writeStream.foreachBatch(absorb), store, "daily_submissions", interval)

@@ -40,7 +40,7 @@ def ship_package(spark: SparkSession) -> None:
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, path = uri.split(":", 1)
     if scheme == "file":
-        return fs.LocalFileSystem(), path
+        return fs.LocalFileSystem(), f"/{path.lstrip('/')}"
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe=':/@')}")
 
 

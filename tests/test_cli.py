@@ -50,6 +50,8 @@ def test_a_refusal_is_explained_and_fails_the_command(store, sample_dir, capsys)
 def test_a_merge_prints_its_counts(store, sample_dir, capsys):
     assert run("merge", table=store.root, responses=f"{sample_dir}/respondents.parquet") == 0
     assert json.loads(capsys.readouterr().out)["updated"] == 0
+    assert [run(command, table=store.root) for command in ("compact", "expired")] == [0, 0]
+    assert json.loads(capsys.readouterr().out) == {"unused_folders": []}
 
 
 def test_a_stream_stops_once_it_has_caught_up(store, sample_dir):

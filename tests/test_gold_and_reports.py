@@ -5,17 +5,17 @@ from pathlib import Path
 
 import pytest
 
-from crosswave.errors import InputError
+from crosswave.errors import GateError, InputError
 from crosswave.indicators.charts import chart_series
 from crosswave.jobs.charts import run_charts
-from crosswave.jobs.gold import GOLD_TABLES, build_gold
+from crosswave.jobs.gold import GOLD_TABLES, build_gold, offer_gold
 from crosswave.jobs.report import INDICATORS, headline_findings, run_report
 from crosswave.plans import gold_sql, published_sql
 from crosswave.runtime import small_table
 from crosswave.sinks.files import write_csv
 from crosswave.sources.dataset import Dataset
 from crosswave.storage import Store
-from tests.support import assert_matches_sql, bag, read_sheet_file, rows, run_sql, write_csv_file
+from tests.support import assert_matches_sql, bag, file_states, read_sheet_file, rows, run_sql, write_csv_file
 
 
 def test_the_catalog_holds_all_nine_tables_as_sorted_files(spark, awkward_dir, store, rules):
@@ -34,12 +34,48 @@ def test_absent_answers_are_unanswered_and_charts_need_no_catalog(spark, store,
     records = [("2024", "a"), ("2024", "a"), ("2025", "a"), ("2025", "b"), ("?", "c")]
     assert build_gold(small_table(spark, records, "ano_pesquisa string, id_resposta string"), rules, store) == 3
 
-    series = run_charts(spark, Store(store.root, "a_later_session"))
+    series, sources = run_charts(spark, Store(store.root, "a_later_session"))
     assert rows(series.where("chart in (1, 4, 6)")) == bag(
         [(1, "2024", 1, 1, None), (1, "2025", 2, 2, None), (4, "Não informado", 1, 2, 100.0)]
     )
     [headline] = read_sheet_file(store.path("charts", "headline"))
     assert headline == {"newest_edition": "2025", "newest_respondents": "2", "all_respondents": "3"}
+    assert len(read_sheet_file(store.path("charts", "sources"))) == 14
+    assert rows(sources.where("chart in (1, 7)")) == bag(
+        [
+            (1, 2024, "none", "gold_summary", "2024", 1, 1),
+            (1, 2025, "none", "gold_summary", "2025–2026 (parcial)", 2, 2),
+            (7, 2025, "none", "gold_ai", "2025–2026 (parcial)", 2, 0),
+        ]
+    )
+
+
+def test_a_refused_build_leaves_the_previous_release_and_a_sound_one_replaces_it(spark, store, rules, monkeypatch):
+    def people(*keys):
+        return small_table(spark, [(2025, key) for key in keys], "ano_pesquisa int, id_resposta string")
+
+    def served():
+        return [spark.table(store.table(name)).first().quantidade for name in ("gold_summary", "gold_pay")]
+
+    build_gold(people("a"), rules, store, "first")
+    sheets, pay = file_states(store.path("gold", "summary")), GOLD_TABLES["pay"]
+    with monkeypatch.context() as patch, pytest.raises(GateError) as refusal:
+        patch.setitem(GOLD_TABLES, "pay", pay._replace(build=lambda everyone, _: pay.build(everyone.limit(1), rules)))
+        build_gold(people("a", "b"), rules, store, "faulty")
+    assert refusal.value.problems == ["gold_pay, 2025: the counts add up to 1, but silver to 2"]
+    assert (served(), file_states(store.path("gold", "summary"))) == ([1, 1], sheets)
+    results = read_sheet_file(store.path("checks", "gold", "faulty"))
+    assert [line["gold_table"] for line in results if line["passed"] == "false"] == ["gold_pay"]
+    record = json.loads(Path(store.path("metrics", "gold", "faulty.json")).read_text())
+    assert (record["released"], record["tables"][0]["grain"]) == (False, ["ano_pesquisa"])
+
+    assert offer_gold(people("a", "b", "c"), rules, store, "first").refusals == []
+    assert served() == [3, 3]
+
+
+def test_without_respondents_gold_is_empty_and_no_chart_has_a_source(spark, store, rules):
+    assert build_gold(small_table(spark, [], "ano_pesquisa int, id_resposta string"), rules, store) == 0
+    assert [table.count() for table in run_charts(spark, store)] == [0, 0]
 
 
 def test_charts_tolerate_missing_columns_unreadable_counts_and_no_priorities(spark):

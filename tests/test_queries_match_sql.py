@@ -11,7 +11,7 @@ from tests.support import assert_matches_sql
 WITHOUT_SQL = """
     probe_csv_dialect csv_strict_check csv_permissive_read technology_name_groups approx_respondent_counts
     approx_frequent_tools approx_age_quartiles rake_open_edition pay_gap_model respondent_segments
-    predict_missing_level level_model_accuracy weighted_salary_shares
+    predict_missing_level level_model_accuracy weighted_salary_shares landing_manifest
 """.split()
 
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from crosswave.errors import GateError
-from crosswave.jobs import release
+from crosswave.jobs import release, selection
 from crosswave.operators.respondents import count_respondents
 from crosswave.runtime import small_table
 from tests.support import bag, read_sheet_file, rows
@@ -51,6 +51,13 @@ def test_reconciliation_notices_a_stale_summary(spark, store):
 def test_a_selection_without_columns_is_refused_and_recorded(spark, store):
     spark.range(3).createOrReplaceTempView("unrelated")
     with pytest.raises(GateError, match="none of the selected columns"):
-        release.publish_selection(spark, "unrelated", store)
+        selection.publish_selection(spark, "unrelated", store)
     [outcome] = read_sheet_file(store.path("checks", "selection"))
     assert (outcome["rule_name"], outcome["passed"]) == ("has_columns", "false")
+
+
+def test_absent_columns_are_published_as_nulls_and_recorded(spark, store):
+    small_table(spark, SOUND, RESPONSES).createOrReplaceTempView("keys_only")
+    published = selection.publish_selection(spark, "keys_only", store)
+    assert rows(published) == bag((*keys, *[None] * 31) for keys in SOUND)
+    assert len(read_sheet_file(store.path("checks", "unasked"))) == 3 * 31

@@ -12,7 +12,7 @@ from crosswave.errors import GateError, InputError
 from crosswave.operators.crosswalk import SHEET_COLUMNS
 from crosswave.runtime import small_table
 from crosswave.sinks.catalog import register_table, save_table
-from crosswave.sinks.files import write_csv, write_parquet, write_sheet
+from crosswave.sinks.files import write_csv, write_long_sheet, write_parquet, write_sheet
 from crosswave.sinks.records import checked_run_id, write_metrics
 from crosswave.sinks.snapshots import SnapshotTable
 from crosswave.sources.csv_files import read_csv, read_header
@@ -54,14 +54,29 @@ def test_a_sheet_is_one_sorted_file(spark, tmp_path):
     assert [int(record["id"]) for record in read_sheet_file(tmp_path)] == list(range(50))
 
 
-def test_an_export_is_typed_deduplicated_and_corrected(spark, tmp_path):
+@pytest.mark.parametrize("size", [0, 500])
+def test_a_long_sheet_is_joined_from_sorted_ranges(spark, tmp_path, many_partitions, size):
+    write_long_sheet(spark.range(size).selectExpr("id", "'a\\n,b' AS text").repartition(5), str(tmp_path), ["id"])
+    assert read_sheet_file(tmp_path) == [{"id": str(number), "text": "a\n,b"} for number in range(size)]
+
+
+def test_export_records_of_the_wrong_width_are_set_aside_and_cells_keep_crlf(spark, tmp_path, store):
+    # A made-up export with CRLF record ends, a long record and a short one.
+    content = b'ano_pesquisa,id_resposta,comentario\r\n2025,1,"x\r\ny"\r\n2025,2,x,y,z\r\n2025,3\r\n'
+    (tmp_path / "export.csv").write_bytes(content)
+    assert rows(load_respondents(spark, str(tmp_path / "export.csv"), store), "comentario") == bag([["x\r\ny"]])
+    set_aside = spark.read.parquet(store.path("rejected", "export")).collect()
+    assert sorted(record.strip() for (record,) in set_aside) == ["2025,2,x,y,z", "2025,3"]
+
+
+def test_an_export_is_typed_deduplicated_and_corrected(spark, tmp_path, store):
     records = [
         ["ano_pesquisa", "id_resposta", "idade", "data_envio", "cloud_preferida"],
         ["2024.0", " 007", "31,5", "2024-10-01 12:00:00", " R "],
         ["2024", "007 ", "31", "01/10/2024 12:00", " R "],
         ["?", "8", "", "", ""],
     ]
-    people = load_respondents(spark, Path(write_csv_file(tmp_path / "export.csv", records)).as_uri())
+    people = load_respondents(spark, Path(write_csv_file(tmp_path / "export.csv", records)).as_uri(), store)
     shown = ["ano_pesquisa", "id_resposta", "idade", "data_envio", "linguagem_corrigida", "tecnologia_data_lake"]
     assert rows(people, *shown) == bag([(2024, "007", 31, datetime(2024, 10, 1, 12), "R", "")])
 
@@ -127,6 +142,17 @@ def test_a_folder_must_hold_one_file_per_edition(spark, tmp_path):
     assert refusal.value.problems == ["2023: 2 files", "2024: 0 files"]
 
 
+def test_an_edition_may_come_as_a_folder_of_parts(spark, tmp_path):
+    for number in "12":
+        write_csv_file(tmp_path / "in box.csv" / "all 2023-2024.csv" / f"{number}.csv", [["id", "a"], [number, "x"]])
+    table = read_edition_folder(spark, str(tmp_path / "in box.csv"), [2023]).tables[2023]
+    assert rows(table) == bag([("all 2023-2024.csv", "1", "x"), ("all 2023-2024.csv", "2", "x")])
+
+    write_csv_file(tmp_path / "in box.csv" / "all 2023-2024.csv" / "3.csv", [["a", "id"], ["x", "3"]])
+    with pytest.raises(Exception, match="FAILED_READ_FILE|header does not conform"):
+        read_edition_folder(spark, str(tmp_path / "in box.csv"), [2023]).tables[2023].collect()
+
+
 def test_registering_again_updates_schema_and_partitions(spark, store):
     def register(table, description):
         write_parquet(table, store.path("t"), "ano_pesquisa")

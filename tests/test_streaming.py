@@ -1,15 +1,18 @@
 """Each stream ends with its batch result, whatever the batches, their order, redeliveries and restarts."""
 
+from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from crosswave.plans import streams_sql
+from crosswave.sinks.snapshots import SnapshotTable
 from crosswave.sources.dataset import Dataset
 from crosswave.streaming import bronze, respondents, submissions
 from crosswave.streaming.runner import arriving_files, await_all
-from tests.support import assert_matches_sql, bag, rows, table_rows
+from tests.support import assert_matches_sql, bag, file_states, rows, table_rows
 
 
 @pytest.fixture
@@ -91,3 +94,28 @@ def test_daily_counts_take_each_submission_once(spark, awkward_dir, inbox, store
     responses, pieces = responses_in(spark, inbox, awkward_dir), latest_first(awkward_dir)
     deliver_with_a_crash(pieces, inbox, store, lambda: [submissions.count_submissions(responses, store)])
     assert_matches_sql(submissions.daily_table(spark, store).read(), streams_sql.STREAM_DAILY_SUBMISSIONS, awkward_dir)
+
+
+@pytest.mark.parametrize("job", ["respondents", "shares", "daily"])
+def test_a_small_batch_after_a_large_one_writes_little(spark, larger_dir, inbox, store, rules, job):
+    table = pq.read_table(f"{larger_dir}/respondents.parquet")
+    newcomer = {"ano_pesquisa": 2025, "id_resposta": "new", "row_no": 10**9, "data_envio": datetime(2025, 11, 1)}
+    responses = responses_in(spark, inbox, larger_dir)
+    start, state = {
+        "respondents": (lambda: respondents.maintain_respondents(responses, store), "respondents"),
+        "shares": (lambda: [respondents.maintain_shares(responses, rules, store)], "gender_and_level_answers"),
+        "daily": (lambda: [submissions.count_submissions(responses, store)], "receipts"),
+    }[job]
+    pq.write_table(table, inbox / "large.parquet")
+    await_all(start())
+    before = file_states(store.path("live"))
+    redelivered_and_new = pa.concat_tables([table[:3], pa.Table.from_pylist([newcomer], table.schema)])
+    pq.write_table(redelivered_and_new, inbox / "small.parquet")
+    await_all(start())
+
+    after = file_states(store.path("live"))
+    written = {path: pq.read_metadata(path).num_rows for path in after.keys() - before if path.suffix == ".parquet"}
+    assert before.items() < after.items()
+    assert sum(count for path, count in written.items() if state in path.parts) == 1
+    assert sum(written.values()) < len(table) / 20
+    assert SnapshotTable(spark, store.path("live", state)).changes_since(1).count() == 1

@@ -2,15 +2,16 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from crosswave.errors import GateError
-from crosswave.jobs import updates
-from crosswave.jobs.updates import Changes, merge_delivery, refresh_edition, with_last_action
+from crosswave.errors import GateError, InputError
+from crosswave.jobs.updates import merge_delivery, refresh_edition, with_last_action
 from crosswave.runtime import small_table
-from crosswave.sinks import snapshots
+from crosswave.sinks import respondents, snapshots
+from crosswave.sinks.catalog import save_table
 from crosswave.sinks.files import write_parquet
-from crosswave.sinks.snapshots import SnapshotTable
+from crosswave.sinks.respondents import Changes, RespondentTable
 from tests.support import bag, file_states, rows
 
 SCHEMA = "ano_pesquisa int, id_resposta string, row_no bigint, nivel string"
@@ -35,16 +36,41 @@ def test_a_refresh_touches_only_its_edition(spark, store):
     assert file_states(Path(store.root) / "ano_pesquisa=2024") == closed
 
 
+@pytest.mark.parametrize(
+    ("records", "schema", "reason"),
+    [
+        ([(2025, "a", 1, 7)], SCHEMA.replace("nivel string", "nivel int"), "nivel is int, but is stored as string"),
+        ([(2025, "a", 1, "x")], SCHEMA.replace("nivel", "level"), "lacks the column nivel\n.*no column level"),
+        ([], SCHEMA, "it is empty, but 2 rows are stored"),
+    ],
+)
+def test_a_snapshot_that_does_not_fit_is_refused_before_anything_is_replaced(spark, store, records, schema, reason):
+    write_parquet(small_table(spark, FIRST, SCHEMA), store.root, "ano_pesquisa")
+    before = file_states(store.root)
+    with pytest.raises(GateError, match=reason):
+        refresh_edition(spark, store.root, small_table(spark, records, schema))
+    assert file_states(store.root) == before
+
+
+def test_the_catalog_sees_a_new_edition_and_its_next_refresh(spark, store):
+    save_table(small_table(spark, FIRST[:1], SCHEMA), store, "silver", "responses", "", partition_by="ano_pesquisa")
+    name, columns = store.table("silver_responses"), ["ano_pesquisa", "id_resposta", "row_no", "nivel"]
+    for snapshot in (FIRST[1:], FIRST[2:]):
+        refresh_edition(spark, name, small_table(spark, snapshot, SCHEMA).select(columns[::-1]))
+        assert rows(spark.table(name), *columns) == bag([FIRST[0], *snapshot])
+
+
 def test_a_merge_replaces_rows_whole_and_rewrites_no_other_edition(spark, store):
-    table = SnapshotTable(spark, store.root)
+    table = RespondentTable(spark, store.root)
     assert merge_delivery(table, small_table(spark, FIRST, SCHEMA)) == Changes(3, 0, 0)
     closed = {part for part in table.version.parts if part[1] == 2024}
 
     assert merge_delivery(table, small_table(spark, SECOND, SCHEMA)) == Changes(1, 1, 2)
     merged = [(*FIRST[0], "kept"), (2025, "a", 5, None, "updated"), (*FIRST[2], "kept"), (*SECOND[2], "inserted")]
-    reopened = SnapshotTable(spark, store.root)
+    reopened = RespondentTable(spark, store.root)
     assert rows(with_last_action(reopened)) == bag(merged)
-    assert reopened.version.notes == {"inserted": 1, "updated": 1, "rejected": 2}
+    superseded = {"2024": 0, "2025": 1}
+    assert reopened.version.notes == {"inserted": 1, "updated": 1, "rejected": 2, "superseded": superseded}
     assert closed < reopened.version.parts
 
     merge_delivery(table, small_table(spark, SECOND, SCHEMA))
@@ -52,22 +78,50 @@ def test_a_merge_replaces_rows_whole_and_rewrites_no_other_edition(spark, store)
 
 
 def test_a_merge_that_stops_before_its_commit_leaves_the_old_table(spark, store, monkeypatch):
-    merge_delivery(SnapshotTable(spark, store.root), small_table(spark, FIRST, SCHEMA))
+    merge_delivery(RespondentTable(spark, store.root), small_table(spark, FIRST, SCHEMA))
 
     def stop(*_):
         raise OSError("stopped")
 
     monkeypatch.setattr(snapshots, "commit_text", stop)
     with pytest.raises(OSError, match="stopped"):
-        merge_delivery(SnapshotTable(spark, store.root), small_table(spark, SECOND, SCHEMA))
-    assert rows(with_last_action(SnapshotTable(spark, store.root)).drop("action")) == bag(FIRST)
-
-
-def test_many_small_merges_are_compacted_and_may_add_columns(spark, store, monkeypatch):
-    monkeypatch.setattr(updates, "MAX_PARTS", 2)
-    table = SnapshotTable(spark, store.root)
-    for key in "abc":
-        merge_delivery(table, small_table(spark, [(2025, key, 1, "x")], SCHEMA))
-    merge_delivery(table, small_table(spark, [(2025, "d", 1, "x", 7)], f"{SCHEMA}, extra int"))
-    assert len(table.version.parts) == 2
-    assert rows(table.read(), "id_resposta", "extra") == bag([("a", None), ("b", None), ("c", None), ("d", 7)])
+        merge_delivery(RespondentTable(spark, store.root), small_table(spark, SECOND, SCHEMA))
+    assert rows(with_last_action(RespondentTable(spark, store.root)).drop("action")) == bag(FIRST)
+
+
+@pytest.mark.parametrize("pushed_ids", [0, 500])
+def test_a_correction_writes_one_row_and_touches_no_stored_file(spark, store, many_partitions, monkeypatch, pushed_ids):
+    monkeypatch.setattr(respondents, "PUSHED_IDS", pushed_ids)
+    table, everyone = RespondentTable(spark, store.root), [(2025, str(number), 1, "old") for number in range(200)]
+    merge_delivery(table, small_table(spark, everyone, SCHEMA))
+    for level in ("newer", "newest"):
+        before = file_states(store.path("data"))
+        assert merge_delivery(table, small_table(spark, [(2025, "0", 2, level)], SCHEMA)) == Changes(0, 1, 0)
+        after = file_states(store.path("data"))
+        assert len(before) > 8 and before.items() < after.items()
+        assert [pq.read_metadata(path).num_rows for path in after.keys() - before if path.suffix == ".parquet"] == [1]
+    assert rows(with_last_action(table).drop("action")) == bag([(2025, "0", 2, "newest"), *everyone[1:]])
+
+
+def test_compaction_is_a_step_of_its_own_and_merges_may_add_columns(spark, store):
+    table = RespondentTable(spark, store.root)
+    merge_delivery(table, small_table(spark, FIRST, SCHEMA))
+    merge_delivery(table, small_table(spark, [(2025, "a", 1, "x", 7)], f"{SCHEMA}, extra int"))
+    closed = {part for part in table.version.parts if part[1] == 2024}
+    assert table.unused_folders() == []
+
+    table.compact()
+    assert closed < table.version.parts and len(table.version.parts) == 2
+    assert table.read_parts(table.version.parts).count() == 3
+    assert [Path(folder).name for folder in table.unused_folders()] == ["ano_pesquisa=2025"] * 2
+    assert merge_delivery(table, small_table(spark, [(2025, "b", 1, "y")], SCHEMA)) == Changes(0, 1, 0)
+    assert rows(table.read(), "nivel", "extra") == bag([("closed", None), ("x", 7), ("y", None)])
+
+
+def test_a_delivery_that_does_not_fit_is_refused_with_a_reason(spark, store):
+    table, delivery = RespondentTable(spark, store.root), small_table(spark, FIRST, SCHEMA)
+    merge_delivery(table, delivery)
+    with pytest.raises(GateError, match="nivel is bigint"):
+        merge_delivery(table, delivery.withColumn("nivel", delivery.row_no))
+    with pytest.raises(InputError, match="id_resposta"):
+        merge_delivery(table, delivery.drop("id_resposta"))
