@@ -1,6 +1,7 @@
 """Running numpy code on the Arrow batches of a DataFrame."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ def map_batches(frame: DataFrame, function: Callable[..., Iterable[tuple]], sche
     arrow_schema = to_arrow_schema(fields)
 
     def apply(batches: Batches) -> Batches:
-        for columns in function((batch for batch in batches if batch.num_rows), *arguments):
-            yield pa.record_batch(list(columns), schema=arrow_schema)
+        for values in function((batch for batch in batches if batch.num_rows), *arguments):
+            yield pa.record_batch(list(values), schema=arrow_schema)
 
     return frame.mapInArrow(apply, fields)
 
@@ -44,6 +45,12 @@ def records(batches: Batches, column: str) -> Iterator[tuple]:
         yield from zip(*[values.to_pylist() for values in chunk.columns])
 
 
+def columns(rows: Iterator[tuple], size: int) -> Iterator[tuple]:
+    """The reverse of ``records``: the columns of up to ``size`` rows at a time."""
+    while lot := list(islice(rows, size)):
+        yield tuple(map(list, zip(*lot)))
+
+
 def as_bytes(texts: pa.Array) -> pa.Array:
     """Texts as their UTF-8 bytes, with nulls empty."""
     return texts.cast(pa.large_binary()).fill_null(b"")

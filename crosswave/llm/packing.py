@@ -1,16 +1,17 @@
 """Packing documents into training sequences by minimum bin slack (Gupta and Ho, 1999).
 
-A document fills as many whole windows as it can, and its remainder is never cut again. The remainders of a pool
-of documents are packed window by window: the longest one goes first, and a subset-sum over the remaining lengths
-picks the multiset that comes closest to filling the rest. Pools are drawn by a hash of the id, so they are small,
-evenly mixed and the same on every run.
+A document first fills as many whole windows as it can. The remainders of a pool of documents are then packed window
+by window: the longest goes first, and a subset-sum over the remaining lengths picks the multiset that comes closest
+to filling the rest. A remainder is cut again only if even that leaves too much slack. Pools are drawn by a hash of
+the id, so they are small, evenly mixed and the same on every run.
 """
 
-from bisect import bisect_right
+from bisect import bisect_right, insort
 from collections import Counter, defaultdict, deque
-from collections.abc import Iterable, Iterator
-from itertools import count, groupby, islice
+from collections.abc import Iterable, Iterator, Mapping, Sized
+from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import Broadcast
@@ -18,20 +19,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswave.errors import InputError
-from crosswave.llm.batches import Batches, chunks, map_batches
+from crosswave.llm.batches import Batches, chunks, columns, map_batches
 from crosswave.llm.frames import document_texts
 from crosswave.llm.tokenising import encoder, read_tokenizer
 
 CAPACITY = 2048
 END_ID = 1
 POOL_DOCUMENTS = 2048
+MAX_SLACK = 0.01
 ID_TYPE = np.dtype("<u4")
 OUTPUT_PIECES = 512
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-def closest_fill(lengths: list[int], stock: Counter, room: int) -> Counter:
-    """The multiset from ``stock`` whose sum is the largest within ``room``. ``lengths`` are its sorted keys.
+class Piece(NamedTuple):
+    """Consecutive ``ids`` of a document, from ``start`` on."""
+
+    doc_id: int
+    doc_tokens: int
+    start: int
+    ids: np.ndarray
+
+    def split(self, length: int) -> tuple["Piece", "Piece"]:
+        """The first ``length`` ids, and the others."""
+        return self._replace(ids=self.ids[:length]), self._replace(start=self.start + length, ids=self.ids[length:])
+
+
+def closest_fill(lengths: list[int], stock: Mapping[int, Sized], room: int) -> Counter:
+    """The multiset of lengths in ``stock`` whose sum is the largest within ``room``. ``lengths`` are its sorted keys.
 
     Bit s of an integer says that the sum s can be reached. Long pieces are tried first, which saves the short ones
     for the last windows.
@@ -39,7 +54,7 @@ def closest_fill(lengths: list[int], stock: Counter, room: int) -> Counter:
     reachable, within_room, steps = 1, (2 << room) - 1, []
     for length in reversed(lengths[: bisect_right(lengths, room)]):
         steps.append((length, reachable))
-        for _ in range(min(stock[length], room // length)):
+        for _ in range(min(len(stock[length]), room // length)):
             reachable |= reachable << length & within_room
         if reachable >> room:
             break
@@ -51,50 +66,68 @@ def closest_fill(lengths: list[int], stock: Counter, room: int) -> Counter:
     return chosen
 
 
-def minimum_slack_windows(piece_lengths: Iterable[int], capacity: int) -> Iterator[list[int]]:
-    """The lengths in each window, longest first, until all pieces are placed."""
-    stock = Counter(piece_lengths)
-    lengths = sorted(stock)
-    while lengths:
-        longest = lengths[-1]
-        stock[longest] -= 1
-        filling = closest_fill(lengths, stock, capacity - longest)
-        stock.subtract(filling)
-        for length in {longest, *filling}:
-            if not stock[length]:
-                del lengths[bisect_right(lengths, length) - 1]
-        yield [longest, *sorted(filling.elements(), reverse=True)]
-
-
-def _pack_pool(pool: int, documents: Iterable[tuple], capacity: int) -> Iterator[tuple]:
-    """The pieces of a pool. Whole windows leave at once, so only the remainders are held."""
-    sequence_ids, remainders = count(pool << 32), defaultdict(deque)
+class Stock:
+    """The pieces that wait for a window, by length."""
+
+    def __init__(self):
+        self._waiting, self._lengths = defaultdict(deque), []
+
+    def add(self, piece: Piece) -> None:
+        """Let a piece wait behind those of its length."""
+        if len(piece.ids) not in self._waiting:
+            insort(self._lengths, len(piece.ids))
+        self._waiting[len(piece.ids)].append(piece)
+
+    def _take(self, length: int) -> Piece:
+        piece = self._waiting[length].popleft()
+        if not self._waiting[length]:
+            del self._waiting[length], self._lengths[bisect_right(self._lengths, length) - 1]
+        return piece
+
+    def windows(self, capacity: int, max_slack: float) -> Iterator[list[Piece]]:
+        """Empty the stock into windows, of which only the last may have more than the share ``max_slack`` free."""
+        while self._lengths:
+            window = [self._take(self._lengths[-1])]
+            filling = closest_fill(self._lengths, self._waiting, capacity - len(window[0].ids))
+            window += map(self._take, sorted(filling.elements(), reverse=True))
+            slack = capacity - sum(len(piece.ids) for piece in window)
+            if slack > max_slack * capacity and self._lengths:
+                head, tail = self._take(self._lengths[-1]).split(slack)
+                window.append(head)
+                self.add(tail)
+            yield window
+
+
+def _pool_windows(documents: Iterable[tuple], capacity: int, max_slack: float) -> Iterator[list[Piece]]:
+    """The windows of a pool. Whole ones leave at once, so only the remainders are held."""
+    remainders = Stock()
     for _, doc_id, ids in documents:
-        whole = len(ids) - len(ids) % capacity
-        for start in range(0, whole, capacity):
-            yield doc_id, start, capacity, len(ids), next(sequence_ids), 0, ids[start : start + capacity].tobytes()
-        if whole < len(ids):
-            remainders[len(ids) - whole].append((doc_id, whole, ids[whole:].tobytes()))
-    lengths = [length for length, waiting in remainders.items() for _ in waiting]
-    for window, sequence_id in zip(minimum_slack_windows(lengths, capacity), sequence_ids):
+        rest = Piece(doc_id, len(ids), 0, ids)
+        while len(rest.ids) >= capacity:
+            whole, rest = rest.split(capacity)
+            yield [whole]
+        if len(rest.ids):
+            remainders.add(rest._replace(ids=rest.ids.copy()))
+    yield from remainders.windows(capacity, max_slack)
+
+
+def _placed(windows: Iterable[list[Piece]], first_sequence: int) -> Iterator[tuple]:
+    for sequence_id, window in enumerate(windows, first_sequence):
         offset = 0
-        for length in window:
-            doc_id, start, ids = remainders[length].popleft()
-            yield doc_id, start, length, start + length, sequence_id, offset, ids
-            offset += length
+        for doc_id, doc_tokens, start, ids in window:
+            yield doc_id, start, len(ids), doc_tokens, sequence_id, offset, ids.astype(ID_TYPE, copy=False).tobytes()
+            offset += len(ids)
 
 
 def _tokenised(batches: Batches, tokenizer: Broadcast, end_id: int) -> Iterator[tuple]:
     for chunk in chunks(batches, "text"):
-        ids = [part.astype(ID_TYPE, copy=False) for part in encoder(tokenizer.value).encode(chunk["text"], end_id)]
+        ids = encoder(tokenizer.value).encode(chunk["text"], end_id)
         yield from zip(chunk["pool"].to_pylist(), chunk["doc_id"].to_pylist(), ids)
 
 
-def _pack(batches: Batches, tokenizer: Broadcast, end_id: int, capacity: int) -> Iterator[tuple]:
+def _pack(batches: Batches, tokenizer: Broadcast, end_id: int, capacity: int, max_slack: float) -> Iterator[tuple]:
     for pool, documents in groupby(_tokenised(batches, tokenizer, end_id), itemgetter(0)):
-        pieces = _pack_pool(pool, documents, capacity)
-        while rows := list(islice(pieces, OUTPUT_PIECES)):
-            yield tuple(map(list, zip(*rows)))
+        yield from columns(_placed(_pool_windows(documents, capacity, max_slack), pool << 32), OUTPUT_PIECES)
 
 
 def pack_documents(
@@ -103,20 +136,23 @@ def pack_documents(
     capacity: int = CAPACITY,
     end_id: int = END_ID,
     pool_documents: int = POOL_DOCUMENTS,
+    max_slack: float = MAX_SLACK,
 ) -> DataFrame:
     """Tokenise the documents, each followed by ``end_id``, and return every piece with its place in a sequence.
 
     A piece holds the ``length`` ids from ``start`` on of its document's ``doc_tokens``, as little-endian unsigned
     32-bit ``ids``, and lies at ``offset`` in ``sequence_id``. Sequence ids are unique but have gaps. An empty or null
     text is just its end id. Remainders of equal length are placed in the order of their ids.
+
+    But for the last of a pool, no sequence has more than the share ``max_slack`` free. At 1 no remainder is ever cut.
     """
-    if capacity < 1 or pool_documents < 1:
-        raise InputError("a sequence needs room for a token, and a pool for a document")
+    if capacity < 1 or pool_documents < 1 or max_slack < 0:
+        raise InputError("capacity and pool size must be positive, and the slack not negative")
     spark, texts = docs.sparkSession, document_texts(docs)
     tokenizer = spark.sparkContext.broadcast(read_tokenizer(spark, tokenizer_file))
     pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(texts.count() // pool_documents + 1)))
     pooled = pooled.repartition("pool").sortWithinPartitions("pool", "doc_id")
-    return map_batches(pooled, _pack, PIECES, tokenizer, end_id, capacity)
+    return map_batches(pooled, _pack, PIECES, tokenizer, end_id, capacity, max_slack)
 
 
 def padded_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:

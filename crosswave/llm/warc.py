@@ -14,7 +14,7 @@ from base64 import b32encode
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from hashlib import sha1
-from itertools import chain, islice
+from itertools import chain
 from string import punctuation
 from typing import BinaryIO
 from urllib.parse import quote
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosswave.errors import InputError
-from crosswave.llm.batches import CHUNK_BYTES, Batches, map_batches, records
+from crosswave.llm.batches import CHUNK_BYTES, Batches, columns, map_batches, records
 from crosswave.llm.frames import GROUP_ROWS, attach, collect_sample, identified, store, summarise, write_table
 from crosswave.storage import Store, join_path, new_folder, qualified, require_path, temporary_store
 from crosswave.tasks import create_file, open_file
@@ -137,9 +137,7 @@ def _write_archives(
 
 
 def _index_columns(batches: Batches, *settings) -> Iterator[tuple]:
-    places = _write_archives(batches, *settings)
-    while rows := list(islice(places, INDEX_ROWS)):
-        yield tuple(map(list, zip(*rows)))
+    return columns(_write_archives(batches, *settings), INDEX_ROWS)
 
 
 def write_warc(

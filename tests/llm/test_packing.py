@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from crosswave.llm.packing import closest_fill, minimum_slack_windows, pack_documents, padded_sequences
+from crosswave.llm.packing import Piece, Stock, closest_fill, pack_documents, padded_sequences
 from crosswave.llm.queries import packed_pieces
 from tests.llm.brute_force import token_ids
 from tests.llm.corpus import documents, prose, with_odd_ids
@@ -36,6 +36,13 @@ def assert_packs(pieces, texts, capacity):
     return filled / capacity / len(by_sequence)
 
 
+def windows_of(lengths, max_slack):
+    stock = Stock()
+    for doc_id, length in enumerate(lengths):
+        stock.add(Piece(doc_id, length, 0, np.arange(length)))
+    return [[len(piece.ids) for piece in window] for window in stock.windows(10, max_slack)]
+
+
 def test_the_query_packs_every_id_with_little_padding(spark, larger_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(larger_dir, "documents")}
     assert assert_packs(packed_pieces(spark, larger_dir), texts, 2048) > 0.995
@@ -45,14 +52,19 @@ def test_the_query_packs_every_id_with_little_padding(spark, larger_dir):
 @given(st.lists(st.integers(1, 30), max_size=9), st.integers(0, 80))
 def test_the_fill_is_the_best_of_all_subsets(lengths, room):
     stock = Counter(lengths)
-    chosen = closest_fill(sorted(stock), stock, room)
+    chosen = closest_fill(sorted(stock), {length: range(count) for length, count in stock.items()}, room)
     sums = [sum(subset) for size in range(len(lengths) + 1) for subset in combinations(lengths, size)]
     assert chosen <= stock
     assert sum(chosen.elements()) == max(total for total in sums if total <= room)
 
 
 def test_windows_are_filled_exactly_where_first_fit_decreasing_needs_one_more():
-    assert list(minimum_slack_windows([5, 4, 3, 3, 3, 2], 10)) == [[5, 3, 2], [4, 3, 3]]
+    assert windows_of([5, 4, 3, 3, 3, 2], max_slack=0) == [[5, 3, 2], [4, 3, 3]]
+
+
+def test_a_piece_is_cut_only_where_no_subset_fills_the_window_well_enough():
+    assert windows_of([7, 7, 7, 9], max_slack=0.3) == [[9], [7], [7], [7]]
+    assert windows_of([7, 7, 7, 9], max_slack=0.1) == [[9], [7, 3], [7, 3], [1]]
 
 
 def test_odd_documents_are_packed_alike_however_they_are_partitioned(spark):
@@ -63,8 +75,14 @@ def test_odd_documents_are_packed_alike_however_they_are_partitioned(spark):
     assert pack_documents(documents(spark, {})).isEmpty()
 
 
+def test_copies_of_an_awkward_length_still_fill_their_sequences(spark):
+    texts = dict.fromkeys(range(300), " a" * 34)
+    pieces = pack_documents(documents(spark, texts), capacity=64).withColumn("ids_crc32", F.crc32("ids"))
+    assert assert_packs(pieces, texts, 64) > 0.99
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
-    pieces = pack_documents(documents(spark, {1: " a" * 4, 2: "", 3: " b" * 3}), capacity=8)
+    pieces = pack_documents(documents(spark, {1: " a" * 4, 2: "", 3: " b" * 3}), capacity=8, max_slack=1)
     padded = padded_sequences(pieces, capacity=8, pad_id=9).collect()
     sequences = {tuple(row.doc_ids): np.frombuffer(row.ids, "<u4").tolist() for row in padded}
     assert sequences == {(1, 2): [*token_ids(" a" * 4, 1), 1, 9, 9], (3,): token_ids(" b" * 3, 1)}
