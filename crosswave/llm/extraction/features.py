@@ -70,6 +70,15 @@ class Forest:
         operation.at(results, self.parent, values * (self.own.depth > 0).astype(float))
         return results
 
+    def _openings(self) -> np.ndarray:
+        """How each node's first block looks: 0 like prose, 1 like a label, 2 like a link, and 3 like a heading."""
+        own, last = self.own, len(self.root) - 1
+        is_heading = np.isin(own.kind[self.parent], [Kind.HEADLINE, Kind.HEADING])
+        is_label = (own.chars < LENGTHS[1]) & (own.ends_sentence == 0)
+        looks = np.select([4 * own.link_chars > own.chars, is_heading, is_label], [2, 3, 1])
+        first_block = np.minimum.accumulate(np.where(own.kind == Kind.TEXT, np.arange(last + 1), last)[::-1])[::-1]
+        return looks[first_block]
+
     def features(self) -> tuple[np.ndarray, int]:
         """For each node the numbers of its features, and how many features there are in all."""
         own, numbers = self.own, np.arange(len(self.root))
@@ -80,6 +89,10 @@ class Forest:
         counted = prose * weights
         largest_child = self._over_children(np.maximum, counted)
 
+        _, family, family_sizes = np.unique(self.parent << 32 | own.style, return_inverse=True, return_counts=True)
+        other_twins = family_sizes[family] - 1
+        read_so_far = np.cumsum((own.chars - own.link_chars) * weights[self.parent] * weights[self.parent[self.parent]])
+
         kind = own.kind, len(Kind)
         hint = own.hint, len(Hint)
         parent_kind = own.kind[self.parent], len(Kind)
@@ -95,11 +108,16 @@ class Forest:
         with_headline = _graded(_share(self._over_children(np.add, counted * holds_headline), prose), [0.2, 0.6])
         bare_headline = self._over_children(np.add, holds_headline & (blocks == 1)) > 0, 2
         place = has_headline * np.where(holds_headline, 1, np.where(numbers < self.headline, 2, 3)), 4
+        twins = _graded(other_twins, [1, 3])
+        is_record = (blocks > 1) & (other_twins > 0)
+        in_records = _graded(_share(self._over_children(np.add, blocks * is_record), blocks), [0.6])
+        opening = self._openings(), 4
+        since_headline = _graded((read_so_far[numbers - 1] - read_so_far[self.headline]) * (place[0] == 3), [1, 150])
         is_largest = counted >= largest_child[self.parent], 2
         controls = self.totals(self.controls) > 0, 2
         marked = own.hint == Hint.CONTENT
         holds_marked = self.totals(marked, weights) - marked >= 1, 2
-        families = [
+        combinations = [
             [(own.depth == 0, 2), (blocks > 0, 2)],
             [hint],
             [links],
@@ -118,11 +136,16 @@ class Forest:
             [size, in_paragraphs, place],
             [of_parent, is_largest],
             [of_page, place],
+            [place, since_headline, size],
+            [place, since_headline, hint],
+            [kind, twins, links],
+            [twins, size, opening],
+            [in_records, opening, in_paragraphs],
             [with_headline, bare_headline, in_paragraphs],
         ]
         columns, count = [], 0
-        for family in families:
-            values, shape = zip(*family)
+        for parts in combinations:
+            values, shape = zip(*parts)
             columns.append(count + np.ravel_multi_index(values, shape))
             count += int(np.prod(shape))
         return np.stack(columns, axis=1), count

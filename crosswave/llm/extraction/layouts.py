@@ -7,6 +7,7 @@ nameless boxes, in a layout table or above a long thread of comments. These page
 from collections.abc import Iterator
 from random import Random
 from string import ascii_lowercase
+from zlib import crc32
 
 from crosswave.llm.extraction.model import BLOCK_SEPARATOR
 
@@ -16,9 +17,10 @@ class _Site:
 
     def __init__(self, random: Random, vocabulary: list[str]):
         self.random, self.vocabulary = random, vocabulary
-        self.naming = random.choice(["tags", "classes", "none"])
+        self.naming = random.choice(["tags", "classes", "none", "none"])
         self.paragraph_tag = "div" if self.chance(0.15) else "p"
         self.in_table = self.chance(0.3 if self.naming == "none" else 0.08)
+        self.has_classes = self.chance(0.6)
         self.main_blocks = []
 
     def chance(self, probability: float) -> bool:
@@ -36,9 +38,13 @@ class _Site:
     def some_of(self, probability: float, *makers) -> str:
         return "".join(make() for make in makers if self.chance(probability))
 
+    def box(self, name: str, inside: str) -> str:
+        """A box without a telling name. Some sites still give boxes of one purpose the same class."""
+        return f'<div class="c{crc32(name.encode())}">{inside}</div>' if self.has_classes else f"<div>{inside}</div>"
+
     def part(self, tag: str, name: str, inside: str, always_named: bool = False) -> str:
         if not always_named and (self.naming == "none" or self.chance(0.04)):
-            return f"<div>{inside}</div>"
+            return self.box(name, inside)
         if self.naming == "tags" and tag not in ("div", "section") and self.chance(0.7):
             return f"<{tag}>{inside}</{tag}>"
         tag = tag if self.naming == "tags" else "div"
@@ -59,6 +65,9 @@ class _Site:
         text = f"{self.words(3, 40)}. {self.some_of(0.3, self.link)}"
         return f"<p>{text}</p>" if self.chance(0.6) else text
 
+    def offer(self) -> str:
+        return f'<a href="/">{self.words(3, 9)}</a> {self.words(0, 4)}'
+
     def menu(self) -> str:
         return self.part("nav", "menu", self.links())
 
@@ -70,27 +79,31 @@ class _Site:
         return self.part("div", "notice", self.remark() + "<button>OK</button>" * self.chance(0.6))
 
     def advert(self) -> str:
-        return self.part("aside", "ad", self.remark() if self.chance(0.6) else self.link(9))
+        return self.part("aside", "ad", self.remark() if self.chance(0.6) else self.offer())
 
     def form(self) -> str:
         return f"<form>{self.some_of(0.4, self.heading, self.remark)}<label>{self.words(1, 3)}</label><input></form>"
 
     def teasers(self) -> str:
         tag = "article" if self.naming == "tags" else "div"
-        teasers = self.several(lambda: f"<{tag}><h4>{self.link(8)}</h4>{self.remark()}</{tag}>", 2, 3)
-        return self.part("section", "related", self.heading() + (teasers if self.chance(0.4) else self.links(9)))
+        title = self.random.choice(["<h4>{}</h4>", "{}"])
+        return self.several(lambda: f"<{tag}>{title.format(self.link(8))}<p>{self.words(8, 30)}.</p></{tag}>", 2, 4)
+
+    def related(self) -> str:
+        return self.part("section", "related", self.heading() + (self.teasers() if self.chance(0.4) else self.links(9)))
 
     def sidebar(self) -> str:
-        boxes = self.some_of(0.5, self.heading, self.remark) + self.links(6) + self.some_of(0.2, self.advert, self.form)
-        return self.part("aside", "sidebar", boxes)
+        boxes = self.some_of(0.5, self.heading, self.remark) + (self.teasers() if self.chance(0.25) else self.links(6))
+        return self.part("aside", "sidebar", boxes + self.some_of(0.2, self.advert, self.form))
 
     def comments(self) -> str:
         tag = self.random.choice(["div", "div", "li", "article" if self.naming == "tags" else "div"])
         name = "" if self.naming == "none" else self.random.choice(["", ' class="comment"'])
-        author = self.random.choice([self.link, self.heading, lambda: f"<div>{self.words(1, 4)}</div>"])
-        thread = self.several(lambda: f"<{tag}{name}>{author()}<p>{self.prose()}</p></{tag}>", 1, 7)
+        author = self.random.choice([self.link, self.offer, self.heading, lambda: self.words(1, 4), str])
+        reply = self.some_of(0.3, self.link)
+        thread = self.several(lambda: f"<{tag}{name}>{author()}<p>{self.prose()}</p>{reply}</{tag}>", 2, 7)
         thread = f"<ol>{thread}</ol>" if tag == "li" else thread
-        return self.part("section", "comments", self.some_of(0.7, self.heading) + thread + self.some_of(0.3, self.form))
+        return self.part("section", "comments", self.some_of(0.6, self.heading) + thread + self.some_of(0.2, self.form))
 
     def footer(self) -> str:
         return self.part("footer", "footer", self.some_of(0.5, self.links) + self.several(self.remark, 1, 2))
@@ -99,7 +112,8 @@ class _Site:
         """An element around one block of the main text, whose beginning may be a link."""
         self.main_blocks.append(text)
         cut = int(len(text) * link_share)
-        return f'<{tag}><a href="/">{text[:cut]}</a>{text[cut:]}</{tag}>'
+        style = f' class="c{len(self.main_blocks) > 1:d}"' if tag == "div" and self.has_classes else ""
+        return f'<{tag}{style}><a href="/">{text[:cut]}</a>{text[cut:]}</{tag}>'
 
     def paragraph(self) -> str:
         if self.chance(0.03):
@@ -108,10 +122,11 @@ class _Site:
 
     def insert(self) -> str:
         """Furniture in the middle of an article, where only its name, its links or its controls give it away."""
-        inside = self.random.choice([self.remark, self.remark, self.links, self.teasers, self.comments])()
+        inside = self.random.choice([self.remark, self.remark, self.links, self.related, self.comments])()
         named = self.part(self.random.choice(["aside", "div", "footer", "section"]), "promo", inside, always_named=True)
-        others = [self.form(), f'<p class="ad">{self.prose()}</p>', f"<div>{self.heading()}{self.links(8)}</div>"]
-        return named if self.chance(0.7) else self.random.choice(others)
+        named = f'<p class="ad">{self.prose()}</p>' if self.chance(0.15) else named
+        links = self.box("links", self.offer() if self.chance(0.6) else self.some_of(0.6, self.heading) + self.links(8))
+        return self.random.choices([named, links, self.form()], [1 if self.naming == "none" else 6, 3, 1])[0]
 
     def passage(self) -> str:
         def row() -> str:
@@ -133,19 +148,39 @@ class _Site:
         ]
         return self.paragraph() if self.chance(0.6) else self.random.choice(makers)()
 
-    def article(self, headline: str) -> str:
+    def title(self, headline: str) -> str:
+        tag = self.random.choices(["h1", "h2", "div"], [6, 1, 6 if self.paragraph_tag == "div" else 1])[0]
+        return self.main(tag, headline, self.chance(0.05))
+
+    def body(self) -> str:
+        """The passages of an article, on some sites in a row of equal boxes."""
+
+        def chunk() -> str:
+            return self.box("chunk", self.several(self.paragraph, 1, most)) + self.some_of(0.2, self.insert)
+
+        if self.chance(0.12):
+            most = self.random.choice([1, 4])
+            return self.several(chunk, 2, 5)
+        return self.paragraph() + self.several(self.passage, 0, self.random.choice([0, 3, 9]))
+
+    def article(self, headline: str | None) -> str:
         top = self.some_of(0.08, self.insert)
-        if self.chance(0.85):
-            title = self.main(self.random.choice(["h1", "h1", "h1", "h1", "h2", "div"]), headline, self.chance(0.05))
+        if headline and self.chance(0.85):
+            title = self.title(headline)
             top += self.part("header", "entry-header", title) if self.chance(0.2) else title
-        body = self.paragraph() + self.several(self.passage, 0, self.random.choice([0, 3, 9]))
-        body = self.part("div", "entry-content", body) if self.chance(0.3) else body
-        return top + body + self.some_of(0.15, self.insert)
+        body = self.part("div", "entry-content", self.body()) if self.chance(0.3) else self.body()
+        return top + body + self.some_of(0.12, self.insert, self.comments)
 
     def main_column(self, headline: str, amount: float) -> str:
-        article = self.some_of(0.95, lambda: self.part("article", "post", self.article(headline)))
-        column = self.some_of(amount / 3, self.menu) + article + self.some_of(amount, self.teasers, self.comments)
-        return self.part("main", "content", column) if self.chance(0.6) else column
+        """The article between a breadcrumb trail and comments. Some sites set the headline above its element."""
+        column = self.some_of(amount / 3, self.menu)
+        if self.chance(0.12):
+            column += self.box("title", self.title(headline)) if self.chance(0.6) else self.title(headline)
+            column += self.part("article", "post", self.article(None))
+        elif self.chance(0.96):
+            column += self.part("article", "post", self.article(headline))
+        column += self.some_of(amount, self.related, self.comments)
+        return self.part("main", "content", column) if self.chance(0.5) else column
 
     def bare_page(self) -> str:
         """Text without an article element or a headline."""

@@ -5,7 +5,7 @@ a child in a pair of states is log-linear in the child's features. A short line
 of an article, and boilerplate in a sidebar. Messages pass a level at a time through all trees of a batch.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 
@@ -19,9 +19,10 @@ TRANSITIONS = np.tril(np.full((len(STATES), len(STATES)), IMPOSSIBLE), -1)
 SAME_STATE = TRANSITIONS + TRANSITIONS.T
 BLOCK_SEPARATOR = "\n\n"
 
-STEPS = 100
+EPOCHS = 25
+BATCH_PAGES = 150
 LEARNING_RATE = 0.15
-PENALTY = 0.05
+PENALTY = 0.005
 
 
 def _over_child_states(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,26 +97,39 @@ def _observed_pairs(forest: Forest, labels: np.ndarray) -> np.ndarray:
     return observed
 
 
-def fit_weights(examples: Iterable[tuple[str, str]]) -> np.ndarray:
-    """Weights by (parent state, child state, feature) from pairs of html and main text.
+class _TrainingBatch:
+    """Some labelled pages, with their distinct rows of features."""
 
-    Adam takes a fixed number of steps up the penalised conditional likelihood, whose gradient is the difference
-    between the labelled and the expected pairs of states.
-    """
-    pages = [(Outline(html), main_text) for html, main_text in examples]
-    forest = Forest([outline for outline, _ in pages])
-    observed = _observed_pairs(forest, np.concatenate([_labels(*page) for page in pages]))
-    features, count = forest.features()
-    patterns, pattern_of = np.unique(features, axis=0, return_inverse=True)
-    weights, mean, variance = np.zeros((3, len(STATES), len(STATES), count))
-    for step in range(1, STEPS + 1):
-        log_potentials, damped = _log_potentials(forest, _scores(weights, patterns).take(pattern_of, 2))
-        errors = (pair_marginals(forest, log_potentials) - observed) * ~forest.is_redundant
+    def __init__(self, examples: Sequence[tuple[str, str]]):
+        pages = [(Outline(html), main_text) for html, main_text in examples]
+        self._forest = Forest([outline for outline, _ in pages])
+        self._observed = _observed_pairs(self._forest, np.concatenate([_labels(*page) for page in pages]))
+        features, self.feature_count = self._forest.features()
+        self._patterns, self._pattern_of = np.unique(features, axis=0, return_inverse=True)
+
+    def gradient(self, weights: np.ndarray) -> np.ndarray:
+        """The slope of the negative conditional log-likelihood: the expected pairs of states less the labelled ones."""
+        forest, patterns = self._forest, self._patterns
+        log_potentials, damped = _log_potentials(forest, _scores(weights, patterns).take(self._pattern_of, 2))
+        errors = (pair_marginals(forest, log_potentials) - self._observed) * ~forest.is_redundant
         errors -= damped * errors.sum(axis=1, keepdims=True)
-        gradient = PENALTY * weights
+        gradient = np.zeros_like(weights)
         for pair in zip(*np.nonzero(TRANSITIONS == 0)):
-            by_pattern = np.bincount(pattern_of, errors[pair])
-            gradient[pair] += np.bincount(patterns.ravel(), np.repeat(by_pattern, patterns.shape[1]), count)
+            by_pattern = np.repeat(np.bincount(self._pattern_of, errors[pair]), patterns.shape[1])
+            gradient[pair] = np.bincount(patterns.ravel(), by_pattern, self.feature_count)
+        return gradient
+
+
+def fit_weights(examples: Sequence[tuple[str, str]]) -> np.ndarray:
+    """Weights by (parent state, child state, feature) from pairs of html and main text.
+
+    Adam makes a fixed number of passes over mini-batches, at a rate that falls to zero.
+    """
+    count = len(examples) // BATCH_PAGES + 1
+    batches = [_TrainingBatch(examples[first::count]) for first in range(count)]
+    weights, mean, variance = np.zeros((3, len(STATES), len(STATES), batches[0].feature_count))
+    for rate, batch in zip(np.linspace(LEARNING_RATE, 0, EPOCHS * count), batches * EPOCHS):
+        gradient = batch.gradient(weights) + PENALTY * weights
         mean, variance = 0.9 * mean + 0.1 * gradient, 0.9 * variance + 0.1 * gradient**2
-        weights -= LEARNING_RATE * (1 - step / (STEPS + 1)) * mean / (np.sqrt(variance * (1 - 0.9**step)) + 0.1)
+        weights -= rate * mean / (np.sqrt(variance) + 0.1)
     return weights

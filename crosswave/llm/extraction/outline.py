@@ -74,12 +74,16 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class Node(NamedTuple):
-    """An element or a text block. Its parent comes earlier in the page; the root is its own parent."""
+    """An element or a text block. Its parent comes earlier in the page; the root is its own parent.
+
+    Elements of a page with the same tag and class have the same ``style``.
+    """
 
     parent: int
     depth: int
     kind: int
     hint: int
+    style: int = 0
     chars: int = 0
     link_chars: int = 0
     ends_sentence: bool = False
@@ -116,7 +120,7 @@ class Outline(HTMLParser):
         self.controls: list[int] = []
         self.title = ""
         self._open = [_Open("", 0, False, False)]
-        self._places = defaultdict(list)
+        self._places, self._styles = defaultdict(list), {}
         self._pieces, self._link_chars, self._after_break = [], 0, False
         self.feed(html.removeprefix("\ufeff"))
         if self.rawdata.startswith("<") and len(self.rawdata) > 1:
@@ -139,7 +143,7 @@ class Outline(HTMLParser):
             text = tidy("".join(self._pieces))
             if text and not text.isspace():
                 link_chars = min(self._link_chars, len(text))
-                self.blocks[self._add(Kind.TEXT, Hint.NONE, len(text), link_chars, text[-1] in ".!?。")] = text
+                self.blocks[self._add(Kind.TEXT, Hint.NONE, 0, len(text), link_chars, text[-1] in ".!?。")] = text
             self._pieces, self._link_chars = [], 0
         self._after_break = False
 
@@ -190,7 +194,8 @@ class Outline(HTMLParser):
             linked = linked or hint == Hint.FURNITURE or (tag == "a" and any(name == "href" for name, _ in attrs))
         elif not unseen:
             self._end_block()
-            node = self._add(BLOCKS[tag], hint)
+            style = self._styles.setdefault((tag, dict(attrs).get("class")), len(self._styles) + 1)
+            node = self._add(BLOCKS[tag], hint, style)
         self._places[tag].append(len(self._open))
         self._open.append(_Open(tag, node, unseen, linked))
 

@@ -16,7 +16,7 @@ from crosswave.tasks import ship_package
 
 SAMPLE_PAGES = 100
 SAMPLE_PAGE_BYTES = 256 << 10
-LAYOUT_PAGES = 800
+LAYOUT_PAGES = 1800
 BATCH_BYTES = 1 << 20
 
 
