@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosswave.operators.skew import with_group_summary
-from crosswave.storage import materialise
+from crosswave.storage import Store, materialise
 
 HIGH, LOW = "high", "low"
 
@@ -37,14 +37,14 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where("points = 1 and edges > 1").isEmpty()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Store | None = None) -> DataFrame:
     """From two columns of linked ids, each ``node`` with the smallest id of its ``component``.
 
-    The smallest node of a component has no row of its own.
+    The smallest node of a component has no row of its own. Every pass is stored, in ``scratch`` if that is given.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias(HIGH), F.least(*ends).alias(LOW))
-    edges = materialise(edges.where(F.col(HIGH) != F.col(LOW)).distinct())
+    edges = materialise(edges.where(F.col(HIGH) != F.col(LOW)).distinct(), scratch)
     while not _are_stars(edges):
-        edges = materialise(_small_star(_large_star(edges).distinct()).distinct())
+        edges = materialise(_small_star(_large_star(edges).distinct()).distinct(), scratch)
     return edges.toDF("node", "component")
