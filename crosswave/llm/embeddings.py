@@ -156,7 +156,7 @@ def embedding_classes(
         shards = 4 * count // capacity + 1
         hasher = Hasher.tuned(shards, lengths, min_cosine, miss_rate, seed)
         links = _links(nodes, hasher, min_cosine, shards, capacity, scratch)
-        classes = with_component_ids(nodes.drop("embedding"), links.select("node", "leader"))
+        classes = with_component_ids(nodes.drop("embedding"), links.select("node", "leader"), scratch)
         classes = classes.join(links.groupBy("node").agg(F.sum("links").alias("links")).hint("merge"), "node", "left")
         classes = store(classes.withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col(GROUP_ROWS) - 1))
     linked = attach(usable.drop("embedding"), classes, "digest", "vec_id").select("vec_id", "n_links", "component_id")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosswave.operators.components import connected_components
+from crosswave.storage import Store
 
 
 class LocalClasses:
@@ -29,7 +30,7 @@ class LocalClasses:
         return self._ids[self._roots[self._places]]
 
 
-def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def with_component_ids(nodes: DataFrame, links: DataFrame, scratch: Store) -> DataFrame:
     """Give each ``node`` the smallest id that it reaches through two columns of ``links``, its own included."""
-    labelled = nodes.join(connected_components(links).hint("merge"), "node", "left")
+    labelled = nodes.join(connected_components(links, scratch).hint("merge"), "node", "left")
     return labelled.select(*nodes.columns, F.coalesce("component", "node").alias("component_id"))

@@ -135,7 +135,7 @@ def simhash_classes(
     with temporary_store(docs.sparkSession) as scratch:
         nodes = store(summarise(fingerprints, "fingerprint", node=F.min("doc_id")), scratch)
         links = _links(_shard_trees(nodes, max_distance, shard_nodes, scratch), max_distance, max_broadcast_bytes)
-        classes = store(with_component_ids(nodes, links))
+        classes = store(with_component_ids(nodes, links, scratch))
     return attach(fingerprints, classes, "fingerprint", "doc_id").select("doc_id", "fingerprint", "component_id")
 
 
