@@ -80,7 +80,10 @@ class Forest:
         return looks[first_block]
 
     def features(self) -> tuple[np.ndarray, int]:
-        """For each node the numbers of its features, and how many features there are in all."""
+        """For each node the numbers of its features, and how many features there are in all.
+
+        A property is a pair of its value per node and its number of values. A feature is a combination of values.
+        """
         own, numbers = self.own, np.arange(len(self.root))
         has_headline = self.headline != self.root
         holds_headline = self.totals((numbers == self.headline) & has_headline) > 0
@@ -91,7 +94,8 @@ class Forest:
 
         _, family, family_sizes = np.unique(self.parent << 32 | own.style, return_inverse=True, return_counts=True)
         other_twins = family_sizes[family] - 1
-        read_so_far = np.cumsum((own.chars - own.link_chars) * weights[self.parent] * weights[self.parent[self.parent]])
+        in_furniture = np.minimum(weights, weights[self.parent])[self.parent] < 1
+        read_so_far = np.cumsum((own.chars - own.link_chars) * ~in_furniture)
 
         kind = own.kind, len(Kind)
         hint = own.hint, len(Hint)
