@@ -70,6 +70,8 @@ IMPLIED_ENDS = {
     "tr": (["td", "th", "tr"], ["table"]),
 }
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert thousands of digits. Eight are already beyond any code point.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -122,7 +124,7 @@ class Outline(HTMLParser):
         self._open = [_Open("", 0, False, False)]
         self._places, self._styles = defaultdict(list), {}
         self._pieces, self._link_chars, self._after_break = [], 0, False
-        self.feed(html.removeprefix("\ufeff"))
+        self.feed(LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
         if self.rawdata.startswith("<") and len(self.rawdata) > 1:
             # The page ends inside a tag or a comment.
             self.rawdata = ""
@@ -204,6 +206,8 @@ class Outline(HTMLParser):
         # The end of an inline element never ends a block that began inside it.
         if place and (tag in BLOCKS or self._open[place].node == self._open[-1].node):
             self._close_from(place)
+        elif tag == "p":
+            self._end_block()
 
     def handle_data(self, data: str) -> None:
         tag, _, unseen, linked = self._open[-1]

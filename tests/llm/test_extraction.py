@@ -94,11 +94,13 @@ def test_labelled_pages_teach_a_layout_of_their_own(spark, model):
     ("markup", "blocks"),
     [
         ("<p> a &amp;amp;\n\t<b>b</b>c&nbsp;&#233;&lt;p&gt; </p><p>&nbsp;</p>", ["a &amp; bc\u00a0é<p>"]),
+        (f"&#{'0' * 5000}65;</p>&#{'9' * 5000};", ["A", "\ufffd"]),
         ("a<br>b<br> <br/>c<hr>d<div>e</div>f", ["a b", "c", "d", "e", "f"]),
         ('<script>x="</p>"</script><style>p{}</style><!-- <p>no --><p hidden>no<p>a<svg><text>no</text></svg>', ["a"]),
         ('<P>a<span style="display: none">no<span>no</span>no</span>b</i></div><![if x]>c<![nonsense]>', ["abc"]),
         ("<b><p>a</b>b</p><ul><li>c<ul><li>d</ul><li>e</ul>1 < 2<a href='cut", ["ab", "c", "d", "e", "1 < 2"]),
     ],
+    ids=["spaces", "long numbers", "breaks", "unseen", "stray tags", "misnesting"],
 )
 def test_markup_is_read_as_a_browser_would(markup, blocks):
     assert list(Outline(markup).blocks.values()) == blocks
