@@ -14,7 +14,7 @@ from crosswave.errors import GateError
 from crosswave.operators.columns import stack, type_conflicts
 from crosswave.operators.respondents import KEY
 from crosswave.questionnaire import EDITION, RESPONSE_ID, ROW_NO
-from crosswave.runtime import broadcast_if_small, collect_small
+from crosswave.runtime import broadcast_if_small
 from crosswave.sinks.snapshots import CHANGED_IN, COMMIT, SnapshotTable
 
 # Stored with a row that replaced another: the commit that holds that one, and those of its answers that were asked for.
@@ -38,17 +38,19 @@ class RespondentTable(SnapshotTable):
     """The respondents as of the newest version."""
 
     @property
-    def _superseded(self) -> dict[str, int]:
-        """By edition, the number of stored rows that a later one has replaced."""
-        return self.version.notes.get("superseded", {})
+    def _superseded(self) -> int:
+        """The number of stored rows that a later one has replaced."""
+        return self.version.notes.get("superseded", 0)
 
     def _current(self, wanted: Column) -> DataFrame:
         rows = self.read_parts(self.version.parts).where(wanted)
-        if not (superseded := sum(self._superseded.values())):
+        if not self._superseded:
             return rows
-        commits = sorted({commit for commit, _ in self.version.parts})
-        replaced = rows.where(F.col(REPLACES).isin(commits)).select(*KEY, F.col(REPLACES).alias(COMMIT))
-        return rows.join(broadcast_if_small(replaced, superseded), [*KEY, COMMIT], "left_anti").select(rows.columns)
+        # A row may name a folder that has since been compacted away.
+        still_stored = F.concat_ws("/", REPLACES, EDITION).isin([f"{name}/{year}" for name, year in self.version.parts])
+        replaced = rows.where(F.isnotnull(REPLACES) & still_stored).select(*KEY, F.col(REPLACES).alias(COMMIT))
+        current = rows.join(broadcast_if_small(replaced, self._superseded), [*KEY, COMMIT], "left_anti")
+        return current.select(rows.columns)
 
     def read(self) -> DataFrame:
         """Each respondent's current row."""
@@ -85,16 +87,12 @@ class RespondentTable(SnapshotTable):
         changed = changed.select(*people.columns, *[PREVIOUS] * len(previous), REPLACES, CHANGED_IN)
         parts = self.stage(changed)
 
-        counts = self.read_parts(parts, changed.schema).groupBy(EDITION).agg(F.count("*"), F.count(REPLACES))
-        superseded, rows, updated = dict(self._superseded), 0, 0
-        for edition, written, replacing in collect_small(counts, "the editions"):
-            superseded[str(edition)] = superseded.get(str(edition), 0) + replacing
-            rows, updated = rows + written, updated + replacing
+        rows, updated = self.read_parts(parts, changed.schema).agg(F.count("*"), F.count(REPLACES)).first()
         changes = Changes(rows - updated, updated, rejected)
         schema = stack([changed, self.read()]).schema if self.exists else changed.schema
-        self.commit(schema, parts | version.parts, **asdict(changes), superseded=superseded)
+        self.commit(schema, parts | version.parts, **asdict(changes), superseded=self._superseded + updated)
         return changes
 
     def compact(self, **notes: object) -> None:
         """Rewrite the editions that have changed since they were last compacted, without superseded rows."""
-        super().compact(**notes, superseded={})
+        super().compact(**notes, superseded=0)

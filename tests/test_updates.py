@@ -69,8 +69,7 @@ def test_a_merge_replaces_rows_whole_and_rewrites_no_other_edition(spark, store)
     merged = [(*FIRST[0], "kept"), (2025, "a", 5, None, "updated"), (*FIRST[2], "kept"), (*SECOND[2], "inserted")]
     reopened = RespondentTable(spark, store.root)
     assert rows(with_last_action(reopened)) == bag(merged)
-    superseded = {"2024": 0, "2025": 1}
-    assert reopened.version.notes == {"inserted": 1, "updated": 1, "rejected": 2, "superseded": superseded}
+    assert reopened.version.notes == {"inserted": 1, "updated": 1, "rejected": 2, "superseded": 1}
     assert closed < reopened.version.parts
 
     merge_delivery(table, small_table(spark, SECOND, SCHEMA))
