@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crosswave.functions.expressions import ColumnOrName
 from crosswave.questionnaire import RAW_EDITION
+from crosswave.runtime import together
 from crosswave.sources.csv_files import DIALECT, csv_reader
 from crosswave.storage import join_files, join_path, list_names, read_text, temporary_store
 
@@ -71,8 +72,11 @@ def write_long_sheet(stored: DataFrame, path: str, order: Sequence[ColumnOrName]
     """
     spark = stored.sparkSession
     with temporary_store(spark) as scratch:
-        stored.orderBy(*order).write.options(**WRITE_OPTIONS).option("header", "false").csv(scratch.path("ranges"))
-        stored.limit(0).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+        together(
+            spark,
+            lambda: stored.orderBy(*order).write.options(**WRITE_OPTIONS).csv(scratch.path("ranges"), header=False),
+            lambda: stored.limit(0).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path),
+        )
         [sheet] = _parts(stored, path)
         join_files(spark, _parts(stored, scratch.path("ranges")), sheet, read_text(spark, sheet).encode())
 

@@ -111,8 +111,10 @@ def test_headlines_without_the_open_edition_are_empty_rather_than_absent(spark,
 
 
 def test_a_report_can_be_limited_to_named_indicators(spark, tmp_path, store, rules, lists):
-    export = write_csv_file(tmp_path / "export.csv", [["ano_pesquisa", "id_resposta"], [2023, 1]])
-    run_report(spark, export, rules, lists, store, only=["region_shares"])
+    export = write_csv_file(tmp_path / "export.csv", [["ano_pesquisa", "id_resposta"], [2023, 1], [2023, 2, "x"]])
+    run_report(spark, export, rules, lists, store, only=["region_shares"], run_id="run")
+    summary = json.loads(Path(store.path("metrics", "report", "run.json")).read_text())
+    assert (summary["unique_responses"], summary["malformed_records"]) == (1, 1)
     assert [folder.name for folder in Path(store.path("report")).iterdir()] == ["region_shares"]
     with pytest.raises(InputError, match="unknown indicators: regions"):
         run_report(spark, export, rules, lists, store, only=["regions"])
