@@ -50,9 +50,9 @@ def register_responses(responses: DataFrame, store: Store) -> tuple[str, str]:
     together(
         responses.sparkSession,
         lambda: save_table(responses, store, "silver", "responses", "All responses.", partition_by=EDITION),
-        lambda: save_sheet(summary, store, "gold", "summary", "Respondents per edition.", [EDITION]),
+        lambda: save_sheet(summary, store, "gold", "respondents", "Respondents per edition.", [EDITION]),
     )
-    return store.table("silver_responses"), store.table("gold_summary")
+    return store.table("silver_responses"), store.table("gold_respondents")
 
 
 def reconcile(responses: DataFrame, summary: DataFrame, store: Store) -> DataFrame:
