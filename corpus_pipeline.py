@@ -1,10 +1,13 @@
 """From raw documents to packed training sequences in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the last
-return the columns of their input. Odd rows are treated as ``crosswave.llm`` describes: texts that are null or have
-no letter go in the first stage, and rows with a null or repeated id in the second.
+return the columns of their input, whatever their names and nulls. Texts that are null or have no letter go in the first
+stage. From the second on, rows without an id go and a repeated id keeps its smallest text. Long texts are processed
+whole, ties go to the smaller id, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from crosswave.llm.line_templates import drop_recurring_lines
 from crosswave.llm.packing import pack_documents
 from crosswave.llm.queries import corpus_table
 from crosswave.llm.simhash import drop_near_duplicates
+from crosswave.session import build_session
 from crosswave.storage import temporary_store
 
 
@@ -69,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir), scratch)
         return store(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)

@@ -28,6 +28,7 @@ def test_lines_that_many_texts_share_go_and_nearly_nothing_else(spark, larger_di
 
 def test_variable_fields_are_generalised_and_other_lines_of_the_leaf_stay(spark):
     def furniture(n):
+        # The names and addresses are made up.
         name, topic = prose(f"name {n % 6}", 1), prose(f"topic {n // 6}", 1)
         return [
             f"Page {n} of {n * n}, mail {prose(n, 1)}@example.com",
