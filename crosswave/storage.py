@@ -82,11 +82,14 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def read_beginning(spark: SparkSession, location: str, size: int) -> bytes:
-    """The first ``size`` bytes of a file, or all of a shorter one."""
-    file_system, path = _resolve(spark, location)
-    with closing(file_system.open(path)) as stream:
-        return bytes(stream.readNBytes(size))
+def read_beginnings(spark: SparkSession, locations: Iterable[str], size: int) -> Iterator[bytes]:
+    """Up to ``size`` bytes of each file, decompressed if its extension names a codec."""
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    for location in locations:
+        file_system, path = _resolve(spark, location)
+        codec, raw = codecs.getCodec(path), file_system.open(path)
+        with closing(raw if codec is None else codec.createInputStream(raw)) as stream:
+            yield bytes(stream.readNBytes(size))
 
 
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:

@@ -66,3 +66,9 @@ def open_file(uri: str) -> pa.NativeFile:
     """A file for reading from any position."""
     file_system, path = _locate(uri)
     return file_system.open_input_file(path)
+
+
+def open_decompressed(uri: str) -> pa.NativeFile:
+    """A file for reading from its start, decompressed if its extension names a codec."""
+    file_system, path = _locate(uri)
+    return file_system.open_input_stream(path)
