@@ -4,7 +4,7 @@ A *window* is a string of the minimum length. Equal windows must meet in one sha
 within itself by a rule that sees only its own bytes (the mod-minimizer of Groot Koerkamp and Pibiri, 2024).
 Neighbouring windows mostly pick the same anchor, and travel together as a *segment*.
 
-1. The anchors' hashes are sorted. A segment whose anchor occurs only once can't repeat, and stays at home.
+1. The anchors' hashes are sorted. A segment whose anchor is in no other document stays at home.
 2. The other segments are sharded by anchor, and equal ones are sent only from their first document.
 3. Each shard is indexed. Its classes of suffixes tell which windows occur in no earlier document.
 4. All other windows of those segments are repeats, and the bytes that they cover are cut.
@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,8 +97,8 @@ def _segments(texts: pa.Array, anchoring: _Anchoring) -> Iterator[np.ndarray]:
 def _keyed_segments(batches: Batches, anchoring: _Anchoring) -> Iterator[tuple]:
     """All segments, with an even key from their anchor's hash.
 
-    A segment between the first and the last with its anchor in a chunk is known to be shared. It gets an odd key of
-    its own, so that a frequent anchor reaches its task only twice per chunk.
+    Where a chunk has an anchor in several documents, the segments between its first and its last are known to be
+    shared. Each gets an odd key of its own, so that a frequent anchor reaches its task only twice per chunk.
     """
     for chunk in chunks(batches, "text"):
         if blocks := list(_segments(chunk["text"], anchoring)):
@@ -108,25 +109,27 @@ def _keyed_segments(batches: Batches, anchoring: _Anchoring) -> Iterator[tuple]:
             first, last = np.full(len(codes), len(codes)), np.zeros(len(codes), np.int64)
             np.minimum.at(first, codes, places)
             np.maximum.at(last, codes, places)
-            between = (first[codes] < places) & (places < last[codes])
+            first, last = first[codes], last[codes]
+            between = (first < places) & (places < last) & (ids[first] != ids[last])
             yield np.where(between, (ids << 24) + (segments >> 40 << 1) | 1, hashes & ~1), ids, segments
 
 
 def _with_shared_anchor(batches: Batches) -> Iterator[tuple]:
-    """Of segments sorted by key, those with an odd key or with an equal neighbour."""
-    previous, previous_left = [], False
+    """Of segments sorted by key, those with an odd key or with the key of another document's segment."""
+    undecided, known_key = [], 1
     for batch in batches:
-        rows = pa.concat_batches([*previous, batch])
-        keys = rows["key"].to_numpy()
-        equal = keys[1:] == keys[:-1]
-        shared = (keys & 1 == 1) | np.append(equal, False) | np.append(False, equal)
-        shared[0] &= not previous_left
-        previous, previous_left = [batch[-1:]], shared[-1]
-        yield tuple(rows.filter(shared).columns[1:])
+        rows = pa.concat_batches([*undecided, batch])
+        keys, ids = rows["key"].to_numpy(), rows["doc_id"].to_numpy()
+        starts = run_starts(keys)
+        shared = np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts)
+        shared |= (keys[starts] & 1 == 1) | (keys[starts] == known_key)
+        # The last key may go on in the next batch. Its rows wait only while they are all from one document.
+        undecided, known_key = ([], keys[-1]) if shared[-1] else ([rows[starts[-1] :]], known_key)
+        yield tuple(rows.filter(np.repeat(shared, np.diff(starts, append=len(keys)))).columns[1:])
 
 
 def _candidates(texts: DataFrame, anchoring: _Anchoring) -> DataFrame:
-    """Each document's ``segments`` whose anchor occurs more than once in the corpus."""
+    """Each document's ``segments`` whose anchor another document has too."""
     # Sorted input gives a repeated task the same chunks, and so the same keys.
     ordered = texts.sortWithinPartitions("doc_id")
     keyed = map_batches(ordered, _keyed_segments, "key long, doc_id long, segment long", anchoring)
@@ -146,15 +149,15 @@ def _field(shift: int, mask: int = FIELD) -> Column:
 
 
 def _distinct_segments(texts: DataFrame, candidates: DataFrame, anchoring: _Anchoring) -> DataFrame:
-    """The ``content``, ``start`` and ``anchor`` hash of each candidate that no earlier document has in equal form."""
+    """Each distinct candidate's ``content`` and ``anchor`` hash, and its ``starts`` in its first document."""
     originals = _in_first_document(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")), "digest")
     wanted = texts.join(candidates.join(originals.hint("merge"), "doc_id", "semi").hint("merge"), "doc_id")
     start, offset, windows = _field(32, -1), _field(16), _field(0)
     content = F.substring("text", start + 1, windows + anchoring.length - 1).alias("content")
-    segments = wanted.withColumn("segment", F.explode("segments")).select("doc_id", "segment", content)
-    anchor = F.xxhash64(F.substring("content", offset + 1, anchoring.anchor_bytes))
-    distinct = _in_first_document(segments, "content")
-    return distinct.select("doc_id", start.alias("start"), "content", anchor.alias("anchor"))
+    segments = wanted.withColumn("segment", F.explode("segments")).groupBy(content, "doc_id", offset.alias("offset"))
+    distinct = _in_first_document(segments.agg(F.collect_list(start).alias("starts")), "content")
+    anchor = F.xxhash64(F.substring("content", F.col("offset") + 1, anchoring.anchor_bytes))
+    return distinct.select("doc_id", "starts", "content", anchor.alias("anchor"))
 
 
 def _sharded(segments: DataFrame, length: int, crowded_bytes: int, scratch: Store) -> DataFrame:
@@ -165,7 +168,8 @@ def _sharded(segments: DataFrame, length: int, crowded_bytes: int, scratch: Stor
     split = segments.join(crowded, "anchor", "semi")
     split = split.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("content") - length)))
     window = F.substring("content", F.col("shift") + 1, length)
-    windows = split.select("doc_id", (F.col("start") + F.col("shift")).alias("start"), window.alias("content"))
+    starts = F.transform("starts", lambda start: start + F.col("shift"))
+    windows = split.select("doc_id", starts.alias("starts"), window.alias("content"))
     windows = _in_first_document(windows, "content").withColumn("anchor", F.xxhash64("content"))
     rows = segments.join(crowded, "anchor", "anti").unionByName(windows)
     return rows.repartition("anchor").sortWithinPartitions("anchor")
@@ -187,18 +191,19 @@ def _shards(batches: Batches) -> Batches:
 def _first_occurrences(batches: Batches, length: int) -> Iterator[tuple]:
     """The ranges of windows, as start and end in one number, that no document with a smaller id has."""
     for shard in _shards(batches):
-        # A document that repeats a segment has it indexed once.
-        contents = shard["content"].dictionary_encode()
-        data, bounds = joined_bytes(contents.dictionary)
-        codes = contents.indices.to_numpy()
-        rows, positions = expand_ranges(bounds[codes], bounds[codes + 1] - length + 1)
+        data, bounds = joined_bytes(shard["content"])
+        rows, positions = expand_ranges(bounds[:-1], bounds[1:] - length + 1)
         ids, classes = shard["doc_id"].to_numpy()[rows], prefix_classes(data, length)[positions]
         smallest = np.full(len(data) + 1, ids.max())
         np.minimum.at(smallest, classes, ids)
-        is_first = smallest[classes] == ids
-        ids, starts = ids[is_first], (positions + (shard["start"].to_numpy() - bounds[codes])[rows])[is_first]
-        opens = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (starts[1:] != starts[:-1] + 1)))
-        yield ids[opens], starts[opens] << 32 | starts[opens] + np.diff(opens, append=len(ids))
+        firsts = np.flatnonzero(smallest[classes] == ids)
+        opens = run_starts(positions[firsts] - np.arange(len(firsts)))
+        heads, sizes = firsts[opens], np.diff(opens, append=len(firsts))
+        # Each run of first windows lies wherever its document has the segment.
+        places = shard["starts"].take(rows[heads])
+        runs = pc.list_parent_indices(places).to_numpy()
+        starts = places.flatten().to_numpy() + (positions[heads] - bounds[rows[heads]])[runs]
+        yield ids[heads][runs], starts << 32 | starts + sizes[runs]
 
 
 def _removed_spans(segments: np.ndarray, firsts: np.ndarray, length: int) -> list[int]:
