@@ -25,7 +25,15 @@ SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(f"[^{SEPARATORS}]+"), 0)
+    # On a text of single-byte characters, the much faster lower() changes the same ones.
+    is_ascii = F.octet_length(text) == F.length(text)
+    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    return F.regexp_extract_all(lowered, F.lit(f"[^{SEPARATORS}]+"), 0)
+
+
+def _word_hashes(words: str) -> Column:
+    """A window's key is a hash of these, so a word is read once however many windows it is in."""
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -34,19 +42,18 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     window = F.explode(F.transform(starts, lambda start: F.slice("words", start, window_words)))
     windows = items.where(F.size("words") > 0).select("item_id", window.alias("window"))
-    return windows.groupBy(
-        F.xxhash64("window").alias("key"), F.array_join("window", " ").alias("ngram"), F.size("window").alias("size")
-    ).agg(F.collect_set("item_id").alias("item_ids"))
+    key, ngram = F.xxhash64(_word_hashes("window")).alias("key"), F.array_join("window", " ").alias("ngram")
+    return windows.groupBy(key, ngram, F.size("window").alias("size")).agg(F.collect_set("item_id").alias("item_ids"))
 
 
 def _scan(texts: DataFrame, windows: DataFrame, sizes: list[int]) -> DataFrame:
     """A row for each verified hit, with the positions of its words, and at least one for each document."""
-    words = texts.select("doc_id", _words(F.col("text")).alias("words"))
+    words = texts.select("doc_id", _words(F.col("text")).alias("words")).withColumn("hashes", _word_hashes("words"))
     last_start = F.greatest(F.size("words") - min(sizes), F.lit(0))
     places = words.withColumn("start", F.explode_outer(F.sequence(F.lit(0), last_start)))
     places = places.withColumn("length", F.explode_outer(F.lit(sizes)))
-    window = F.slice("words", F.col("start") + 1, F.col("length"))
-    probed = places.join(F.broadcast(windows), F.xxhash64(window) == F.col("key"), "left")
+    window, hashes = (F.slice(name, F.col("start") + 1, F.col("length")) for name in ("words", "hashes"))
+    probed = places.join(F.broadcast(windows), F.xxhash64(hashes) == F.col("key"), "left")
     verified = F.col("key").isNotNull() & (F.array_join(window, " ") == F.col("ngram"))
     return probed.where(verified | (F.col("start") == 0)).select(
         "doc_id",
