@@ -150,8 +150,11 @@ def pack_documents(
         raise InputError("capacity and pool size must be positive, and the slack not negative")
     spark, texts = docs.sparkSession, document_texts(docs)
     tokenizer = spark.sparkContext.broadcast(read_tokenizer(spark, tokenizer_file))
-    pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(texts.count() // pool_documents + 1)))
-    pooled = pooled.repartition("pool").sortWithinPartitions("pool", "doc_id")
+    pools = texts.count() // pool_documents + 1
+    tasks = min(pools, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # A task gets only a few pools, so they are dealt in turn: by hash, some tasks would get several times their share.
+    pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(pools)))
+    pooled = pooled.repartitionById(tasks, (F.col("pool") % tasks).cast("int")).sortWithinPartitions("pool", "doc_id")
     return map_batches(pooled, _pack, PIECES, tokenizer, end_id, capacity, max_slack)
 
 
