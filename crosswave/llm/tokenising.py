@@ -24,8 +24,10 @@ from crosswave.storage import read_text, require_path
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENIZER_BYTES = 64 << 20
 REMEMBERED_BYTES = 48 << 20
+REMEMBERED_CHUNKS = 1000
 ENCODED_AT_ONCE_BYTES = 1 << 17
 JOINED_WORDS = 128
+ID_LISTS = pa.large_list(pa.uint32())
 
 # The bytes that begin a character which is certainly not white space: visible ASCII, and the lead bytes of UTF-8
 # other than those of the Unicode spaces.
@@ -83,7 +85,7 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
+        self._known = pa.schema({"word": pa.large_binary(), "ids": ID_LISTS}).empty_table()
 
     def _safe_cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each position in some texts, whether the bytes around it show that no token spans it."""
@@ -95,10 +97,10 @@ class Encoder:
         return safe
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        lists = [self._ids[:0]]
+        lists = [pa.array([], ID_LISTS)]
         for chunk in chunks([pa.record_batch({"text": texts})], "text", ENCODED_AT_ONCE_BYTES):
             encodings = self._tokenizer.encode_batch_fast(as_strings(chunk["text"]), add_special_tokens=False)
-            lists.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
+            lists.append(pa.array([encoding.ids for encoding in encodings], ID_LISTS))
         return pa.concat_arrays(lists)
 
     def _encode_joined(self, words: pa.Array) -> pa.Array:
@@ -114,17 +116,22 @@ class Encoder:
         return pa.LargeListArray.from_arrays(np.searchsorted(np.cumsum(sizes), bounds, "right"), ids)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+        """The ids of each word. The known words grow by chunks and are never copied as a whole."""
+        if self._known.nbytes > REMEMBERED_BYTES or self._known["word"].num_chunks > REMEMBERED_CHUNKS:
             self._forget()
         coded = words.dictionary_encode()
-        wanted_as = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
-        places = np.full(len(coded.dictionary), -1)
-        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        if len(new := coded.dictionary.filter(places < 0)):
-            places[places < 0] = len(self._words) + np.arange(len(new))
-            self._ids = pa.concat_arrays([self._ids, self._encode_joined(new)])
-            self._words = pa.concat_arrays([self._words, new])
-        return self._ids.take(places).take(coded.indices)
+        wanted_as = pc.index_in(self._known["word"], coded.dictionary)
+        lists = self._known["ids"].filter(wanted_as.is_valid()).combine_chunks()
+        found = wanted_as.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(coded.dictionary)), found)
+        if len(missing):
+            new_words = coded.dictionary.take(missing)
+            new_lists = self._encode_joined(new_words)
+            self._known = pa.concat_tables([self._known, pa.table({"word": new_words, "ids": new_lists})])
+            lists = pa.concat_arrays([lists, new_lists])
+        places = np.empty(len(lists), np.int32)
+        places[np.concatenate([found, missing])] = np.arange(len(lists))
+        return lists.take(places[coded.indices.to_numpy()])
 
     def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
         """The unsigned 32-bit ids of each text, followed by ``end_id``."""
