@@ -26,7 +26,6 @@ FIELDS = 16
 MIN_COHESION = 0.1
 WILDCARD = "<*>"
 VARIABLE_MARK = r"[0-9@]|://"
-WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def _masked(line: Column) -> Column:
@@ -35,12 +34,17 @@ def _masked(line: Column) -> Column:
     return F.when(line.rlike(VARIABLE_MARK) & masked.rlike(r"\p{L}"), masked).otherwise(line)
 
 
+def _tokens(line: Column) -> Column:
+    """The masked tokens. Most lines have no variable and no white space but spaces, and skip the patterns."""
+    spaced = F.when(line.rlike(r"[0-9@:\t\x0B\f\r]"), F.regexp_replace(_masked(line), r"[\t\x0B\f\r]", " "))
+    return F.array_remove(F.split(spaced.otherwise(line), " "), "")
+
+
 def _parsed_lines(texts: DataFrame, leading_tokens: int) -> DataFrame:
     """Each non-blank line's ``leaf``, ``shape`` and ``fields``, and the ``content`` hash of its document."""
     lines = texts.withColumn("content", F.xxhash64("text"))
     lines = lines.select("doc_id", "content", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    tokens = F.split(F.btrim(_masked(F.col("line")), F.lit(WHITE_SPACE)), r"\s+")
-    lines = lines.where(F.col("line").rlike(r"\S")).withColumn("tokens", tokens)
+    lines = lines.where(F.col("line").rlike(r"\S")).withColumn("tokens", _tokens(F.col("line")))
     count = F.size("tokens")
     width = F.greatest(F.ceil((count - leading_tokens) / FIELDS).cast("int"), F.lit(1))
     starts = F.sequence(F.lit(leading_tokens + 1), F.greatest(count, F.lit(leading_tokens + 1)), width)
