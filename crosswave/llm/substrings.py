@@ -188,15 +188,27 @@ def _shards(batches: Batches) -> Batches:
         yield pa.concat_batches(held)
 
 
+def _is_first_window(segments: pa.RecordBatch, length: int) -> np.ndarray:
+    """For each window of each segment, whether its document has the smallest id in its class of suffixes."""
+    data, bounds = joined_bytes(segments["content"])
+    rows, positions = expand_ranges(bounds[:-1], bounds[1:] - length + 1)
+    ids, classes = segments["doc_id"].to_numpy()[rows], prefix_classes(data, length)[positions]
+    smallest = np.full(len(data) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(smallest, classes, ids)
+    return smallest[classes] == ids
+
+
 def _first_occurrences(batches: Batches, length: int) -> Iterator[tuple]:
     """The ranges of windows, as start and end in one number, that no document with a smaller id has."""
     for shard in _shards(batches):
-        data, bounds = joined_bytes(shard["content"])
+        _, bounds = joined_bytes(shard["content"])
         rows, positions = expand_ranges(bounds[:-1], bounds[1:] - length + 1)
-        ids, classes = shard["doc_id"].to_numpy()[rows], prefix_classes(data, length)[positions]
-        smallest = np.full(len(data) + 1, ids.max())
-        np.minimum.at(smallest, classes, ids)
-        firsts = np.flatnonzero(smallest[classes] == ids)
+        ids, is_first = shard["doc_id"].to_numpy()[rows], np.ones(len(rows), bool)
+        # A segment that is left alone under its anchor has nothing to be compared with.
+        same_anchor = np.diff(shard["anchor"].to_numpy()) == 0
+        accompanied = np.append(same_anchor, False) | np.append(False, same_anchor)
+        is_first[accompanied[rows]] = _is_first_window(shard.filter(accompanied), length)
+        firsts = np.flatnonzero(is_first)
         opens = run_starts(positions[firsts] - np.arange(len(firsts)))
         heads, sizes = firsts[opens], np.diff(opens, append=len(firsts))
         # Each run of first windows lies wherever its document has the segment.
@@ -248,7 +260,7 @@ def remove_repeated_substrings(
     texts = document_texts(docs).withColumn("text", F.col("text").cast("binary"))
     with temporary_store(docs.sparkSession) as scratch:
         candidates = store(_candidates(texts, anchoring), scratch)
-        segments = store(_distinct_segments(texts, candidates, anchoring), scratch)
+        segments = store(_distinct_segments(texts, candidates, anchoring), scratch, "zstd")
         shards = _sharded(segments, min_bytes, crowded_bytes, scratch)
         firsts = map_batches(shards, _first_occurrences, "doc_id long, range long", min_bytes)
         firsts = firsts.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("range").alias("firsts"))
