@@ -85,10 +85,13 @@ def find_contamination(
     ``benchmark`` has ``item_id`` and ``text``. A window is ``window_words`` consecutive words of an item, or all
     words of a shorter one; an item without words has none. ``spans`` are the maximal half-open ranges of hit words,
     and ``item_ids`` the distinct items with a window in the document, as sorted strings. An item without an id
-    causes hits but isn't listed.
+    causes hits but isn't listed. A null text has no words.
 
     The windows are measured before they are broadcast. A set beyond ``max_broadcast_bytes`` is cut by hash into
     sets that fit, and the corpus is scanned once for each.
+
+    Rows without an id are left out, a repeated id counts once with its smallest text, other columns are ignored,
+    and an empty table gives no rows.
     """
     texts = document_texts(docs)
     with temporary_store(docs.sparkSession) as scratch:

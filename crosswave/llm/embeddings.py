@@ -141,6 +141,9 @@ def embedding_classes(
     that, at any corpus size, a pair at exactly that cosine is missed with a chance of about ``miss_rate``.
     Vectors that are null, empty or zero, or that hold a null or non-finite component, link with nothing. Vectors
     of different lengths don't link.
+
+    Rows without an id are left out, a repeated id counts once with its smallest vector, other columns are ignored,
+    and an empty table gives no rows.
     """
     if not (0 < min_cosine < 1 and 0 < miss_rate < 1):
         raise InputError("the cosine and the miss rate must lie between 0 and 1")

@@ -70,6 +70,7 @@ def with_main_text(pages: DataFrame, model: np.ndarray) -> DataFrame:
 
     Character references are decoded, ASCII white space within a block becomes one space, and blocks are trimmed and
     joined by an empty line in page order. A page that is null, empty or without an article gets an empty text.
+    Repeated rows and rows without an id are treated like any other, and an empty table stays empty.
     """
     ship_package(pages.sparkSession)
 

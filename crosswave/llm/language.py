@@ -142,7 +142,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add each row's likeliest language ``lang_pred`` and its posterior ``score``, replacing such columns.
 
     Only ``text`` is read, and no row moves. A text that is null or has no letter gets ``und`` and 0, and so does
-    every text if the model has no language. Of equally likely languages the first in sorted order wins.
+    every text if the model has no language. Of equally likely languages the first in sorted order wins. Long texts
+    are scored whole, repeated rows and rows without an id like any other, and an empty table stays empty.
     """
     name = spare_name(docs, "prediction")
     predicted = docs.withColumn(name, _prediction(docs.sparkSession, model))

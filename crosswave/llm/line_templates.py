@@ -115,6 +115,9 @@ def drop_recurring_lines(
 
     Other lines keep their bytes and their order, and a null text stays null. A document that loses every line stays,
     with an empty text. With ``keep_first`` a template remains in its first text, so nothing leaves the corpus wholly.
+
+    Rows without an id are left out, a repeated id counts once with its smallest text, other columns are passed on,
+    and an empty table gives no rows.
     """
     dropped, lines = spare_name(docs, "dropped_line_numbers"), spare_name(docs, "all_lines")
     recurring = recurring_lines(docs, min_documents, leading_tokens)

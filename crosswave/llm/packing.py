@@ -145,6 +145,9 @@ def pack_documents(
     text is just its end id. Remainders of equal length are placed in the order of their ids.
 
     But for the last of a pool, no sequence has more than the share ``max_slack`` free. At 1 no remainder is ever cut.
+
+    Rows without an id are left out, a repeated id counts once with its smallest text, other columns are ignored,
+    and an empty table gives no rows.
     """
     if capacity < 1 or pool_documents < 1 or max_slack < 0:
         raise InputError("capacity and pool size must be positive, and the slack not negative")

@@ -1,4 +1,4 @@
-"""An independent definition of the benchmark overlap in DuckDB SQL. SQL can't state the other queries."""
+"""An independent definition of the benchmark overlap in DuckDB SQL."""
 
 BENCHMARK_OVERLAP = r"""
 WITH texts AS (

@@ -127,6 +127,9 @@ def simhash_classes(
 
     The shard trees are broadcast to their probes if they measure at most ``max_broadcast_bytes``. Beyond that each
     goes from executor to executor, to the tasks that probe it. Neither this nor ``shard_nodes`` changes the result.
+
+    Rows without an id are left out, a repeated id counts once with its smallest text, other columns are ignored,
+    and an empty table gives no rows.
     """
     if shingle_words < 1 or not 0 <= max_distance <= BITS // 4:
         raise InputError(f"a shingle needs a word, and the distance must be between 0 and {BITS // 4} bits")

@@ -253,6 +253,9 @@ def remove_repeated_substrings(
     cross documents. Repeats within one document stay, and so do shorter texts; a null text keeps no bytes.
 
     ``crowded_bytes`` bounds the segments of one anchor that are indexed together, and doesn't change the result.
+
+    Rows without an id are left out, a repeated id counts once with its smallest text, other columns are ignored,
+    and an empty table gives no rows.
     """
     if not 8 <= min_bytes <= FIELD:
         raise InputError(f"the minimum length must be between 8 and {FIELD} bytes")

@@ -174,8 +174,11 @@ def write_token_shards(
     """Tokenise the documents and write them to a new ``folder`` in the training order that ``key`` selects.
 
     Ids take two bytes if the vocabulary allows, else four. An empty or null text is just its end id, which also pads
-    the stream's last sequence. An empty table gives a manifest and no shard. The same documents and key always give
-    the same bytes. The shards are written in ``waves``, so that only that part of the tokens is in a shuffle at once.
+    the stream's last sequence. The same documents and key always give the same bytes. The shards are written in
+    ``waves``, so that only that part of the tokens is in a shuffle at once.
+
+    Rows without an id are left out, a repeated id counts once with its smallest text, other columns are ignored,
+    and an empty table gives a manifest and no shard.
     """
     spark = docs.sparkSession
     folder, definition = new_folder(spark, folder), read_tokenizer(spark, tokenizer_file)

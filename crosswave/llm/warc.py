@@ -152,9 +152,12 @@ def write_warc(
 
     The payload is the whole html in UTF-8, and empty for null. Payloads below ``min_revisit_bytes`` are always stored.
     A missing URL is written as ``about:blank``, and spaces, control and non-ASCII characters are percent-encoded.
-    ``captured_at`` defaults to now. A file is closed once it has ``archive_bytes``; an empty table gives none.
+    ``captured_at`` defaults to now. A file is closed once it has ``archive_bytes``.
 
     The dictionary is trained on at most ``sample_records`` records with up to 16 KB of payload each.
+
+    Rows without an id are left out, a repeated id counts once with its smallest html, other columns are ignored,
+    and an empty table gives an empty index and no archive.
     """
     spark = pages.sparkSession
     folder = new_folder(spark, folder)
