@@ -18,6 +18,8 @@ from crosswave.operators.wide import CELL, CELLS, POSITION, RawEditions, Tables,
 from crosswave.questionnaire import RAW_EDITION, RAW_FILE
 from crosswave.runtime import small_table
 
+MASK_BITS = 64
+
 
 def _for_every_column(tables: Tables, counts: DataFrame) -> DataFrame:
     """Counts per array position as counts per ``ordinal``, with zeros for the columns of an empty edition."""
@@ -54,28 +56,39 @@ def _digests(tables: Tables, *extra: Column) -> DataFrame:
     return pack_rows(tables).select(RAW_EDITION, RAW_FILE, cells_digest(CELLS).alias("digest"), *extra)
 
 
+def _filled_mask(first: int) -> Column:
+    """A bit for each of the ``MASK_BITS`` cells from position ``first`` on, set unless the cell is empty."""
+
+    def with_cell(mask: Column, cell: Column) -> Column:
+        return F.shiftleft(mask, 1).bitwiseOR(F.when(F.octet_length(cell) > 0, 1).otherwise(0))
+
+    return F.aggregate(F.slice(CELLS, first + 1, MASK_BITS), F.lit(0).cast("bigint"), with_cell)
+
+
 def edition_sizes(tables: Tables) -> DataFrame:
-    """Per edition: rows, columns, files, rows that repeat another, and empty cells and columns."""
-    emptiness = (
-        empty_cells(tables)
-        .groupBy(RAW_EDITION)
-        .agg(
-            F.max("rows").alias("row_count"),
-            F.count("*").cast("int").alias("column_count"),
-            F.sum("null_count").alias("null_cells"),
-            F.count_if(F.col("null_count") == F.col("rows")).cast("int").alias("empty_columns"),
-        )
-    )
-    variety = (
-        _digests(tables)
-        .groupBy(RAW_EDITION)
-        .agg(F.countDistinct(RAW_FILE).alias("file_count"), F.countDistinct("digest").alias("distinct_rows"))
+    """Per edition: rows, columns, files, rows that repeat another, and empty cells and columns.
+
+    The cells are read once. A row then goes on as its digest and the bit masks of its filled cells.
+    """
+    widths = {year: len(cell_ordinals(table)) for year, table in tables.items()}
+    masks = {f"filled_{first}": _filled_mask(first) for first in range(0, max(widths.values()) or 1, MASK_BITS)}
+    rows = _digests(tables, *[mask.alias(name) for name, mask in masks.items()])
+    counts = rows.groupBy(RAW_EDITION).agg(
+        F.count("*").alias("row_count"),
+        F.countDistinct(RAW_FILE).alias("file_count"),
+        F.countDistinct("digest").alias("distinct_rows"),
+        F.sum(sum(map(F.bit_count, masks))).alias("filled_cells"),
+        sum(F.bit_count(F.bit_or(name)) for name in masks).alias("filled_columns"),
     )
-    repeats = (F.col("row_count") - F.col("distinct_rows")).alias("exact_duplicates")
-    return (
-        emptiness.join(variety, RAW_EDITION, "left")
-        .fillna(0)
-        .select(RAW_EDITION, "row_count", "column_count", "file_count", repeats, "null_cells", "empty_columns")
+    editions = small_table(rows.sparkSession, widths.items(), f"{RAW_EDITION} int, column_count int")
+    return editions.join(counts, RAW_EDITION, "left").fillna(0).select(
+        RAW_EDITION,
+        "row_count",
+        "column_count",
+        "file_count",
+        (F.col("row_count") - F.col("distinct_rows")).alias("exact_duplicates"),
+        (F.col("row_count") * F.col("column_count") - F.col("filled_cells")).alias("null_cells"),
+        (F.col("column_count") - F.col("filled_columns")).alias("empty_columns"),
     )
 
 

@@ -1,10 +1,12 @@
-"""The working copies of the raw editions, as they are written."""
+"""The sizes of the raw editions, and their working copies as they are written."""
 
 import pytest
 
 from crosswave.jobs.raw_tables import store_distinct_rows, store_long_answers
+from crosswave.operators.profiling import edition_sizes
 from crosswave.operators.wide import Question
 from crosswave.runtime import small_table
+from crosswave.sources.csv_files import cell_schema
 from tests.support import bag, rows
 
 RECORDS = [
@@ -38,3 +40,14 @@ def test_the_long_table_traces_each_answer_to_its_file_and_id(spark, tables, sto
     assert rows(stored, "arquivo_origem", "id_resposta", "answer") == bag(
         [*[(f"{name}.csv", "1", "x") for name in "bbac"], ("c.csv", None, "z"), ("c.csv", "2", "y")]
     )
+
+
+def test_sizes_count_the_cells_of_wide_narrow_and_empty_editions(spark, tables):
+    def record(file, *filled):
+        return file, *["x" if at in filled else "" if at % 2 else None for at in range(130)]
+
+    records = [record("a.csv", 0, 63, 64), record("b.csv", 0, 63, 64), record(None, 0, 129), record("a.csv")]
+    wide = small_table(spark, records, f"source_file string, {cell_schema(130)}")
+    assert rows(edition_sizes({**tables, 2023: wide.limit(0), 2025: wide})) == bag(
+        [(2023, 0, 130, 0, 0, 0, 130), (2024, 7, 3, 3, 2, 4, 0), (2025, 4, 130, 2, 1, 512, 126)]
+    )
