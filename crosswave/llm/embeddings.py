@@ -3,9 +3,12 @@
 Equal vectors are merged first. The others go to one shard per hash table, and a crowded shard is cut into parts that
 are compared two at a time. A pair counts only in the first table where it meets, which any task can work out from
 the two vectors. Tasks therefore return a link count and a class leader per vector, and never a list of pairs.
+
+A larger corpus needs more tables. They are searched in waves, so the disk holds the shuffle of only a few at a time.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,8 @@ MISS_RATE = 0.001
 PART_VECTORS = 8192
 PART_COMPONENTS = 1 << 22
 BATCH_PAIRS = 1 << 19
+WAVE_TABLES = 2
+SHARD = ("length", "table", "shard")
 
 
 def _digest(embedding: Column) -> Column:
@@ -110,22 +115,27 @@ def _compare_tile(tile: pa.Table, hasher: Hasher, min_cosine: float) -> pa.Table
     return pa.table({"node": nodes, "leader": classes.leaders(), "links": links}).filter(links > 0)
 
 
-def _links(
-    nodes: DataFrame, hasher: Hasher, min_cosine: float, shards: int, capacity: int, scratch: Store
-) -> DataFrame:
-    """Per tile and linked node: the ``leader`` of its class there, and its ``links`` to vectors first met there."""
-    vectors = nodes.select("node", F.col(GROUP_ROWS).alias("copies"), "embedding", F.size("embedding").alias("length"))
+def _tiles(vectors: DataFrame, hasher: Hasher, shards: int, capacity: int, scratch: Store) -> DataFrame:
+    """Each vector once per ``table`` and per pair of parts, ``low`` and ``high``, of its shard that it is in."""
     schema = ", ".join(f"{name} {kind}" for name, kind in [*vectors.dtypes, ("cells", "array<long>")])
     hashed = store(map_batches(vectors, _with_cells, schema, hasher), scratch)
     entries = hashed.select(*vectors.columns, F.posexplode("cells").alias("table", "cell"))
     entries = entries.withColumn("shard", F.pmod(F.xxhash64("cell"), F.lit(shards))).drop("cell")
-    shard = ["length", "table", "shard"]
-    tiles = with_parts(entries, shard, "node", capacity, scratch)
+    tiles = with_parts(entries, SHARD, "node", capacity, scratch)
     tiles = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tiles = tiles.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-    groups = tiles.drop("parts", "other").groupBy(*shard, "low", "high")
-    found = "node long, leader long, links long"
-    return store(groups.applyInArrow(lambda tile: _compare_tile(tile, hasher, min_cosine), found), scratch)
+    return tiles.drop("parts", "other")
+
+
+def _links(tiles: DataFrame, hasher: Hasher, min_cosine: float, wave_tables: int, scratch: Store) -> DataFrame:
+    """Per tile and linked node: the ``leader`` of its class there, and its ``links`` to vectors first met there."""
+
+    def search_wave(first: int) -> DataFrame:
+        groups = tiles.where(F.col("table").between(first, first + wave_tables - 1)).groupBy(*SHARD, "low", "high")
+        found = "node long, leader long, links long"
+        return store(groups.applyInArrow(lambda tile: _compare_tile(tile, hasher, min_cosine), found), scratch)
+
+    return reduce(DataFrame.union, map(search_wave, range(0, hasher.tables, wave_tables)))
 
 
 def embedding_classes(
@@ -134,6 +144,7 @@ def embedding_classes(
     miss_rate: float = MISS_RATE,
     part_vectors: int = PART_VECTORS,
     seed: int = 0,
+    wave_tables: int = WAVE_TABLES,
 ) -> DataFrame:
     """Each vector's ``n_links`` to other vectors, and ``component_id``, the smallest id that it reaches by links.
 
@@ -142,25 +153,31 @@ def embedding_classes(
     Vectors that are null, empty or zero, or that hold a null or non-finite component, link with nothing. Vectors
     of different lengths don't link.
 
+    ``wave_tables`` tables are searched at once. More take more disk and fewer jobs, and don't change the result.
+
     Rows without an id are left out, a repeated id counts once with its smallest vector, other columns are ignored,
     and an empty table gives no rows.
     """
     if not (0 < min_cosine < 1 and 0 < miss_rate < 1):
         raise InputError("the cosine and the miss rate must lie between 0 and 1")
-    rows = identified(embeddings.select(F.col("vec_id").cast("long"), "embedding"), "vec_id", "embedding")
-    rows = store(rows.withColumn("digest", _digest(F.col("embedding"))))
+    if wave_tables < 1:
+        raise InputError("a wave needs at least one table")
+    vectors = identified(embeddings.select(F.col("vec_id").cast("long"), "embedding"), "vec_id", "embedding")
+    described = {"digest": _digest(F.col("embedding")), "length": F.size("embedding")}
+    rows = store(vectors.withColumns(described).drop("embedding"))
     usable = rows.where(F.col("digest").isNotNull())
     with temporary_store(embeddings.sparkSession) as scratch:
-        nodes = store(summarise(usable, "digest", "embedding", node=F.min("vec_id")), scratch)
-        length = F.size("embedding")
-        count, shortest, longest = nodes.agg(F.count("*"), F.min(length), F.max(length)).first()
+        nodes = store(summarise(usable, "digest", "length", node=F.min("vec_id")), scratch)
+        count, shortest, longest = nodes.agg(F.count("*"), F.min("length"), F.max("length")).first()
         lengths = shortest or 1, longest or 1
         capacity = max(1, min(part_vectors, PART_COMPONENTS // lengths[1]))
         shards = 4 * count // capacity + 1
         hasher = Hasher.tuned(shards, lengths, min_cosine, miss_rate, seed)
-        links = _links(nodes, hasher, min_cosine, shards, capacity, scratch)
-        classes = with_component_ids(nodes.drop("embedding"), links.select("node", "leader"), scratch)
+        distinct = nodes.select("node", F.col(GROUP_ROWS).alias("copies"), "length").hint("merge")
+        tiles = _tiles(distinct.join(vectors.toDF("node", "embedding"), "node"), hasher, shards, capacity, scratch)
+        links = _links(tiles, hasher, min_cosine, wave_tables, scratch)
+        classes = with_component_ids(nodes.drop("length"), links.select("node", "leader"), scratch)
         classes = classes.join(links.groupBy("node").agg(F.sum("links").alias("links")).hint("merge"), "node", "left")
         classes = store(classes.withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col(GROUP_ROWS) - 1))
-    linked = attach(usable.drop("embedding"), classes, "digest", "vec_id").select("vec_id", "n_links", "component_id")
+    linked = attach(usable.drop("length"), classes, "digest", "vec_id").select("vec_id", "n_links", "component_id")
     return linked.union(rows.where(F.col("digest").isNull()).select("vec_id", F.lit(0).cast("long"), "vec_id"))
