@@ -25,14 +25,15 @@ def test_the_query_matches_brute_force(spark, sample_dir):
     assert by_id(embedding_duplicates(spark, sample_dir), "n_links", "component_id", "kept") == expected
 
 
-@pytest.mark.parametrize("part_vectors", [8192, 48])
-def test_every_link_counts_once_across_tables_parts_and_copies(spark, part_vectors):
+@pytest.mark.parametrize(("part_vectors", "wave_tables"), [(8192, 4), (48, 100)])
+def test_every_link_counts_once_across_waves_tables_parts_and_copies(spark, part_vectors, wave_tables):
     random = np.random.default_rng(1)
     centres = random.normal(size=(60, 48))
     crowd, around = np.repeat(centres[:1], 130, axis=0), np.repeat(centres, 4, axis=0)
     vectors = np.concatenate([crowd, around]) + random.normal(size=(370, 48)) * random.uniform(0.02, 0.3, (370, 1))
     vectors = random.permutation(np.concatenate([vectors, vectors[::10], vectors[:3]]))
-    found = classes(spark, enumerate(vectors.tolist()), miss_rate=1e-7, part_vectors=part_vectors)
+    settings = {"miss_rate": 1e-7, "part_vectors": part_vectors, "wave_tables": wave_tables}
+    found = classes(spark, enumerate(vectors.tolist()), **settings)
     assert found == cosine_classes(vectors)
 
 

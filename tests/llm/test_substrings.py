@@ -61,12 +61,18 @@ def test_lengths_boundaries_and_odd_rows(spark):
     texts = {-5: passage, 1: passage[:49] + "!" + passage[1:], 2: passage[:25], 3: passage[25:], 4: passage * 2}
     texts |= {5: None, 6: "", 7: prose(2) * 3, 8: "é" * 400, 9: "è" + "é" * 30 + "ê", 10: long_text, 11: long_text}
     texts |= {12: f"x{long_text[100_000:]}y", 13: "\0" * 3000, 14: "\0" * 51 + "z"}
+    texts |= {15: "-" * 70_000, 16: "-" * 40_000}
     found = removed(with_odd_ids(spark, texts))
     assert found == repeated_bytes(texts)
     assert [found[doc_id][0] for doc_id in (-5, 1, 3, 4, 7)] == [[], [], [], [(0, 100)], []]
     assert removed(documents(spark, {})) == {}
 
 
+def test_texts_too_short_for_a_window_stay(spark):
+    texts = dict.fromkeys(range(20), "the same few words")
+    assert removed(documents(spark, texts).coalesce(1)) == repeated_bytes(texts)
+
+
 @pytest.mark.parametrize(("min_bytes", "crowded_bytes"), [(50, 1 << 20), (50, 200), (8, 1 << 20), (21, 100)])
 def test_texts_stitched_from_few_passages_match_brute_force(spark, tiny_batches, min_bytes, crowded_bytes):
     random, passages = Random(min_bytes), [prose(seed, 14) for seed in range(6)] + ["ab" * 40]
