@@ -6,6 +6,7 @@
    constant, and a field with less than half their support is variable. The constants are the line's *template*.
    As this rests on counts, it doesn't depend on the order of the lines.
 4. Lines go whose shape or template recurs across documents.
+5. What is left of their leaves is counted again until nothing more goes, so frequent lines hide no rarer template.
 
 Lines are parsed once, and only their hashes are counted and shuffled.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crosswave.errors import InputError
 from crosswave.llm.frames import GROUP_ROWS, attach, document_texts, identified, spare_name, store, summarise
+from crosswave.operators.columns import stack
 from crosswave.storage import Store, temporary_store
 
 MIN_DOCUMENTS = 5
@@ -22,7 +24,7 @@ LEADING_TOKENS = 2
 # A line with more tokens than fields has several tokens in each field.
 FIELDS = 16
 # Common words of unrelated sentences are frequent one by one, but not together. A template must therefore
-# account for this share of its constants' support.
+# account for this share of its constants' support among the lines that haven't gone yet.
 MIN_COHESION = 0.1
 WILDCARD = "<*>"
 VARIABLE_MARK = r"[0-9@]|://"
@@ -70,6 +72,46 @@ def _templates(shapes: DataFrame, scratch: Store) -> DataFrame:
     return fields.select("shape", "support", F.xxhash64(constants["value"]).alias("template"))
 
 
+def _holders() -> tuple[Column, Column]:
+    """Aggregates over lines: the number of their distinct texts, and the one with the smallest id."""
+    return F.countDistinct("content"), F.min_by("content", "doc_id")
+
+
+def _with_templates(shapes: DataFrame, lines: DataFrame, min_documents: int, scratch: Store) -> DataFrame:
+    """Each shape's ``template``, the ``first`` text of that, and whether it ``recurs``."""
+    documents, first = _holders()
+    shapes = store(shapes.drop("fields").join(_templates(shapes, scratch), "shape"), scratch)
+    lines = attach(lines, shapes, "shape", "doc_id", "line_no")
+    templates = store(summarise(lines, "template", documents=documents, first=first), scratch)
+    recurs = (F.col("documents") >= min_documents) & (F.col("documents") >= MIN_COHESION * F.col("support"))
+    return store(attach(shapes, templates, "template", "shape").withColumn("recurs", recurs), scratch)
+
+
+def _recurring_shapes(shapes: DataFrame, lines: DataFrame, min_documents: int, scratch: Store) -> DataFrame:
+    """The shapes that go, each with its ``template`` and the ``first`` text of that.
+
+    A pass takes the recurring templates out of a leaf. Shapes that recur by themselves are taken once it has none,
+    since until then they may complete a template. Only the rest of a leaf that lost shapes enters the next pass.
+    """
+    recurs, repeated = F.col("recurs"), F.col("shape_documents") >= min_documents
+    goes = recurs | (repeated & ~F.col("has_template"))
+    template = F.when(recurs, F.col("template")).otherwise(F.col("shape"))
+    first = F.when(recurs, F.col("first")).otherwise(F.col("shape_first")).alias("first")
+    others = F.sum(F.when(~recurs, F.col("shape_documents")))
+    found = []
+    while True:
+        judged = _with_templates(shapes, lines, min_documents, scratch)
+        leaves = summarise(judged, "leaf", has_template=F.bool_or(recurs), repeats=F.bool_or(repeated), others=others)
+        leaves = store(leaves.where(F.col("has_template") | F.col("repeats")), scratch)
+        judged = store(attach(judged, leaves, "leaf", "shape"), scratch)
+        numbered = F.xxhash64(template, F.lit(len(found))).alias("template")
+        found.append(judged.where(goes).select("shape", GROUP_ROWS, numbered, first))
+        rest = judged.where(~goes & (F.col("others") >= min_documents))
+        if rest.isEmpty():
+            return stack(found)
+        shapes = store(shapes.join(rest, "shape", "left_semi"), scratch)
+
+
 def recurring_lines(
     docs: DataFrame, min_documents: int = MIN_DOCUMENTS, leading_tokens: int = LEADING_TOKENS
 ) -> DataFrame:
@@ -77,31 +119,23 @@ def recurring_lines(
 
     ``template`` is a hash that the lines of one template share, and ``is_first`` marks the text with the smallest
     id among those that have it. Documents with equal texts count once, so copies alone make nothing recur, and nor
-    do repeats within a document. Lines end at LF, and blank lines never recur.
+    do repeats within a document. Lines end at LF, and blank lines never recur. A template also needs ``MIN_COHESION``
+    of its constants' support in its leaf, where other lines that recur don't count against it.
     """
     if min_documents < 2 or leading_tokens < 1:
         raise InputError("a template needs a leading token and must recur in at least two documents")
-    documents, first = F.countDistinct("content"), F.min_by("content", "doc_id")
+    documents, first = _holders()
     with temporary_store(docs.sparkSession) as scratch:
         lines = store(_parsed_lines(document_texts(docs), leading_tokens), scratch)
         # No template can recur more often than its leaf.
         leaves = store(summarise(lines, "leaf").where(F.col(GROUP_ROWS) >= min_documents), scratch)
         lines = store(attach(lines, leaves, "leaf", "doc_id", "line_no"), scratch)
         shapes = summarise(lines, "shape", "leaf", "fields", shape_documents=documents, shape_first=first)
-        shapes = store(shapes, scratch)
-        shapes = store(shapes.drop("leaf", "fields").join(_templates(shapes, scratch), "shape"), scratch)
-        lines = store(attach(lines.drop("leaf", "fields"), shapes, "shape", "doc_id", "line_no"), scratch)
-        templates = summarise(lines, "template", documents=documents, first=first)
-        templates = store(templates.where(F.col("documents") >= min_documents), scratch)
-        lines = attach(lines, templates, "template", "doc_id", "line_no")
-        cohesive = F.col("documents") >= MIN_COHESION * F.col("support")
-        recurring = lines.where(cohesive | (F.col("shape_documents") >= min_documents)).select(
-            "doc_id",
-            "line_no",
-            F.when(cohesive, F.col("template")).otherwise(F.col("shape")).alias("template"),
-            (F.when(cohesive, F.col("first")).otherwise(F.col("shape_first")) == F.col("content")).alias("is_first"),
-        )
-        return store(recurring)
+        lines = lines.drop("leaf", "fields")
+        shapes = _recurring_shapes(store(shapes, scratch), lines, min_documents, scratch)
+        recurring = attach(lines, shapes, "shape", "doc_id", "line_no")
+        is_first = F.col("first") == F.col("content")
+        return store(recurring.select("doc_id", "line_no", "template", is_first.alias("is_first")))
 
 
 def drop_recurring_lines(

@@ -1,6 +1,7 @@
 """Line deduplication by templates."""
 
 from collections import defaultdict
+from itertools import product
 
 from crosswave.llm.line_templates import drop_recurring_lines, recurring_lines
 from crosswave.llm.queries import texts_without_recurring_lines
@@ -66,3 +67,31 @@ def test_odd_rows_pass_through(spark):
     expected = {n: (text, 1) for n, text in kept.items()} | {20: (None, 0), 21: ("", 0), 22: ("", 2)}
     assert by_id(result, "text", "n_dropped") == expected
     assert cleaned(spark, {}) == {}
+
+
+def test_frequent_lines_and_templates_hide_no_rarer_template_of_their_leaf(spark):
+    # The bylines and names are made up. Each pair of leading words is a leaf of its own.
+    names = [prose(f"name {n}", 3).replace(" ", "") for n in range(1000)]
+    lines = ["Posted by admin in the evening news"] * 100
+    lines += [f"Posted by {name} in the evening news" for name in names[:5]]
+    lines += ["Filed by admin in the evening news"] * 200
+    lines += [f"Filed by {name} in the evening news" for name in names[:3] * 5 + names[3:5]]
+    lines += [f"Sent by {name} in the morning paper" for name in names[:100]]
+    lines += [f"Sent by {name} for our evening news" for name in names[100:200]]
+    lines += [f"Sent by {name} in the evening news" for name in names[200:205]]
+    lines += ["Read by admin in the evening news"] * 1000
+    lines += [f"Read by admin in the evening {name}" for name in names[:70]]
+    lines += [f"Read by {name} in the evening news" for name in names[70:75]]
+    too_rare = [f"Posted by {name} on a quiet day" for name in names[:4]]
+    kept = {n: prose(n, 12) for n in range(len(lines))}
+    others = {-n: line for n, line in enumerate(too_rare, 1)}
+    assert cleaned(spark, {n: f"{kept[n]}\n{line}" for n, line in enumerate(lines)} | others) == kept | others
+
+
+def test_words_that_are_only_frequent_one_by_one_make_no_template(spark):
+    choices = [prose(f"place {place}", 5).split() for place in range(3)]
+    sentences = [f"It was {' '.join(words)}" for words in product(*choices)] * 5
+    kept = {n: f"{sentence} {prose(n, 3).replace(' ', '')}" for n, sentence in enumerate(sentences)}
+    bodies = {1000 + n: body for n, body in BODIES.items()}
+    texts = kept | {n: f"{body}\nIt was sent from my desk" for n, body in bodies.items()}
+    assert cleaned(spark, texts) == kept | bodies
