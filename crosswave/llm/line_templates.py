@@ -2,7 +2,7 @@
 
 1. Tokens that hold a digit, an ``@`` or a URL are masked. The masked tokens are the line's *shape*.
 2. The tree leads a line by its token count and its leading tokens to a *leaf*.
-3. The other tokens form the line's *fields*. Within the leaf, the better supported majority of a line's fields is
+3. Each other token is one of the line's *fields*. Within the leaf, the better supported majority of a line's fields is
    constant, and a field with less than half their support is variable. The constants are the line's *template*.
    As this rests on counts, it doesn't depend on the order of the lines.
 4. Lines go whose shape or template recurs across documents.
@@ -21,8 +21,6 @@ from crosswave.storage import Store, temporary_store
 
 MIN_DOCUMENTS = 5
 LEADING_TOKENS = 2
-# A line with more tokens than fields has several tokens in each field.
-FIELDS = 16
 # Common words of unrelated sentences are frequent one by one, but not together. A template must therefore
 # account for this share of its constants' support among the lines that haven't gone yet.
 MIN_COHESION = 0.1
@@ -48,15 +46,15 @@ def _parsed_lines(texts: DataFrame, leading_tokens: int) -> DataFrame:
     lines = lines.select("doc_id", "content", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(F.col("line").rlike(r"\S")).withColumn("tokens", _tokens(F.col("line")))
     count = F.size("tokens")
-    width = F.greatest(F.ceil((count - leading_tokens) / FIELDS).cast("int"), F.lit(1))
-    starts = F.sequence(F.lit(leading_tokens + 1), F.greatest(count, F.lit(leading_tokens + 1)), width)
+    # A line of leading tokens alone has its last one as its field, so that every line has a template.
+    fields = F.slice("tokens", F.least(F.lit(leading_tokens + 1), count), count)
     return lines.select(
         "doc_id",
         "content",
         "line_no",
         F.xxhash64(count, F.slice("tokens", 1, leading_tokens)).alias("leaf"),
         F.xxhash64("tokens").alias("shape"),
-        F.transform(starts, lambda start: F.hash(F.slice("tokens", start, width))).alias("fields"),
+        F.transform(fields, lambda token: F.hash(token)).alias("fields"),
     )
 
 

@@ -95,3 +95,15 @@ def test_words_that_are_only_frequent_one_by_one_make_no_template(spark):
     bodies = {1000 + n: body for n, body in BODIES.items()}
     texts = kept | {n: f"{body}\nIt was sent from my desk" for n, body in bodies.items()}
     assert cleaned(spark, texts) == kept | bodies
+
+
+def test_long_templates_are_compared_token_by_token(spark):
+    def form(n, length, blanks):
+        # A made-up form, with words of each document's own in its blanks.
+        fixed, own = prose(f"form {length}", length).split(), prose(f"entries {n}", length).split()
+        return " ".join(own[place] if place in blanks else fixed[place] for place in range(length))
+
+    forms = [(20, range(2, 20, 4)), (100, range(2, 100, 14)), (1000, range(2, 1000, 3))]
+    half_variable = {n: form(n, 60, range(2, 60, 2)) for n in range(6)}
+    texts = {n: "\n".join([line, *[form(n, *layout) for layout in forms]]) for n, line in half_variable.items()}
+    assert cleaned(spark, texts) == half_variable
