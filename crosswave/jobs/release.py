@@ -11,7 +11,7 @@ from crosswave.operators.respondents import count_respondents, key_accounts
 from crosswave.questionnaire import COUNT, EDITION
 from crosswave.runtime import together
 from crosswave.sinks.catalog import save_sheet, save_table
-from crosswave.sinks.files import write_long_sheet, write_parquet, write_sheet
+from crosswave.sinks.files import write_parquet, write_sheet, write_sorted_parts
 from crosswave.storage import Store, materialise
 
 
@@ -40,7 +40,7 @@ def release_gold(
     candidate = materialise(candidate)
     outcome, passed = record_outcome(gold_checks(candidate, dimensions, respondents), store, name, "passed")
     if passed:
-        write_long_sheet(candidate, store.path("published", name), [EDITION, *dimensions])
+        write_sorted_parts(candidate, store.path("published", name), [EDITION, *dimensions])
     return outcome
 
 

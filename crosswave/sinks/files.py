@@ -51,7 +51,7 @@ def write_csv(table: DataFrame, path: str) -> DataFrame:
 def write_sheet(summary: DataFrame, path: str, order: Sequence[ColumnOrName] = ()) -> DataFrame:
     """Write an aggregated table as one sorted CSV file for people to open, and return it as stored.
 
-    Only the finished rows go to a single task. For rows that grow with the responses, see ``write_long_sheet``.
+    Only the finished rows go to a single task. For rows that grow with the responses, see ``write_sorted_parts``.
     """
     single = summary.repartition(1)
     ordered = single.sortWithinPartitions(*order) if order else single
@@ -59,6 +59,11 @@ def write_sheet(summary: DataFrame, path: str, order: Sequence[ColumnOrName] = (
     return csv_reader(summary.sparkSession).csv(path, summary.schema)
 
 
+def write_sorted_parts(stored: DataFrame, path: str, order: Sequence[ColumnOrName]) -> None:
+    """Write a stored table as CSV parts, each with the header, whose rows are sorted in the order of the files."""
+    write_csv(stored.orderBy(*order), path)
+
+
 def _parts(table: DataFrame, folder: str) -> list[str]:
     """The files that Spark wrote to a folder, in the order of their partitions."""
     names = [name for name in list_names(table.sparkSession, folder) if name.startswith("part-")]
@@ -68,7 +73,8 @@ def _parts(table: DataFrame, folder: str) -> list[str]:
 def write_long_sheet(stored: DataFrame, path: str, order: Sequence[ColumnOrName]) -> None:
     """Write a stored table of any length as one sorted CSV file.
 
-    Many tasks sort and format it by ranges. Only the finished bytes are then joined, behind the header.
+    Many tasks sort and format it by ranges. Only the finished bytes are then joined, behind the header. That is one
+    stream, so prefer ``write_sorted_parts`` unless the reader needs a single file.
     """
     spark = stored.sparkSession
     with temporary_store(spark) as scratch:

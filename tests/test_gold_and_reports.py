@@ -1,5 +1,6 @@
 """The gold, chart and report jobs."""
 
+import csv
 import json
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 from crosswave.errors import GateError, InputError
 from crosswave.indicators.charts import chart_series
 from crosswave.jobs.charts import run_charts
-from crosswave.jobs.gold import GOLD_TABLES, build_gold, offer_gold
+from crosswave.jobs.gold import GOLD_TABLES, build_gold, offer_gold, run_gold
 from crosswave.jobs.report import INDICATORS, headline_findings, run_report
 from crosswave.plans import gold_sql, published_sql
 from crosswave.runtime import small_table
@@ -30,6 +31,18 @@ def test_the_catalog_holds_all_nine_tables_as_sorted_files(spark, awkward_dir, s
     assert order == sorted(order)
 
 
+def test_sorted_parts_are_joined_only_by_the_gold_command(spark, store, rules, tmp_path, many_partitions):
+    responses = spark.range(40).selectExpr("2025 AS ano_pesquisa", "string(id) AS id_resposta", "hex(id) AS setor")
+    build_gold(responses, rules, store)
+    parts = sorted(Path(store.path("gold", "profile")).glob("*.csv"))
+    records = [record for part in parts for record in csv.DictReader(part.read_text("utf-8").splitlines())]
+    assert len(parts) > 1 and len(records) == 40
+
+    responses.write.parquet(str(tmp_path / "silver"))
+    run_gold(spark, str(tmp_path / "silver"), rules, store)
+    assert read_sheet_file(store.path("gold", "profile")) == records
+
+
 def test_absent_answers_are_unanswered_and_charts_need_no_catalog(spark, store, rules):
     records = [("2024", "a"), ("2024", "a"), ("2025", "a"), ("2025", "b"), ("?", "c")]
     assert build_gold(small_table(spark, records, "ano_pesquisa string, id_resposta string"), rules, store) == 3
