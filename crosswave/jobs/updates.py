@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from crosswave.errors import GateError, InputError
 from crosswave.functions.text import tidy_or_null
 from crosswave.operators.columns import ensure_columns, require_columns, type_conflicts
-from crosswave.operators.duplicates import first_per_key, row_digest
+from crosswave.operators.duplicates import first_per_key_in_lots, row_digest
 from crosswave.operators.respondents import KEY, keyed, unkeyed
 from crosswave.questionnaire import EDITION, OPEN_EDITION, RESPONSE_ID, ROW_NO, SENT_AT
 from crosswave.runtime import collect_small, small_table
@@ -81,8 +81,9 @@ def merge_delivery(table: RespondentTable, delivery: DataFrame) -> Changes:
     """
     require_columns(delivery, [EDITION, RESPONSE_ID], "the delivery")
     sent_last = [F.desc(SENT_AT)] if SENT_AT in delivery.columns else []
-    order = [F.desc(ROW_NO)] if ROW_NO in delivery.columns else [*sent_last, row_digest(delivery.schema)]
-    latest = ensure_columns(first_per_key(keyed(delivery), KEY, order), [ROW_NO], "bigint")
+    member = ROW_NO if ROW_NO in delivery.columns else row_digest(delivery.schema)
+    order = [F.desc(member)] if ROW_NO in delivery.columns else [*sent_last, member]
+    latest = ensure_columns(first_per_key_in_lots(keyed(delivery), KEY, order, member), [ROW_NO], "bigint")
     return table.upsert(latest, lambda new, stored: F.lit(True), rejected=unkeyed(delivery).count())
 
 

@@ -21,6 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from crosswave.errors import InputError
 from crosswave.questionnaire import EDITION
+from crosswave.sinks.files import partitioned_writer
 from crosswave.storage import commit_text, join_path, list_names, read_text
 
 COMMIT = "commit"
@@ -94,7 +95,8 @@ class SnapshotTable:
     def stage(self, rows: DataFrame) -> frozenset[Part]:
         """Write rows, none without an edition, to new folders that no reader sees yet."""
         commit = f"v{self.version.number + 1}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(EDITION).parquet(join_path(self._data, f"{COMMIT}={commit}"))
+        with partitioned_writer(rows, EDITION) as writer:
+            writer.parquet(join_path(self._data, f"{COMMIT}={commit}"))
         return self._parts_of(commit)
 
     def commit(self, schema: StructType, parts: frozenset[Part], **notes: object) -> None:

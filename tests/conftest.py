@@ -1,7 +1,10 @@
 import os
+import re
+import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from crosswave.session import build_session
 from crosswave.sources.dataset import Dataset
@@ -76,3 +79,23 @@ def many_partitions(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def write_sorts(spark, monkeypatch):
+    """For each partitioned Parquet write: whether Spark, as it is set at that moment, sorts its rows by partition."""
+    sorts, partitions = [], {}
+    partition_by, parquet = DataFrameWriter.partitionBy, DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        if column := partitions.get(writer):
+            table, schema = f"like_{uuid.uuid4().hex}", writer._df.schema.toNullable().toDDL()
+            spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet PARTITIONED BY ({column})")
+            [plan] = spark.sql(f"EXPLAIN INSERT INTO {table} BY NAME SELECT * FROM {{rows}}", rows=writer._df).first()
+            assert "WriteFiles" in plan
+            sorts.append(bool(re.search(rf"Sort \[{column}#", plan)))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *call: partitions.update([call]) or partition_by(*call))
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return sorts

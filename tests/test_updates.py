@@ -1,5 +1,6 @@
 """Refreshing an edition and merging deliveries."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,12 +8,13 @@ import pytest
 
 from crosswave.errors import GateError, InputError
 from crosswave.jobs.updates import merge_delivery, refresh_edition, with_last_action
+from crosswave.operators import duplicates
 from crosswave.runtime import small_table
 from crosswave.sinks import respondents, snapshots
 from crosswave.sinks.catalog import save_table
 from crosswave.sinks.files import write_parquet
 from crosswave.sinks.respondents import Changes, RespondentTable
-from tests.support import bag, file_states, rows
+from tests.support import bag, file_states, final_plan, rows
 
 SCHEMA = "ano_pesquisa int, id_resposta string, row_no bigint, nivel string"
 FIRST = [(2024, "a", 1, "closed"), (2025, "a", 9, "old"), (2025, "b", 3, "stays")]
@@ -124,3 +126,27 @@ def test_a_delivery_that_does_not_fit_is_refused_with_a_reason(spark, store):
         merge_delivery(table, delivery.withColumn("nivel", delivery.row_no))
     with pytest.raises(InputError, match="id_resposta"):
         merge_delivery(table, delivery.drop("id_resposta"))
+
+
+@pytest.mark.parametrize("receipt", ["id AS row_no", "timestamp_seconds(id) AS data_envio"])
+def test_a_large_delivery_is_merged_in_lots_of_bounded_size(spark, store, monkeypatch, write_sorts, receipt):
+    monkeypatch.setattr(duplicates, "CELLS_PER_LOT", 4 * 200)
+    person = "if(id < 3000, string(id), 'shared') AS id_resposta"
+    delivery = spark.range(4000).selectExpr("int(2024 + id % 2) AS ano_pesquisa", person, receipt, "id AS answer")
+    table = RespondentTable(spark, store.root)
+
+    assert merge_delivery(table, delivery.union(delivery.where("answer > 3900"))) == Changes(3002, 0, 0)
+    expected = [(2024 + number % 2, str(number), number) for number in range(3000)]
+    expected += [(2024, "shared", 3998), (2025, "shared", 3999)]
+    assert rows(table.read(), "ano_pesquisa", "id_resposta", "answer") == bag(expected)
+    assert max(pq.read_metadata(file).num_rows for file in Path(store.root).rglob("*.parquet")) <= 200 / 2
+    assert write_sorts == [False]
+
+
+def test_a_hot_key_is_spread_and_cut_before_its_rows_meet(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "CELLS_PER_LOT", 2 * 100)
+    responses = spark.range(1000).selectExpr("if(id < 10, id, null) AS person", "id AS row_no")
+    firsts = duplicates.first_per_key_in_lots(responses, ["person"], ["row_no"], "row_no")
+    assert rows(firsts) == bag([*zip(range(10), range(10)), (None, 10)])
+    steps = re.findall(r"Sort|Partial|hashpartitioning\((?:person|row_no)", final_plan(firsts))
+    assert steps[-4:] == ["hashpartitioning(person", "Partial", "Sort", "hashpartitioning(row_no"]
