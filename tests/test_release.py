@@ -61,3 +61,11 @@ def test_absent_columns_are_published_as_nulls_and_recorded(spark, store):
     published = selection.publish_selection(spark, "keys_only", store)
     assert rows(published) == bag((*keys, *[None] * 31) for keys in SOUND)
     assert len(read_sheet_file(store.path("checks", "unasked"))) == 3 * 31
+
+
+@pytest.mark.parametrize("editions", [3, 20])
+def test_responses_are_registered_without_a_sort_by_edition(spark, store, write_sorts, editions):
+    records = [(2000 + number % editions, "f", str(number)) for number in range(60)] + [(None, "f", "a")]
+    silver, _ = release.register_responses(small_table(spark, records, RESPONSES).coalesce(1), store)
+    assert rows(spark.table(silver), "ano_pesquisa", "arquivo_origem", "id_resposta") == bag(records)
+    assert write_sorts == [False]
