@@ -150,3 +150,11 @@ def test_a_hot_key_is_spread_and_cut_before_its_rows_meet(spark, monkeypatch):
     assert rows(firsts) == bag([*zip(range(10), range(10)), (None, 10)])
     steps = re.findall(r"Sort|Partial|hashpartitioning\((?:person|row_no)", final_plan(firsts))
     assert steps[-4:] == ["hashpartitioning(person", "Partial", "Sort", "hashpartitioning(row_no"]
+
+
+def test_a_refresh_writes_its_snapshot_without_sorting_it(spark, store, write_sorts):
+    write_parquet(small_table(spark, FIRST, SCHEMA), store.root, "ano_pesquisa")
+    refresh_edition(spark, store.root, small_table(spark, SECOND[:3], SCHEMA))
+    stored = spark.read.parquet(store.root)
+    assert rows(stored, "ano_pesquisa", "id_resposta", "row_no", "nivel") == bag(FIRST[:1] + SECOND[:3])
+    assert write_sorts == [False, False]
